@@ -1 +1,321 @@
-QUERIES: dict[str, str] = {}
+"""Reference SQL for the queries, for DuckDB over the raw tables as views.
+
+Each constant states, in plain SQL, what one query returns; the tests run
+it next to the Spark job on the same tables and compare rows.  The patterns
+are RE2/Java-compatible spellings of the label-key steps (see
+:mod:`crosswalk.functions.text`); DuckDB needs the ``'g'`` flag to replace
+every match.
+"""
+
+from __future__ import annotations
+
+# Unicode White_Space as a character class body.
+_WS = r"\t-\r\x{85}\p{Z}"
+
+
+def _label_key_sql(x: str) -> str:
+    steps = [
+        (r"\x{A0}", " "),
+        (r"\A[ \x{A0}.-]+", ""),
+        (rf"[{_WS}]*\([^)\n]*\)[{_WS}]*", " "),
+        (rf"[{_WS}]*[A-Z][0-9]{{2}}[^\n]*\z", ""),
+        (rf"\A[{_WS}]+|[{_WS}]+\z", ""),
+    ]
+    for pattern, repl in steps:
+        x = f"regexp_replace({x}, '{pattern}', '{repl}', 'g')"
+    return f"upper({x})"
+
+
+# The catalog: coded export rows with their chapter title.
+CATALOG_CTE = rf"""
+chapters AS (
+  SELECT DISTINCT ChapterNo AS capitulo, Title AS nombre_capitulo FROM mms_export WHERE ClassKind = 'chapter'
+),
+catalog AS (
+  SELECT e.Code AS codigo_tallo,
+         regexp_replace(e.Title, '\A[{_WS}-]+', '', 'g') AS descripcion,
+         e.ChapterNo AS capitulo,
+         c.nombre_capitulo,
+         CAST(e.DepthInKind AS SMALLINT) AS profundidad,
+         contains(lower(e.isLeaf), 'true') AS es_hoja,
+         contains(lower(e.IsResidual), 'true') AS es_residual,
+         e.LinearizationURI AS uri_mms,
+         e.FoundationURI AS uri_foundation
+  FROM mms_export e LEFT JOIN chapters c ON e.ChapterNo = c.capitulo
+  WHERE e.Code IS NOT NULL AND regexp_replace(e.Code, '\A[{_WS}]+|[{_WS}]+\z', '', 'g') <> ''
+)"""
+
+# Rules with their key and rank within the key.
+RANKED_RULES_CTE = f"""
+keyed_rules AS (
+  SELECT *, {_label_key_sql("glosa_original")} AS glosa_norm FROM cause_rules
+),
+ranked_rules AS (
+  SELECT *, row_number() OVER (PARTITION BY glosa_norm ORDER BY rule_order) AS rn,
+         min(rule_order) OVER (PARTITION BY glosa_norm) AS kept_rule_order
+  FROM keyed_rules WHERE glosa_norm <> ''
+)"""
+
+# The dictionary: the first rule per key, graded and enriched.
+DICTIONARY_CTE = f"""{CATALOG_CTE},{RANKED_RULES_CTE},
+dictionary AS (
+  SELECT r.glosa_norm, r.glosa_original, r.codigo AS codigo_tallo_cie11,
+         r.grupo_epi AS grupo_epidemiologico, r.grupo_gest AS grupo_gestion_red,
+         r.es_total, r.es_residual,
+         CASE WHEN r.es_total THEN 'Agregada' WHEN r.es_residual THEN 'Proxy' ELSE 'Exacta' END AS precision_semantica,
+         CASE WHEN r.codigo IN ('1E32', '8B20') THEN 'Alto' ELSE 'Bajo' END AS riesgo_quiebre_serie,
+         coalesce(c.nombre_capitulo, '-') AS nombre_capitulo,
+         coalesce(c.descripcion, r.grupo_epi) AS descripcion_cie11
+  FROM ranked_rules r LEFT JOIN catalog c ON r.codigo = c.codigo_tallo
+  WHERE r.rn = 1
+)"""
+
+# Records with their label key.
+KEYED_RECORDS_CTE = f"""
+keyed_records AS (
+  SELECT *, {_label_key_sql("GlosaCausa")} AS glosa_norm FROM urgencias
+)"""
+
+_ATTACHED = """d.glosa_original, d.codigo_tallo_cie11, d.grupo_epidemiologico, d.grupo_gestion_red,
+         d.es_total, d.es_residual, d.precision_semantica, d.riesgo_quiebre_serie,
+         d.nombre_capitulo, d.descripcion_cie11"""
+
+_RAW = """u.IdEstablecimiento, u.NombreEstablecimiento, u.TipoEstablecimiento, u.CodigoRegion, u.IdCausa,
+         u.GlosaCausa, u.Total, u.Menores1, u.De1a4, u.De5a14, u.De15a64, u.De65ymas, u.Fecha, u.Anio,
+         u.Semana, u.FechaCarga, u.Archivo"""
+
+# Curated records: every record with the ten dictionary columns.
+CURATED_CTE = f"""{DICTIONARY_CTE},{KEYED_RECORDS_CTE},
+curated AS (
+  SELECT {_RAW}, u.glosa_norm AS _key,
+         {_ATTACHED}
+  FROM keyed_records u LEFT JOIN dictionary d ON u.glosa_norm = d.glosa_norm
+),
+latest AS (
+  SELECT * FROM curated
+  QUALIFY row_number() OVER (PARTITION BY IdEstablecimiento, IdCausa, Fecha ORDER BY FechaCarga DESC) = 1
+),
+clinical_latest AS (
+  SELECT * FROM latest
+  WHERE codigo_tallo_cie11 IS NOT NULL AND codigo_tallo_cie11 <> 'OP00' AND NOT coalesce(es_total, false)
+)"""
+
+_CURATED_COLUMNS = """IdEstablecimiento, NombreEstablecimiento, TipoEstablecimiento, CodigoRegion, IdCausa,
+       GlosaCausa, Total, Menores1, De1a4, De5a14, De15a64, De65ymas, Fecha, Anio, Semana, FechaCarga, Archivo,
+       glosa_original, codigo_tallo_cie11, grupo_epidemiologico, grupo_gestion_red, es_total, es_residual,
+       precision_semantica, riesgo_quiebre_serie, nombre_capitulo, descripcion_cie11"""
+
+
+def _distinct_label_step(expr: str) -> str:
+    return f"SELECT glosa, {expr} AS resultado FROM (SELECT DISTINCT GlosaCausa AS glosa FROM urgencias)"
+
+
+BUILD_CATALOG = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
+
+CATALOG_PROFILE = f"""WITH {CATALOG_CTE}
+SELECT count(*) AS codigos,
+       count(DISTINCT coalesce(capitulo, chr(0) || 'null')) AS capitulos,
+       count(*) FILTER (WHERE es_hoja) AS hojas,
+       count(*) FILTER (WHERE es_residual) AS residuales
+FROM catalog"""
+
+CATALOG_CHAPTER_PROFILE = f"""WITH {CATALOG_CTE}
+SELECT capitulo, count(*) AS codigos,
+       count(*) FILTER (WHERE es_hoja) AS hojas,
+       count(*) FILTER (WHERE es_residual) AS residuales,
+       max(profundidad) AS max_profundidad
+FROM catalog GROUP BY capitulo"""
+
+CATALOG_CODE_COLLISIONS = f"""WITH {CATALOG_CTE}
+SELECT codigo_tallo, count(*) AS filas, count(DISTINCT catalog) AS distintas
+FROM catalog GROUP BY codigo_tallo HAVING count(*) >= 2"""
+
+CHAPTER_LOOKUP = "SELECT DISTINCT ChapterNo AS capitulo, Title AS nombre_capitulo FROM mms_export WHERE ClassKind = 'chapter'"
+
+CHAPTER_TITLE_CONFLICTS = """SELECT ChapterNo AS capitulo, list_sort(list(DISTINCT Title)) AS titulos
+FROM mms_export WHERE ClassKind = 'chapter' GROUP BY ChapterNo HAVING count(DISTINCT Title) >= 2"""
+
+JOIN_CHAPTER_NAME = f"WITH {CATALOG_CTE} SELECT codigo_tallo, capitulo, nombre_capitulo FROM catalog"
+
+PROJECT_RENAME = """SELECT Code AS codigo_tallo, Title AS descripcion, ChapterNo AS capitulo, DepthInKind AS profundidad,
+       isLeaf AS es_hoja, IsResidual AS es_residual, LinearizationURI AS uri_mms, FoundationURI AS uri_foundation
+FROM mms_export"""
+
+FILTER_EQUALS = "SELECT * FROM mms_export WHERE ClassKind = 'chapter'"
+
+FILTER_NON_BLANK = rf"""SELECT * FROM mms_export
+WHERE Code IS NOT NULL AND regexp_replace(Code, '\A[{_WS}]+|[{_WS}]+\z', '', 'g') <> ''"""
+
+FILTER_NULL_NOT_IN = "SELECT * FROM mms_export WHERE ChapterNo IS NULL AND ClassKind NOT IN ('chapter', 'block')"
+
+STRIP_DEPTH_MARKERS = rf"""SELECT LinearizationURI AS uri_mms, Title AS title,
+       regexp_replace(Title, '\A[{_WS}-]+', '', 'g') AS descripcion FROM mms_export"""
+
+TEXT_FLAG = """SELECT LinearizationURI AS uri_mms, isLeaf, IsResidual,
+       contains(lower(isLeaf), 'true') AS es_hoja, contains(lower(IsResidual), 'true') AS es_residual
+FROM mms_export"""
+
+CHECKED_DEPTH = "SELECT LinearizationURI AS uri_mms, CAST(DepthInKind AS SMALLINT) AS profundidad FROM mms_export"
+
+RULE_TABLE = "SELECT * FROM cause_rules"
+
+PRECISION_TIER = """SELECT rule_order, es_total, es_residual,
+       CASE WHEN es_total THEN 'Agregada' WHEN es_residual THEN 'Proxy' ELSE 'Exacta' END AS precision_semantica
+FROM cause_rules"""
+
+SERIES_BREAK_RISK = """SELECT rule_order, codigo,
+       CASE WHEN codigo IN ('1E32', '8B20') THEN 'Alto' ELSE 'Bajo' END AS riesgo_quiebre_serie
+FROM cause_rules"""
+
+FIRST_RULE_PER_KEY = f"""WITH {RANKED_RULES_CTE}
+SELECT glosa_norm, rule_order, glosa_original, codigo FROM ranked_rules WHERE rn = 1"""
+
+SHADOWED_RULES = f"""WITH {RANKED_RULES_CTE}
+SELECT rule_order, glosa_original, codigo, glosa_norm, kept_rule_order FROM ranked_rules WHERE rn > 1"""
+
+REJECTED_RULES = f"""WITH {RANKED_RULES_CTE}
+SELECT rule_order, glosa_original, codigo FROM keyed_rules WHERE glosa_norm = ''"""
+
+CONFLICTING_RULES = f"""WITH {RANKED_RULES_CTE}
+SELECT glosa_norm, list_sort(list(DISTINCT codigo)) AS codigos, count(*) AS n_reglas,
+       arg_min(codigo, rule_order) AS kept_codigo
+FROM ranked_rules GROUP BY glosa_norm HAVING count(DISTINCT codigo) >= 2"""
+
+JOIN_CATALOG = f"""WITH {CATALOG_CTE}
+SELECT r.rule_order, r.codigo, c.descripcion, c.nombre_capitulo
+FROM cause_rules r LEFT JOIN catalog c ON r.codigo = c.codigo_tallo"""
+
+NULL_FALLBACK = f"""WITH {CATALOG_CTE}
+SELECT r.rule_order, r.codigo, coalesce(c.descripcion, r.grupo_epi) AS descripcion_cie11,
+       coalesce(c.nombre_capitulo, '-') AS nombre_capitulo
+FROM cause_rules r LEFT JOIN catalog c ON r.codigo = c.codigo_tallo"""
+
+BUILD_DICTIONARY = f"WITH {DICTIONARY_CTE} SELECT * FROM dictionary"
+
+UNRESOLVED_CODES = f"""WITH {DICTIONARY_CTE}
+SELECT glosa_norm, glosa_original, codigo_tallo_cie11 FROM dictionary d
+WHERE codigo_tallo_cie11 NOT IN ('OP00', '11', '12', '06', '22', '21')
+  AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.codigo_tallo = d.codigo_tallo_cie11)"""
+
+DICTIONARY_PROFILE = f"""WITH {DICTIONARY_CTE}
+SELECT count(*) AS llaves,
+       count(*) FILTER (WHERE precision_semantica = 'Exacta') AS exactas,
+       count(*) FILTER (WHERE precision_semantica = 'Agregada') AS agregadas,
+       count(*) FILTER (WHERE precision_semantica = 'Proxy') AS proxy,
+       count(*) FILTER (WHERE riesgo_quiebre_serie = 'Alto') AS quiebre_alto
+FROM dictionary"""
+
+DICTIONARY_KEY_COLLISIONS = f"""WITH {DICTIONARY_CTE}
+SELECT glosa_norm, count(*) AS filas FROM dictionary GROUP BY glosa_norm HAVING count(*) > 1"""
+
+PARQUET_SCAN = "SELECT * FROM urgencias"
+
+REPLACE_NBSP = _distinct_label_step(r"regexp_replace(glosa, '\x{A0}', ' ', 'g')")
+STRIP_LABEL_PREFIX = _distinct_label_step(r"regexp_replace(glosa, '\A[ \x{A0}.-]+', '', 'g')")
+STRIP_PARENTHETICALS = _distinct_label_step(rf"regexp_replace(glosa, '[{_WS}]*\([^)\n]*\)[{_WS}]*', ' ', 'g')")
+STRIP_CODE_SUFFIX = _distinct_label_step(rf"regexp_replace(glosa, '[{_WS}]*[A-Z][0-9]{{2}}[^\n]*\z', '', 'g')")
+TRIM_UPPER = _distinct_label_step(rf"upper(regexp_replace(glosa, '\A[{_WS}]+|[{_WS}]+\z', '', 'g'))")
+LABEL_KEY = _distinct_label_step(_label_key_sql("glosa"))
+
+DERIVE_AND_DROP = f"WITH {KEYED_RECORDS_CTE} SELECT * FROM keyed_records"
+
+QUARANTINE_INCONSISTENT_COUNTS = """SELECT * FROM (
+  SELECT *, CASE WHEN Total IS NULL THEN 'total_nulo'
+                 WHEN Menores1 IS NULL OR De1a4 IS NULL OR De5a14 IS NULL OR De15a64 IS NULL OR De65ymas IS NULL
+                 THEN 'banda_nula'
+                 WHEN Total <> Menores1 + De1a4 + De5a14 + De15a64 + De65ymas THEN 'suma_distinta' END AS motivo
+  FROM urgencias) WHERE motivo IS NOT NULL"""
+
+DUPLICATE_DELIVERIES = """SELECT * FROM (
+  SELECT IdEstablecimiento, NombreEstablecimiento, TipoEstablecimiento, CodigoRegion, IdCausa, GlosaCausa,
+         Total, Menores1, De1a4, De5a14, De15a64, De65ymas, Fecha, Anio, Semana, FechaCarga, Archivo,
+         count(*) AS copias
+  FROM urgencias GROUP BY ALL) WHERE copias >= 2"""
+
+LINE_LABEL_DRIFT = f"""WITH {KEYED_RECORDS_CTE}
+SELECT IdCausa, Anio, count(*) AS registros, count(DISTINCT glosa_norm) AS llaves,
+       count(DISTINCT GlosaCausa) AS etiquetas, count(*) FILTER (WHERE GlosaCausa IS NULL) AS nulas
+FROM keyed_records GROUP BY IdCausa, Anio"""
+
+CURATE_RECORDS = f"WITH {CURATED_CTE} SELECT {_CURATED_COLUMNS} FROM curated"
+
+JOIN_LABEL_LOOKUP = f"""WITH {CURATED_CTE}
+SELECT IdEstablecimiento, IdCausa, Fecha, FechaCarga, GlosaCausa, _key AS glosa_norm,
+       codigo_tallo_cie11, precision_semantica FROM curated"""
+
+MAPPING_COVERAGE = f"""WITH {CURATED_CTE}
+SELECT count(*) AS total, count(codigo_tallo_cie11) AS mapped,
+       count(*) - count(codigo_tallo_cie11) AS unmapped,
+       CASE WHEN count(*) > 0 THEN count(codigo_tallo_cie11) / count(*) END AS ratio
+FROM curated"""
+
+COVERAGE_BY_PRECISION = f"""WITH {CURATED_CTE}
+SELECT precision_semantica, count(*) AS registros, count(*) / sum(count(*)) OVER () AS share
+FROM curated GROUP BY precision_semantica"""
+
+CLINICAL_RECORDS = f"""WITH {CURATED_CTE}
+SELECT {_CURATED_COLUMNS} FROM curated WHERE codigo_tallo_cie11 IS NOT NULL AND codigo_tallo_cie11 <> 'OP00'"""
+
+ROLLUP_BY_CODE = f"""WITH {CURATED_CTE}
+SELECT codigo_tallo_cie11, count(*) AS registros, CAST(sum(Total) AS BIGINT) AS casos
+FROM curated GROUP BY codigo_tallo_cie11"""
+
+SERIES_BREAK_SPLIT = f"""WITH {CURATED_CTE}
+SELECT grupo_epidemiologico, count(*) AS registros,
+       count(*) FILTER (WHERE riesgo_quiebre_serie = 'Alto') AS registros_alto
+FROM curated GROUP BY grupo_epidemiologico"""
+
+COVERAGE_BY_YEAR = f"""WITH {CURATED_CTE}
+SELECT Anio, count(*) AS total, count(codigo_tallo_cie11) AS mapped,
+       count(codigo_tallo_cie11) / count(*) AS ratio
+FROM curated GROUP BY Anio"""
+
+COVERAGE_BY_FACILITY_TYPE = f"""WITH {CURATED_CTE}
+SELECT TipoEstablecimiento, count(*) AS total, count(codigo_tallo_cie11) AS mapped,
+       count(codigo_tallo_cie11) / count(*) AS ratio
+FROM curated GROUP BY TipoEstablecimiento"""
+
+UNMAPPED_BY_LINE = f"""WITH {CURATED_CTE}
+SELECT IdCausa, count(*) AS registros, count(*) FILTER (WHERE codigo_tallo_cie11 IS NULL) AS sin_mapear,
+       count(*) FILTER (WHERE codigo_tallo_cie11 IS NULL) / count(*) AS ratio_sin_mapear
+FROM curated GROUP BY IdCausa"""
+
+LABEL_VARIANTS_PER_KEY = f"""WITH {CURATED_CTE}
+SELECT _key AS glosa_norm, count(DISTINCT GlosaCausa) AS variantes, count(*) AS registros
+FROM curated WHERE codigo_tallo_cie11 IS NOT NULL GROUP BY _key"""
+
+RULE_USAGE_BY_YEAR = f"""WITH {CURATED_CTE}
+SELECT _key AS glosa_norm, Anio, count(*) AS registros
+FROM curated WHERE codigo_tallo_cie11 IS NOT NULL GROUP BY _key, Anio"""
+
+UNUSED_RULES = f"""WITH {CURATED_CTE}
+SELECT glosa_norm, glosa_original, codigo_tallo_cie11 FROM dictionary d
+WHERE NOT EXISTS (SELECT 1 FROM keyed_records k WHERE k.glosa_norm = d.glosa_norm)"""
+
+UNMAPPED_LABELS_RANKED = f"""WITH {CURATED_CTE}
+SELECT glosa_norm, registros, variantes,
+       CAST(row_number() OVER (ORDER BY registros DESC, glosa_norm ASC) AS INTEGER) AS rango
+FROM (SELECT _key AS glosa_norm, count(*) AS registros, count(DISTINCT GlosaCausa) AS variantes
+      FROM curated WHERE codigo_tallo_cie11 IS NULL AND GlosaCausa IS NOT NULL GROUP BY _key)"""
+
+CURATE_LATEST_RECORDS = f"WITH {CURATED_CTE} SELECT {_CURATED_COLUMNS} FROM latest"
+
+WEEKLY_CASES_BY_CODE = f"""WITH {CURATED_CTE}
+SELECT codigo_tallo_cie11, Fecha, count(*) AS registros, CAST(sum(Total) AS BIGINT) AS casos
+FROM clinical_latest GROUP BY codigo_tallo_cie11, Fecha"""
+
+WEEKLY_CASES_BY_GROUP = f"""WITH {CURATED_CTE}
+SELECT grupo_epidemiologico, Fecha, CAST(sum(Total) AS BIGINT) AS casos,
+       CAST(sum(Menores1) AS BIGINT) AS menores1, CAST(sum(De1a4) AS BIGINT) AS de1a4,
+       CAST(sum(De5a14) AS BIGINT) AS de5a14, CAST(sum(De15a64) AS BIGINT) AS de15a64,
+       CAST(sum(De65ymas) AS BIGINT) AS de65ymas
+FROM clinical_latest GROUP BY grupo_epidemiologico, Fecha"""
+
+SERIES_BREAK_BY_YEAR = f"""WITH {CURATED_CTE}
+SELECT Anio, riesgo_quiebre_serie, count(*) AS registros, CAST(sum(Total) AS BIGINT) AS casos
+FROM clinical_latest GROUP BY Anio, riesgo_quiebre_serie"""
+
+COVERAGE_BY_PRECISION_CASES = f"""WITH {CURATED_CTE}
+SELECT precision_semantica, CAST(sum(Total) AS BIGINT) AS casos,
+       CASE WHEN sum(sum(Total)) OVER () <> 0 THEN sum(Total) / sum(sum(Total)) OVER () END AS share
+FROM latest GROUP BY precision_semantica"""
