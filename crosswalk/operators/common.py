@@ -16,16 +16,21 @@ log = logging.getLogger("crosswalk")
 BROADCAST_ROW_LIMIT = 500_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, persist: bool = True
+) -> tuple[DataFrame, int]:
     """Broadcast a lookup table only after proving its size.
 
     The table is persisted (it is small by design, and the proof must not
     compute it twice), counted, and hinted for broadcast when it has at most
     ``max_rows`` rows.  A larger table is returned without the hint, so the
     join falls back to a shuffle join that adaptive execution can split when
-    a key is hot.  Returns the table and its row count.
+    a key is hot.  Returns the table and its row count.  Pass
+    ``persist=False`` for a table read from a path that later runs rewrite:
+    a cached plan over such a path would serve stale rows.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df), n

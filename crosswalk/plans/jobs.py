@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from crosswalk.functions import text
 from crosswalk.operators import approx, catalog, curate, dictionary, labels, quality, reports
-from crosswalk.plans import pipeline
+from crosswalk.plans import incremental, latest, pipeline
 from crosswalk.session import scratch_path
 from crosswalk.sources import sinks, tables
+from crosswalk.streaming import records as streams
 
 
 class Inputs:
@@ -370,8 +371,56 @@ def approx_top_unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges every delivery into a fresh latest-load table and returns it."""
     inputs = Inputs(spark, folder)
-    return inputs.latest
+    curated = curate.curate(inputs.records, inputs.dictionary, checked=True)
+    return latest.upsert_latest(spark, scratch_path(spark, "latest"), curated)
+
+
+def curate_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One incremental run over a fresh state folder; returns the committed rows."""
+    inputs = Inputs(spark, folder)
+    root = scratch_path(spark, "incremental")
+    incremental.run_once(spark, inputs.records, inputs.dictionary, root)
+    return incremental.committed_rows(spark, root, inputs.curated.columns)
+
+
+# ---- streaming --------------------------------------------------------------
+
+
+def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.record_stream(spark, folder, glob=f"{tables.RECORD_TABLE}.parquet")
+
+
+def stream_curate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the records through curation until all have arrived; returns the sink."""
+    inputs = Inputs(spark, folder)
+    out, ckpt = scratch_path(spark, "stream-curated"), scratch_path(spark, "stream-curated-ckpt")
+    streams.start_curation(_record_stream(spark, folder), inputs.dictionary, out, ckpt).awaitTermination()
+    return spark.read.schema(inputs.curated.schema).parquet(out)
+
+
+def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    table, ckpt = scratch_path(spark, "stream-latest"), scratch_path(spark, "stream-latest-ckpt")
+    streams.start_latest(_record_stream(spark, folder), inputs.dictionary, table, ckpt).awaitTermination()
+    return latest.read_latest(spark, table).select(*inputs.curated.columns)
+
+
+def stream_weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    table, series = scratch_path(spark, "stream-latest"), scratch_path(spark, "stream-weekly")
+    ckpt = scratch_path(spark, "stream-weekly-ckpt")
+    query = streams.start_latest(_record_stream(spark, folder), inputs.dictionary, table, ckpt, series_table=series)
+    query.awaitTermination()
+    return latest.read_latest(spark, series).select(reports.CODE, "Fecha", "registros", "casos")
+
+
+def stream_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    out, ckpt = scratch_path(spark, "stream-coverage"), scratch_path(spark, "stream-coverage-ckpt")
+    streams.start_coverage(_record_stream(spark, folder), inputs.dictionary, out, ckpt).awaitTermination()
+    return streams.read_coverage(spark, out)
 
 
 def weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:

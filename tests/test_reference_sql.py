@@ -70,6 +70,11 @@ CASES = {
     "weekly_cases_by_group": (jobs.weekly_cases_by_group, sql.WEEKLY_CASES_BY_GROUP),
     "series_break_by_year": (jobs.series_break_by_year, sql.SERIES_BREAK_BY_YEAR),
     "coverage_by_precision_cases": (jobs.coverage_by_precision_cases, sql.COVERAGE_BY_PRECISION_CASES),
+    "curate_new_deliveries": (jobs.curate_new_deliveries, sql.CURATE_RECORDS),
+    "stream_curate_records": (jobs.stream_curate_records, sql.CURATE_RECORDS),
+    "stream_latest_records": (jobs.stream_latest_records, sql.CURATE_LATEST_RECORDS),
+    "stream_weekly_cases_by_code": (jobs.stream_weekly_cases_by_code, sql.WEEKLY_CASES_BY_CODE),
+    "stream_mapping_coverage": (jobs.stream_mapping_coverage, sql.MAPPING_COVERAGE),
 }
 
 
@@ -80,7 +85,8 @@ NEEDS_UNIQUE_KEYS = {
     "coverage_by_year", "curate_latest_records", "curate_records", "harmonise_end_to_end", "join_label_lookup",
     "label_variants_per_key", "mapping_coverage", "rollup_by_code", "rule_usage_by_year", "series_break_by_year",
     "series_break_split", "unmapped_by_line", "unmapped_labels_ranked", "unused_rules", "weekly_cases_by_code",
-    "weekly_cases_by_group",
+    "weekly_cases_by_group", "curate_new_deliveries", "stream_curate_records", "stream_latest_records",
+    "stream_weekly_cases_by_code", "stream_mapping_coverage",
 }
 
 
