@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.functions import text
-from crosswalk.operators import approx, catalog, curate, dictionary, labels, quality, reports
+from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, quality, reports, suggest
 from crosswalk.plans import incremental, latest, pipeline
 from crosswalk.session import scratch_path
 from crosswalk.sources import sinks, tables
@@ -367,6 +367,19 @@ def approx_top_unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.approx_top_unmapped_labels(inputs.keyed, inputs.dictionary)
 
 
+def label_line_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.label_line_components(Inputs(spark, folder).keyed)
+
+
+def suggest_codes_for_unmapped(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return suggest.suggest_codes_for_unmapped(inputs.keyed, inputs.dictionary)
+
+
+def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.code_hierarchy_paths(Inputs(spark, folder).export)
+
+
 # ---- latest loads ----------------------------------------------------------
 
 
