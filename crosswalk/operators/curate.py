@@ -1,14 +1,24 @@
 """Attach dictionary columns to emergency-care records by their label key.
 
-The records are the large table.  Their plan is one pipelined stage:
-Parquet scan, key expression (built-in regexes inside whole-stage code
-generation), a broadcast hash join against the small dictionary, and a
-projection.  Records are never shuffled, so a hot label (the total line holds
-about a tenth of all rows) costs nothing extra.
+The records are the large table and are never shuffled for curation, so a
+hot label (the total line holds about a tenth of all rows) costs nothing
+extra.  Labels repeat massively (thousands of spellings over millions of
+rows), so the regex work of the key is done once per distinct spelling:
+
+1. the distinct spellings are collected by a partial aggregation over the
+   label column alone (a cheap, column-pruned scan);
+2. each spelling is keyed and looked up in the broadcast dictionary, giving
+   a small spelling -> dictionary-entry map;
+3. the map, once its size is proven, is broadcast and joined to the records
+   on the raw spelling: per record, one hash probe instead of five regexes.
+
+Beyond the size bound the per-record form is used: the key is computed on
+every record and joined to the broadcast dictionary directly.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,30 +28,53 @@ from crosswalk.operators.dictionary import dictionary_key_collisions
 from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL_KEY
 
 _KEY = "__label_key"
+_LABEL = "__label_spelling"
+# Largest spelling map shipped to every task; beyond it, records are keyed one by one.
+SPELLING_MAP_LIMIT = 2_000_000
 
 
 class DuplicateKeyError(ValueError):
     """The dictionary holds a label key more than once."""
 
 
-def derive_key(records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm") -> DataFrame:
+def _spellings(records: DataFrame, label_col: str) -> DataFrame:
+    """Distinct non-null spellings of ``label_col`` with their key."""
+    labels = records.select(F.col(label_col).alias(_LABEL)).where(F.col(_LABEL).isNotNull()).distinct()
+    return labels.select(_LABEL, label_key(_LABEL).alias(_KEY))
+
+
+def _join_spellings(records: DataFrame, spelling_map: DataFrame, label_col: str, columns: list[str]) -> DataFrame:
+    joined = records.join(spelling_map, records[label_col] == spelling_map[_LABEL], "left")
+    return joined.select(*[records[c] for c in records.columns], *[spelling_map[c] for c in columns])
+
+
+def derive_key(
+    records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm", max_spellings: int = SPELLING_MAP_LIMIT
+) -> DataFrame:
     """Records followed by the label key of ``label_col`` (null for a null label)."""
-    return records.select(*records.columns, label_key(label_col).alias(name))
+    spelling_map, n = checked_broadcast(_spellings(records, label_col).withColumnRenamed(_KEY, name), max_spellings)
+    if n > max_spellings:
+        return records.select(*records.columns, label_key(label_col).alias(name))
+    return _join_spellings(records, spelling_map, label_col, [name])
 
 
 def prepared_dictionary(dictionary: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Check the dictionary before it meets the records.
 
     Fails when a key repeats, since every record with that key would be
-    multiplied.  The dictionary is persisted and counted first, which both
-    feeds the check and proves its size for the broadcast.
+    multiplied.  The dictionary is persisted and one aggregation both counts
+    it, proving its size for the broadcast, and finds repeated keys.
     """
-    small, _ = checked_broadcast(dictionary, max_rows)
-    collisions = dictionary_key_collisions(small).limit(5).collect()
-    if collisions:
+    small = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
+    per_key = small.groupBy("glosa_norm").agg(F.count(F.lit(1)).alias("filas"))
+    stats = per_key.agg(F.sum("filas").alias("n"), F.count(F.when(F.col("filas") > 1, 1)).alias("dups")).first()
+    if stats["n"] is not None and stats["n"] > max_rows:
+        raise ValueError(f"dictionary has {stats['n']} rows (> {max_rows}); it is meant to be a small lookup")
+    if stats["dups"]:
+        collisions = dictionary_key_collisions(small).limit(5).collect()
         listed = ", ".join(f"{r['glosa_norm']!r} x{r['filas']}" for r in collisions)
         raise DuplicateKeyError(f"dictionary keys repeat: {listed}")
-    return small
+    return F.broadcast(small)
 
 
 def _attach(records: DataFrame, dictionary: DataFrame, label_col: str, columns: list[str]) -> DataFrame:
@@ -61,23 +94,41 @@ def _attach(records: DataFrame, dictionary: DataFrame, label_col: str, columns:
 
 
 def curate(
-    records: DataFrame, dictionary: DataFrame, label_col: str = LABEL_COLUMN, checked: bool = False
+    records: DataFrame,
+    dictionary: DataFrame,
+    label_col: str = LABEL_COLUMN,
+    checked: bool = False,
+    max_spellings: int | None = SPELLING_MAP_LIMIT,
 ) -> DataFrame:
     """Every record, unchanged, followed by the ten dictionary columns.
 
     Rows with a null label, an empty key or no matching key keep the ten
     columns null; the row count equals the input's.  Pass ``checked=True``
-    when ``dictionary`` already went through :func:`prepared_dictionary`.
+    when ``dictionary`` already went through :func:`prepared_dictionary`,
+    and ``max_spellings=None`` to key every record directly (for inputs that
+    are read once, such as a stream).
     """
     lookup = dictionary if checked else prepared_dictionary(dictionary)
-    return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
+    if max_spellings is None:
+        return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
+    entries = lookup.select(F.col("glosa_norm").alias(_KEY), *ATTACHED_COLUMNS)
+    # Only spellings that match a key enter the map; the rest get nulls.
+    matched = _spellings(records, label_col).join(entries, _KEY).drop(_KEY)
+    spelling_map, n = checked_broadcast(matched, max_spellings)
+    if n > max_spellings:
+        return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
+    taken = {c.lower() for c in records.columns}
+    renamed = {c: (f"{c}_right" if c.lower() in taken else c) for c in ATTACHED_COLUMNS}
+    spelling_map = spelling_map.select(_LABEL, *[F.col(c).alias(renamed[c]) for c in ATTACHED_COLUMNS])
+    return _join_spellings(records, spelling_map, label_col, list(renamed.values()))
 
 
 def join_label_lookup(records: DataFrame, dictionary: DataFrame, label_col: str = LABEL_COLUMN) -> DataFrame:
     """Per record: its identifiers, label, key, and the matched code and tier."""
     lookup = prepared_dictionary(dictionary)
     keyed = derive_key(records.select(*NATURAL_KEY, LOAD_TIME, label_col), label_col)
-    joined = _attach(keyed, lookup, label_col, ["codigo_tallo_cie11", "precision_semantica"])
+    entries = lookup.select("glosa_norm", "codigo_tallo_cie11", "precision_semantica")
+    joined = keyed.join(entries, "glosa_norm", "left")
     return joined.select(
         "IdEstablecimiento",
         "IdCausa",
