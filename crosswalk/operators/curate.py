@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswalk.functions.text import label_key
+from crosswalk.functions.text import label_key, with_label_key
 from crosswalk.operators.common import BROADCAST_ROW_LIMIT, checked_broadcast
 from crosswalk.operators.dictionary import dictionary_key_collisions
 from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL_KEY
@@ -54,7 +54,7 @@ def derive_key(
     """Records followed by the label key of ``label_col`` (null for a null label)."""
     spelling_map, n = checked_broadcast(_spellings(records, label_col).withColumnRenamed(_KEY, name), max_spellings)
     if n > max_spellings:
-        return records.select(*records.columns, label_key(label_col).alias(name))
+        return with_label_key(records, label_col, name)
     return _join_spellings(records, spelling_map, label_col, [name])
 
 
@@ -88,7 +88,7 @@ def _attach(records: DataFrame, dictionary: DataFrame, label_col: str, columns:
     lookup = dictionary.select(
         F.col("glosa_norm").alias(_KEY), *[F.col(c).alias(renamed[c]) for c in columns]
     )
-    keyed = records.withColumn(_KEY, label_key(label_col))
+    keyed = with_label_key(records, label_col, _KEY)
     joined = keyed.join(lookup, _KEY, "left")
     return joined.select(*records.columns, *[renamed[c] for c in columns])
 
@@ -99,6 +99,7 @@ def curate(
     label_col: str = LABEL_COLUMN,
     checked: bool = False,
     max_spellings: int | None = SPELLING_MAP_LIMIT,
+    spellings_from: DataFrame | None = None,
 ) -> DataFrame:
     """Every record, unchanged, followed by the ten dictionary columns.
 
@@ -106,14 +107,17 @@ def curate(
     columns null; the row count equals the input's.  Pass ``checked=True``
     when ``dictionary`` already went through :func:`prepared_dictionary`,
     and ``max_spellings=None`` to key every record directly (for inputs that
-    are read once, such as a stream).
+    are read once, such as a stream).  ``spellings_from`` builds the spelling
+    map from another table holding every spelling of ``records`` (the raw
+    table, when ``records`` is derived from it), so the map is shared.
     """
     lookup = dictionary if checked else prepared_dictionary(dictionary)
     if max_spellings is None:
         return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
     entries = lookup.select(F.col("glosa_norm").alias(_KEY), *ATTACHED_COLUMNS)
     # Only spellings that match a key enter the map; the rest get nulls.
-    matched = _spellings(records, label_col).join(entries, _KEY).drop(_KEY)
+    source = records if spellings_from is None else spellings_from
+    matched = _spellings(source, label_col).join(entries, _KEY).drop(_KEY)
     spelling_map, n = checked_broadcast(matched, max_spellings)
     if n > max_spellings:
         return _attach(records, lookup, label_col, ATTACHED_COLUMNS)

@@ -67,7 +67,9 @@ class Inputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return curate.curate(curate.latest_loads(self.records), self.dictionary, checked=True)
+        return curate.curate(
+            curate.latest_loads(self.records), self.dictionary, checked=True, spellings_from=self.records
+        )
 
 
 # ---- classification export -------------------------------------------------
@@ -386,8 +388,7 @@ def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
 def curate_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every delivery into a fresh latest-load table and returns it."""
     inputs = Inputs(spark, folder)
-    curated = curate.curate(inputs.records, inputs.dictionary, checked=True)
-    return latest.upsert_latest(spark, scratch_path(spark, "latest"), curated)
+    return latest.upsert_latest(spark, scratch_path(spark, "latest"), inputs.curated)
 
 
 def curate_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.operators.curate import latest_loads
-from crosswalk.session import path_exists, scratch_path
+from crosswalk.session import checkpoint_root, path_exists
 
 WEEK = "Fecha"
 # Weeks are a calendar: a span of years has at most 53 per year, so the set
@@ -38,9 +38,9 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
 def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> list:
     """Merge curated ``incoming`` rows into the latest-load table at ``table``.
 
-    Returns the weeks that were rewritten.  The merged weeks are
-    checkpointed to the shared checkpoint folder before the overwrite, so the
-    write never reads the partitions it replaces.
+    Returns the weeks that were rewritten.  When the table already exists,
+    the merged weeks are checkpointed to the shared checkpoint folder before
+    the overwrite, so the write never reads the partitions it replaces.
     """
     columns = incoming.columns
     weeks = [r[0] for r in incoming.select(WEEK).distinct().limit(MAX_WEEKS_PER_MERGE + 1).collect()]
@@ -48,14 +48,13 @@ def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> l
         raise ValueError(f"a delivery touching more than {MAX_WEEKS_PER_MERGE} weeks is not a weekly delivery")
     if not weeks:
         return []
-    candidates = incoming
+    merged = latest_loads(incoming)
     if path_exists(spark, table):
         # An explicit schema also covers a folder holding only an unfinished
         # first write (Spark's hidden staging folder), which reads as empty.
         stored = read_latest(spark, table, incoming.schema).where(F.col(WEEK).isin(weeks)).select(*columns)
-        candidates = stored.unionByName(incoming)
-    scratch_path(spark, "merge")  # makes sure the checkpoint folder is set
-    merged = latest_loads(candidates).checkpoint(eager=True)
+        checkpoint_root(spark)
+        merged = latest_loads(stored.unionByName(incoming)).checkpoint(eager=True)
     (
         merged.hint("rebalance", WEEK)
         .write.mode("overwrite")
