@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswalk.schemas import AGE_BANDS
+from crosswalk.schemas import AGE_BANDS, DELIVERY_FILE, LOAD_TIME, NATURAL_KEY
 
 REASON_TOTAL_NULL = "total_nulo"
 REASON_BAND_NULL = "banda_nula"
@@ -41,3 +41,26 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copias"))
         .where(F.col("copias") >= 2)
     )
+
+
+def superseded_loads(records: DataFrame) -> DataFrame:
+    """Per delivery file: rows that a later load of the same establishment,
+    form line and week replaced, and the change in attentions it brought.
+
+    ``reemplazadas`` counts the file's superseded rows (exact repeats of the
+    latest load are not superseded); ``diferencia_total`` sums, over those
+    rows, the latest load's ``Total`` minus the replaced ``Total`` (null
+    Totals ignored).  One shuffle on the natural key, then a partial
+    aggregation per file.
+    """
+    by_key = Window.partitionBy(*NATURAL_KEY)
+    latest_time = F.max(LOAD_TIME).over(by_key)
+    latest_total = F.max_by("Total", LOAD_TIME).over(by_key)
+    replaced = (
+        records.select(DELIVERY_FILE, LOAD_TIME, "Total", latest_time.alias("_latest"), latest_total.alias("_total"))
+        .where(F.col(LOAD_TIME) < F.col("_latest"))
+    )
+    return replaced.groupBy(DELIVERY_FILE).agg(
+        F.count(F.lit(1)).alias("reemplazadas"),
+        F.sum(F.col("_total") - F.col("Total")).alias("diferencia_total"),
+    )

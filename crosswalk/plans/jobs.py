@@ -273,6 +273,10 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_deliveries(Inputs(spark, folder).records)
 
 
+def superseded_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.superseded_loads(Inputs(spark, folder).records)
+
+
 def line_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     return labels.line_label_drift(Inputs(spark, folder).keyed)
 

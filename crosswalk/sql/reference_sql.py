@@ -319,3 +319,11 @@ COVERAGE_BY_PRECISION_CASES = f"""WITH {CURATED_CTE}
 SELECT precision_semantica, CAST(sum(Total) AS BIGINT) AS casos,
        CASE WHEN sum(sum(Total)) OVER () <> 0 THEN sum(Total) / sum(sum(Total)) OVER () END AS share
 FROM latest GROUP BY precision_semantica"""
+
+SUPERSEDED_LOADS = """WITH ranked AS (
+  SELECT Archivo, FechaCarga, Total,
+         max(FechaCarga) OVER (PARTITION BY IdEstablecimiento, IdCausa, Fecha) AS latest,
+         first(Total ORDER BY FechaCarga DESC) OVER (PARTITION BY IdEstablecimiento, IdCausa, Fecha) AS latest_total
+  FROM urgencias)
+SELECT Archivo, count(*) AS reemplazadas, CAST(sum(latest_total - Total) AS BIGINT) AS diferencia_total
+FROM ranked WHERE FechaCarga < latest GROUP BY Archivo"""

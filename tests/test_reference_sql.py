@@ -71,6 +71,7 @@ CASES = {
     "series_break_by_year": (jobs.series_break_by_year, sql.SERIES_BREAK_BY_YEAR),
     "coverage_by_precision_cases": (jobs.coverage_by_precision_cases, sql.COVERAGE_BY_PRECISION_CASES),
     "curate_new_deliveries": (jobs.curate_new_deliveries, sql.CURATE_RECORDS),
+    "superseded_loads": (jobs.superseded_loads, sql.SUPERSEDED_LOADS),
     "stream_curate_records": (jobs.stream_curate_records, sql.CURATE_RECORDS),
     "stream_latest_records": (jobs.stream_latest_records, sql.CURATE_LATEST_RECORDS),
     "stream_weekly_cases_by_code": (jobs.stream_weekly_cases_by_code, sql.WEEKLY_CASES_BY_CODE),
