@@ -100,6 +100,7 @@ def curate(
     checked: bool = False,
     max_spellings: int | None = SPELLING_MAP_LIMIT,
     spellings_from: DataFrame | None = None,
+    cache_map: bool = True,
 ) -> DataFrame:
     """Every record, unchanged, followed by the ten dictionary columns.
 
@@ -118,7 +119,7 @@ def curate(
     # Only spellings that match a key enter the map; the rest get nulls.
     source = records if spellings_from is None else spellings_from
     matched = _spellings(source, label_col).join(entries, _KEY).drop(_KEY)
-    spelling_map, n = checked_broadcast(matched, max_spellings)
+    spelling_map, n = checked_broadcast(matched, max_spellings, persist=cache_map)
     if n > max_spellings:
         return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
     taken = {c.lower() for c in records.columns}

@@ -50,17 +50,24 @@ def superseded_loads(records: DataFrame) -> DataFrame:
     ``reemplazadas`` counts the file's superseded rows (exact repeats of the
     latest load are not superseded); ``diferencia_total`` sums, over those
     rows, the latest load's ``Total`` minus the replaced ``Total`` (null
-    Totals ignored).  One shuffle on the natural key, then a partial
-    aggregation per file.
+    Totals ignored).
+
+    Rows equal in the natural key and load time are copies, so they are
+    first collapsed into one row with a copy count (a partial aggregation,
+    which also tames a key holding a huge group of copies); the window on the
+    natural key then sees one row per distinct load.
     """
+    loads = records.groupBy(*NATURAL_KEY, LOAD_TIME, DELIVERY_FILE, "Total").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*NATURAL_KEY)
-    latest_time = F.max(LOAD_TIME).over(by_key)
-    latest_total = F.max_by("Total", LOAD_TIME).over(by_key)
-    replaced = (
-        records.select(DELIVERY_FILE, LOAD_TIME, "Total", latest_time.alias("_latest"), latest_total.alias("_total"))
-        .where(F.col(LOAD_TIME) < F.col("_latest"))
-    )
+    replaced = loads.select(
+        DELIVERY_FILE,
+        LOAD_TIME,
+        "Total",
+        "_n",
+        F.max(LOAD_TIME).over(by_key).alias("_latest"),
+        F.max_by("Total", LOAD_TIME).over(by_key).alias("_total"),
+    ).where(F.col(LOAD_TIME) < F.col("_latest"))
     return replaced.groupBy(DELIVERY_FILE).agg(
-        F.count(F.lit(1)).alias("reemplazadas"),
-        F.sum(F.col("_total") - F.col("Total")).alias("diferencia_total"),
+        F.sum("_n").alias("reemplazadas"),
+        F.sum((F.col("_total") - F.col("Total")) * F.col("_n")).alias("diferencia_total"),
     )

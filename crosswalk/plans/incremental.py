@@ -57,8 +57,8 @@ def run_once(
 ) -> str | None:
     """Curate and append the rows of every file not yet done; record those files.
 
-    Records are keyed one by one here: the pending set changes from run to
-    run, so nothing derived from it is cached.
+    The pending set changes from run to run, so the spelling map derived
+    from it is not cached.
 
     ``dictionary`` must have passed :func:`crosswalk.operators.curate.prepared_dictionary`.
     Returns the run id, or ``None`` when nothing was pending.
@@ -66,7 +66,7 @@ def run_once(
     run_id = run_id or new_run_id()
     rows_path = f"{root}/rows/{RUN}={run_id}"
     pending = pending_records(spark, records, root)
-    curate(pending, dictionary, checked=True, max_spellings=None).write.mode("overwrite").option("compression", "zstd").parquet(
+    curate(pending, dictionary, checked=True, cache_map=False).write.mode("overwrite").option("compression", "zstd").parquet(
         rows_path
     )
     written = spark.read.parquet(rows_path)
@@ -74,6 +74,8 @@ def run_once(
     if files.isEmpty():
         return None
     files.coalesce(1).write.mode("overwrite").parquet(f"{root}/ledger/{RUN}={run_id}")
+    spark.catalog.refreshByPath(f"{root}/ledger")
+    spark.catalog.refreshByPath(f"{root}/rows")
     return run_id
 
 

@@ -63,6 +63,7 @@ def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> l
         .partitionBy(WEEK)
         .parquet(table)
     )
+    spark.catalog.refreshByPath(table)
     return weeks
 
 

@@ -15,6 +15,8 @@ def write_zstd(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # Cached plans over this path (from an earlier run) must not serve old rows.
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def write_and_reread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

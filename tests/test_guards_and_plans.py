@@ -107,3 +107,41 @@ def test_dictionary_keys_are_unique_and_first_rule_wins(spark):
     assert shadowed.count() + kept.count() + rejected.count() == inputs.rules.count()
     bad = shadowed.join(kept, "glosa_norm").where(F.col("kept_rule_order") != kept["rule_order"])
     assert bad.count() == 0
+
+
+def test_rerun_into_the_same_folder_sees_new_inputs(spark, scratch):
+    import pyarrow.parquet as pq
+
+    out = os.path.join(scratch, "out")
+    rules_dir = os.path.join(scratch, "rules")
+    os.makedirs(rules_dir)
+    rules = pq.read_table(os.path.join(FOLDER, "cause_rules.parquet"))
+    args = (os.path.join(FOLDER, "mms_export.parquet"), None, os.path.join(FOLDER, "urgencias.parquet"), out)
+    first_path = os.path.join(rules_dir, "all.parquet")
+    pq.write_table(rules, first_path)
+    first = pipeline.harmonise(spark, args[0], first_path, args[2], out)
+    mapped_first = first.where("codigo_tallo_cie11 IS NOT NULL").count()
+    # Same output folder, a rule list cut to its first ten rules.
+    fewer_path = os.path.join(rules_dir, "fewer.parquet")
+    pq.write_table(rules.sort_by("rule_order").slice(0, 10), fewer_path)
+    second = pipeline.harmonise(spark, args[0], fewer_path, args[2], out)
+    dictionary = spark.read.parquet(os.path.join(out, "dictionary"))
+    assert dictionary.count() <= 10
+    assert second.where("codigo_tallo_cie11 IS NOT NULL").count() < mapped_first
+    assert second.select("codigo_tallo_cie11").distinct().join(
+        dictionary.select(F.col("codigo_tallo_cie11")), "codigo_tallo_cie11", "left_anti"
+    ).where("codigo_tallo_cie11 IS NOT NULL").count() == 0
+
+
+def test_written_tables_are_zstd(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = os.path.join(scratch, "sink")
+    jobs.sinks.write_zstd(jobs.Inputs(spark, FOLDER).records, out)
+    files = glob.glob(os.path.join(out, "*.parquet"))
+    assert files
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+    jobs.sinks.write_zstd(jobs.Inputs(spark, FOLDER).records.limit(3), out)
+    assert spark.read.parquet(out).count() == 3
