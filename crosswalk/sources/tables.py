@@ -64,6 +64,22 @@ def rule_table(rules: DataFrame) -> DataFrame:
     return rules
 
 
+def rules_from_list(spark: SparkSession, rules: list[tuple], step: int = 10) -> DataFrame:
+    """A rule table from an ordered list of six-field rules.
+
+    Each rule is ``(label, code, epidemiological group, management group,
+    is_total, is_residual)``; its position in the list gives ``rule_order``
+    (``step``, ``2 * step``, ...), so the first rule of a key wins.
+    """
+    rows = [(step * (i + 1), *rule) for i, rule in enumerate(rules)]
+    return rule_table(spark.createDataFrame(rows, RULE_SCHEMA))
+
+
+def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rules kept as CSV with a header row, read with the declared schema and validated."""
+    return rule_table(spark.read.schema(RULE_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path))
+
+
 def load_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read and validate the rule list."""
     return rule_table(read_rules(spark, path))

@@ -145,3 +145,19 @@ def test_written_tables_are_zstd(spark, scratch):
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
     jobs.sinks.write_zstd(jobs.Inputs(spark, FOLDER).records.limit(3), out)
     assert spark.read.parquet(out).count() == 3
+
+
+def test_rules_from_a_list_and_from_csv(spark, scratch):
+    from crosswalk.sources.tables import read_rules_csv, rules_from_list
+
+    listed = [
+        ("Influenza (J09-J11)", "1E32", "RESPIRATORIO", "RESPIRATORIO", False, False),
+        ("- INFLUENZA", "XXXX", "RESPIRATORIO", "RESPIRATORIO", False, False),
+    ]
+    rules = rules_from_list(spark, listed)
+    assert [r.rule_order for r in rules.orderBy("rule_order").collect()] == [10, 20]
+    kept = jobs.dictionary.first_rule_per_key(rules).collect()
+    assert [(r.glosa_norm, r.codigo) for r in kept] == [("INFLUENZA", "1E32")]
+    path = os.path.join(scratch, "rules.csv")
+    rules.toPandas().to_csv(path, index=False)
+    assert rows_of_spark(read_rules_csv(spark, path)) == rows_of_spark(rules)
