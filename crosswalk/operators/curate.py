@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalk.functions.text import label_key, with_label_key
-from crosswalk.operators.common import BROADCAST_ROW_LIMIT, checked_broadcast
+from crosswalk.operators.common import BROADCAST_ROW_LIMIT, checked_broadcast, log
 from crosswalk.operators.dictionary import dictionary_key_collisions
 from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL_KEY
 
@@ -63,17 +63,20 @@ def prepared_dictionary(dictionary: DataFrame, max_rows: int = BROADCAST_ROW_LIM
 
     Fails when a key repeats, since every record with that key would be
     multiplied.  The dictionary is persisted and one aggregation both counts
-    it, proving its size for the broadcast, and finds repeated keys.
+    it, proving its size for the broadcast, and finds repeated keys.  A
+    dictionary above ``max_rows`` is returned without the broadcast hint and
+    joins through a shuffle instead.
     """
     small = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
     per_key = small.groupBy("glosa_norm").agg(F.count(F.lit(1)).alias("filas"))
     stats = per_key.agg(F.sum("filas").alias("n"), F.count(F.when(F.col("filas") > 1, 1)).alias("dups")).first()
-    if stats["n"] is not None and stats["n"] > max_rows:
-        raise ValueError(f"dictionary has {stats['n']} rows (> {max_rows}); it is meant to be a small lookup")
     if stats["dups"]:
         collisions = dictionary_key_collisions(small).limit(5).collect()
         listed = ", ".join(f"{r['glosa_norm']!r} x{r['filas']}" for r in collisions)
         raise DuplicateKeyError(f"dictionary keys repeat: {listed}")
+    if stats["n"] is not None and stats["n"] > max_rows:
+        log.warning("dictionary has %d rows (> %d): joining with a shuffle", stats["n"], max_rows)
+        return small
     return F.broadcast(small)
 
 

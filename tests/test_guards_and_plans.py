@@ -161,3 +161,22 @@ def test_rules_from_a_list_and_from_csv(spark, scratch):
     path = os.path.join(scratch, "rules.csv")
     rules.toPandas().to_csv(path, index=False)
     assert rows_of_spark(read_rules_csv(spark, path)) == rows_of_spark(rules)
+
+
+def test_large_lookups_take_the_shuffle_path_with_the_same_result(spark):
+    from crosswalk.operators.curate import prepared_dictionary
+
+    inputs = jobs.Inputs(spark, FOLDER)
+    base = rows_of_spark(inputs.curated)
+    unbroadcast = prepared_dictionary(jobs.dictionary.build_dictionary(inputs.rules, inputs.catalog), max_rows=5)
+    shuffled = curate(inputs.records, unbroadcast, checked=True, max_spellings=5)
+    shuffled.write.format("noop").mode("overwrite").save()
+    assert rows_of_spark(shuffled) == base
+
+
+def test_label_reports_broadcast_the_dictionary_keys(spark):
+    df = jobs.approx_top_unmapped_labels(spark, FOLDER)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "SortMergeJoin" not in plan
