@@ -327,3 +327,25 @@ SUPERSEDED_LOADS = """WITH ranked AS (
   FROM urgencias)
 SELECT Archivo, count(*) AS reemplazadas, CAST(sum(latest_total - Total) AS BIGINT) AS diferencia_total
 FROM ranked WHERE FechaCarga < latest GROUP BY Archivo"""
+
+LABEL_LINE_COMPONENTS = f"""WITH RECURSIVE {KEYED_RECORDS_CTE.strip()},
+edges AS (
+  SELECT DISTINCT glosa_norm, IdCausa FROM keyed_records WHERE GlosaCausa IS NOT NULL AND glosa_norm <> ''
+),
+line_links AS (
+  SELECT DISTINCT a.IdCausa AS src, b.IdCausa AS dst FROM edges a JOIN edges b ON a.glosa_norm = b.glosa_norm
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM line_links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN line_links l ON r.dst = l.src
+),
+line_component AS (SELECT src AS IdCausa, min(dst) AS componente FROM reach GROUP BY src),
+key_component AS (
+  SELECT e.glosa_norm, min(c.componente) AS componente
+  FROM edges e JOIN line_component c ON e.IdCausa = c.IdCausa GROUP BY e.glosa_norm
+)
+SELECT k.glosa_norm, k.componente,
+       (SELECT count(*) FROM line_component c WHERE c.componente = k.componente) AS n_lineas,
+       (SELECT count(*) FROM key_component o WHERE o.componente = k.componente) AS n_llaves
+FROM key_component k"""
