@@ -58,6 +58,7 @@ def test_components_match_union_find(spark, scale):
 
 
 def _record(line, label, total=1):
+    """A made-up weekly record for the tests."""
     return (1, "Posta", "Posta de Salud", 1, line, label, total, 0, 0, 0, total, 0,
             dt.date(2024, 1, 1), 2024, 1, dt.datetime(2024, 1, 10), "carga_1.csv")
 

@@ -23,6 +23,7 @@ def _rules(spark, rows):
 
 
 def test_rule_table_rejects_repeated_order_and_null_fields(spark):
+    # Made-up rules for the test.
     good = [(10, "Influenza", "1E32", "RESP", "RESP", False, False), (20, "Asma", "CA23", "RESP", "RESP", False, False)]
     assert rule_table(_rules(spark, good)).count() == 2
     with pytest.raises(ValueError, match="repeats"):
@@ -150,6 +151,7 @@ def test_written_tables_are_zstd(spark, scratch):
 def test_rules_from_a_list_and_from_csv(spark, scratch):
     from crosswalk.sources.tables import read_rules_csv, rules_from_list
 
+    # Made-up rules for the test.
     listed = [
         ("Influenza (J09-J11)", "1E32", "RESPIRATORIO", "RESPIRATORIO", False, False),
         ("- INFLUENZA", "XXXX", "RESPIRATORIO", "RESPIRATORIO", False, False),

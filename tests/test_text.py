@@ -10,7 +10,7 @@ import pytest
 
 from crosswalk.functions import text
 
-# Worked examples: (label, key).
+# Worked examples, made up for the test: (label, key).
 VECTORS = [
     ("- Causas sistema circulatorio (I00-I99)", "CAUSAS SISTEMA CIRCULATORIO"),
     ("Trastornos del Humor (Afectivos) (F30-F39)", "TRASTORNOS DEL HUMOR"),
