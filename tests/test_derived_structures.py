@@ -130,3 +130,32 @@ def test_suggestions_vote_through_shared_lines(spark):
     assert hit.confianza == pytest.approx(0.75)
     miss = got["OTRO SIN REGLA"]
     assert miss.codigo_sugerido is None and miss.lineas_con_evidencia == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_suggestions_recover_held_out_rules(spark, scale):
+    """Hide the last-spelled key of every form line that has two spellings of
+    one code, then check the suggestions give back the hidden codes."""
+    from pyspark.sql import functions as F
+
+    from crosswalk.operators import curate as C
+    from crosswalk.operators import dictionary as D
+
+    inputs = jobs.Inputs(spark, data_folder(scale))
+    full = inputs.dictionary.select("glosa_norm", "codigo_tallo_cie11")
+    pairs = inputs.keyed.join(full, "glosa_norm").select("IdCausa", "glosa_norm", "codigo_tallo_cie11").distinct()
+    by_line = {}
+    for r in pairs.collect():
+        by_line.setdefault(r.IdCausa, []).append(r)
+    held = {}
+    for rows in by_line.values():
+        codes = {r.codigo_tallo_cie11 for r in rows}
+        keys = sorted({r.glosa_norm for r in rows})
+        if len(keys) >= 2 and len(codes) == 1 and "OP00" not in codes:
+            held[keys[-1]] = rows[0].codigo_tallo_cie11
+    assert held
+    kept_rules = D.keyed_rules(inputs.rules).where(~F.col("glosa_norm").isin(list(held))).drop("glosa_norm")
+    dictionary = C.prepared_dictionary(D.build_dictionary(kept_rules, inputs.catalog))
+    got = {r.glosa_norm: r.codigo_sugerido for r in suggest_codes_for_unmapped(inputs.keyed, dictionary, 1).collect()}
+    correct = sum(1 for k, code in held.items() if got.get(k) == code)
+    assert correct / len(held) >= 0.9, (correct, len(held))
