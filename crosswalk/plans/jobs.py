@@ -76,22 +76,27 @@ class Inputs:
 
 
 def project_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Export columns renamed and reordered into catalog names, values untouched."""
     return catalog.project_rename(Inputs(spark, folder).export)
 
 
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose kind is exactly 'chapter'."""
     return catalog.chapters(Inputs(spark, folder).export)
 
 
 def filter_non_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose code holds a non-white-space character, code kept as stored."""
     return catalog.coded_rows(Inputs(spark, folder).export)
 
 
 def filter_null_not_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded-kind export rows without a chapter number (kind not chapter or block)."""
     return catalog.uncoded_chapterless(Inputs(spark, folder).export)
 
 
 def strip_depth_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export title with and without its leading depth markers."""
     return Inputs(spark, folder).export.select(
         F.col("LinearizationURI").alias("uri_mms"),
         F.col("Title").alias("title"),
@@ -100,6 +105,7 @@ def strip_depth_markers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaf and residual text flags of each export row as booleans."""
     return Inputs(spark, folder).export.select(
         F.col("LinearizationURI").alias("uri_mms"),
         "isLeaf",
@@ -110,6 +116,7 @@ def text_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export row's depth as smallint; fails on a depth outside 0-255."""
     return Inputs(spark, folder).export.select(
         F.col("LinearizationURI").alias("uri_mms"),
         text.checked_depth("DepthInKind", "DepthInKind").alias("profundidad"),
@@ -117,10 +124,12 @@ def checked_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chapter_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (chapter number, chapter title) pairs of the export."""
     return catalog.chapter_lookup(Inputs(spark, folder).export)
 
 
 def join_chapter_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coded export row with the title of its chapter."""
     export = Inputs(spark, folder).export
     joined = catalog.join_chapter_name(catalog.coded_rows(export), catalog.chapter_lookup(export))
     return joined.select(
@@ -135,18 +144,22 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: catalog codes, chapters, leaves and residual categories."""
     return catalog.catalog_profile(Inputs(spark, folder).catalog)
 
 
 def catalog_chapter_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chapter: codes, leaves, residual categories and deepest level."""
     return catalog.catalog_chapter_profile(Inputs(spark, folder).catalog)
 
 
 def catalog_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes held by two or more catalog rows (they would multiply rows downstream)."""
     return catalog.catalog_code_collisions(Inputs(spark, folder).catalog)
 
 
 def chapter_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chapter numbers carrying two or more distinct titles."""
     return catalog.chapter_title_conflicts(Inputs(spark, folder).export)
 
 
@@ -154,10 +167,12 @@ def chapter_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule list, validated: no null field, no repeated rule_order."""
     return tables.rule_table(Inputs(spark, folder).rules)
 
 
 def precision_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule's semantic precision from its total and residual flags."""
     return Inputs(spark, folder).rules.select(
         "rule_order",
         "es_total",
@@ -167,34 +182,41 @@ def precision_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_break_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule's series-break risk from its target code."""
     return Inputs(spark, folder).rules.select(
         "rule_order", "codigo", dictionary.series_break_risk("codigo").alias("riesgo_quiebre_serie")
     )
 
 
 def first_rule_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest rule of each normalised label key."""
     kept = dictionary.first_rule_per_key(Inputs(spark, folder).rules)
     return kept.select("glosa_norm", "rule_order", "glosa_original", "codigo")
 
 
 def shadowed_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules discarded because an earlier rule has the same key."""
     return dictionary.shadowed_rules(Inputs(spark, folder).rules)
 
 
 def rejected_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules whose label normalises to the empty key."""
     return dictionary.rejected_rules(Inputs(spark, folder).rules)
 
 
 def conflicting_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose rules point at more than one code."""
     return dictionary.conflicting_rules(Inputs(spark, folder).rules)
 
 
 def join_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule with the catalog description and chapter name of its code."""
     inputs = Inputs(spark, folder)
     return dictionary.join_catalog(inputs.rules, inputs.catalog)
 
 
 def null_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule's description and chapter name, missing ones filled with its group and '-'."""
     inputs = Inputs(spark, folder)
     return dictionary.null_fallback(inputs.rules, inputs.catalog)
 
@@ -208,16 +230,19 @@ def build_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unresolved_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary codes found in no catalog row, exempt targets aside."""
     inputs = Inputs(spark, folder)
     return dictionary.unresolved_codes(dictionary.build_dictionary(inputs.rules, inputs.catalog), inputs.catalog)
 
 
 def dictionary_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: dictionary keys, keys per precision tier and high-risk keys."""
     inputs = Inputs(spark, folder)
     return dictionary.dictionary_profile(dictionary.build_dictionary(inputs.rules, inputs.catalog))
 
 
 def dictionary_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys held by more than one dictionary row; curation stops when any exists."""
     inputs = Inputs(spark, folder)
     return dictionary.dictionary_key_collisions(dictionary.build_dictionary(inputs.rules, inputs.catalog))
 
@@ -226,6 +251,7 @@ def dictionary_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records, read with their declared schema."""
     return Inputs(spark, folder).records
 
 
@@ -236,30 +262,37 @@ def parquet_zstd_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_nbsp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cause label with its no-break spaces made ordinary spaces."""
     return labels.distinct_label_step(Inputs(spark, folder).records, "replace_nbsp")
 
 
 def strip_label_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cause label without its leading spaces, hyphens and dots."""
     return labels.distinct_label_step(Inputs(spark, folder).records, "strip_label_prefix")
 
 
 def strip_parentheticals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cause label with parenthesised spans replaced by one space."""
     return labels.distinct_label_step(Inputs(spark, folder).records, "strip_parentheticals")
 
 
 def strip_code_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cause label cut at its embedded classification code."""
     return labels.distinct_label_step(Inputs(spark, folder).records, "strip_code_suffix")
 
 
 def trim_upper(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cause label trimmed of Unicode white space and upper-cased."""
     return labels.distinct_label_step(Inputs(spark, folder).records, "trim_upper")
 
 
 def label_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct cause label with its normalised join key."""
     return labels.distinct_label_step(Inputs(spark, folder).records, "label_key")
 
 
 def derive_and_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record followed by the label key of its cause label."""
     return Inputs(spark, folder).keyed
 
 
@@ -270,18 +303,22 @@ def quarantine_inconsistent_counts(spark: SparkSession, folder: str) -> DataFram
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Record rows delivered more than once, with their number of copies."""
     return quality.duplicate_deliveries(Inputs(spark, folder).records)
 
 
 def superseded_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file: rows replaced by a later load and the change in attentions."""
     return quality.superseded_loads(Inputs(spark, folder).records)
 
 
 def line_label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per form line and year: rows, distinct keys and spellings, null labels."""
     return labels.line_label_drift(Inputs(spark, folder).keyed)
 
 
 def approx_distinct_labels_by_establishment(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct cause spellings per establishment."""
     return approx.approx_distinct_labels_by_establishment(Inputs(spark, folder).records)
 
 
@@ -297,6 +334,7 @@ def curate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_label_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's identifiers and label with its key, code and precision tier."""
     inputs = Inputs(spark, folder)
     return curate.join_label_lookup(inputs.records, inputs.dictionary)
 
@@ -313,76 +351,93 @@ def harmonise_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: total, mapped and unmapped records and the mapped share."""
     return reports.mapping_coverage(Inputs(spark, folder).curated)
 
 
 def coverage_by_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and share of records per precision tier (unmapped as a null tier)."""
     return reports.coverage_by_precision(Inputs(spark, folder).curated)
 
 
 def clinical_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated records that are mapped and not operational."""
     return reports.clinical_records(Inputs(spark, folder).curated)
 
 
 def rollup_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and summed attentions per target code."""
     return reports.rollup_by_code(Inputs(spark, folder).curated)
 
 
 def series_break_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and high series-break-risk records per epidemiological group."""
     return reports.series_break_split(Inputs(spark, folder).curated)
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mapping coverage per reporting year."""
     return reports.coverage_by(Inputs(spark, folder).curated, "Anio")
 
 
 def coverage_by_facility_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mapping coverage per establishment type."""
     return reports.coverage_by(Inputs(spark, folder).curated, "TipoEstablecimiento")
 
 
 def unmapped_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Per form line: records, unmapped records and their share."""
     return reports.unmapped_by_line(Inputs(spark, folder).curated)
 
 
 def approx_total_quantiles_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of attentions per group."""
     return approx.approx_total_quantiles_by_group(Inputs(spark, folder).curated)
 
 
 def label_variants_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matched dictionary key: distinct raw spellings and matching records."""
     inputs = Inputs(spark, folder)
     return labels.label_variants_per_key(inputs.keyed, inputs.dictionary)
 
 
 def rule_usage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records matched by each dictionary key per year."""
     inputs = Inputs(spark, folder)
     return labels.rule_usage_by_year(inputs.keyed, inputs.dictionary)
 
 
 def unused_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary keys that no record matches."""
     inputs = Inputs(spark, folder)
     return labels.unused_rules(inputs.keyed, inputs.dictionary)
 
 
 def unmapped_labels_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of unmapped records ranked by how many records they hold."""
     inputs = Inputs(spark, folder)
     return labels.unmapped_labels_ranked(inputs.keyed, inputs.dictionary)
 
 
 def approx_top_unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 keys holding the most unmapped records."""
     inputs = Inputs(spark, folder)
     return labels.approx_top_unmapped_labels(inputs.keyed, inputs.dictionary)
 
 
 def label_line_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Label keys grouped by the form lines that connect them across years."""
     return graph.label_line_components(Inputs(spark, folder).keyed)
 
 
 def suggest_codes_for_unmapped(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested code for each frequent unmapped key, voted by its form lines."""
     inputs = Inputs(spark, folder)
     return suggest.suggest_codes_for_unmapped(inputs.keyed, inputs.dictionary)
 
 
 def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog code's chapter, block path and parent codes."""
     return hierarchy.code_hierarchy_paths(Inputs(spark, folder).export)
 
 
@@ -419,6 +474,7 @@ def stream_curate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the records into the latest-load table; returns the table."""
     inputs = Inputs(spark, folder)
     table, ckpt = scratch_path(spark, "stream-latest"), scratch_path(spark, "stream-latest-ckpt")
     streams.start_latest(_record_stream(spark, folder), inputs.dictionary, table, ckpt).awaitTermination()
@@ -426,6 +482,7 @@ def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the records, keeping the weekly series per code current; returns it."""
     inputs = Inputs(spark, folder)
     table, series = scratch_path(spark, "stream-latest"), scratch_path(spark, "stream-weekly")
     ckpt = scratch_path(spark, "stream-weekly-ckpt")
@@ -435,6 +492,7 @@ def stream_weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the records through the coverage counters; returns the final row."""
     inputs = Inputs(spark, folder)
     out, ckpt = scratch_path(spark, "stream-coverage"), scratch_path(spark, "stream-coverage-ckpt")
     streams.start_coverage(_record_stream(spark, folder), inputs.dictionary, out, ckpt).awaitTermination()
@@ -442,16 +500,20 @@ def stream_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly clinical records and attentions per code, over latest loads."""
     return reports.weekly_cases_by_code(Inputs(spark, folder).latest)
 
 
 def weekly_cases_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly clinical attentions and age bands per epidemiological group."""
     return reports.weekly_cases_by_group(Inputs(spark, folder).latest)
 
 
 def series_break_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly clinical records and attentions split by series-break risk."""
     return reports.series_break_by_year(Inputs(spark, folder).latest)
 
 
 def coverage_by_precision_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Attentions and their share per precision tier, over latest loads."""
     return reports.coverage_by_precision_cases(Inputs(spark, folder).latest)
