@@ -29,8 +29,12 @@ from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL
 
 _KEY = "__label_key"
 _LABEL = "__label_spelling"
-# Largest spelling map shipped to every task; beyond it, records are keyed one by one.
-SPELLING_MAP_LIMIT = 2_000_000
+# Largest spelling maps shipped to every task; beyond them, records are keyed
+# one by one.  A curation map row carries the spelling and ten dictionary
+# columns (a few hundred bytes), a key map row only the spelling and its key,
+# so both limits keep a broadcast near 100 MB.
+SPELLING_MAP_LIMIT = 250_000
+KEY_MAP_LIMIT = 1_000_000
 
 
 class DuplicateKeyError(ValueError):
@@ -49,7 +53,7 @@ def _join_spellings(records: DataFrame, spelling_map: DataFrame, label_col: str,
 
 
 def derive_key(
-    records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm", max_spellings: int = SPELLING_MAP_LIMIT
+    records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm", max_spellings: int = KEY_MAP_LIMIT
 ) -> DataFrame:
     """Records followed by the label key of ``label_col`` (null for a null label)."""
     spelling_map, n = checked_broadcast(_spellings(records, label_col).withColumnRenamed(_KEY, name), max_spellings)
