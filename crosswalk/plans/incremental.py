@@ -39,16 +39,28 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+# Up to this many pending files are passed to the scan as a literal list.
+PENDING_LIST_LIMIT = 5_000
+
+
 def pending_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Records whose delivery file is not in the ledger yet.
 
-    The ledger is one row per file; it is broadcast when its size allows,
-    otherwise the anti-join shuffles on the file name.
+    The pending files are found from the file-name column alone (a
+    column-pruned scan and a partial distinct).  When there are at most
+    ``PENDING_LIST_LIMIT`` of them, the records are filtered by that list,
+    which Parquet pushes into the scan to skip row groups of finished
+    deliveries; otherwise the ledger (one row per file) is anti-joined,
+    broadcast when its size allows.
     """
     ledger = _ledger(spark, root)
     if ledger is None:
         return records
     done, _ = checked_broadcast(ledger.select(DELIVERY_FILE).distinct(), persist=False)
+    files = records.select(DELIVERY_FILE).distinct().join(done, DELIVERY_FILE, "left_anti")
+    listed = [r[0] for r in files.limit(PENDING_LIST_LIMIT + 1).collect()]
+    if len(listed) <= PENDING_LIST_LIMIT:
+        return records.where(F.col(DELIVERY_FILE).isin(listed))
     return records.join(done, DELIVERY_FILE, "left_anti")
 
 
