@@ -89,13 +89,31 @@ def test_curation_keeps_every_record_whatever_the_partitioning(spark):
     assert width == 17
 
 
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _nodes(node):
+    yield node
+    for child in _children(node):
+        yield from _nodes(child)
+
+
 def test_curation_plan_broadcasts_and_stays_in_the_jvm(spark):
     df = jobs.Inputs(spark, FOLDER).curated
     df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    executed = df._jdf.queryExecution().executedPlan()
+    plan = executed.toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan
+    final = executed.executedPlan() if executed.nodeName() == "AdaptiveSparkPlan" else executed
+    join = next(n for n in _nodes(final) if n.nodeName() == "BroadcastHashJoin")
+    streamed = {n.nodeName() for n in _nodes(join.streamedPlan())}
+    # The records flow from their scan into the join without any shuffle.
+    assert not {name for name in streamed if "Shuffle" in name or "Exchange" in name}, streamed
+    assert any("Scan" in name for name in streamed)
 
 
 def test_dictionary_keys_are_unique_and_first_rule_wins(spark):
