@@ -71,3 +71,37 @@ def superseded_loads(records: DataFrame) -> DataFrame:
         F.sum("_n").alias("reemplazadas"),
         F.sum((F.col("_total") - F.col("Total")) * F.col("_n")).alias("diferencia_total"),
     )
+
+
+def reporting_gaps(records: DataFrame) -> DataFrame:
+    """Establishments with weeks missing inside their reporting span.
+
+    Per establishment: first and last reported week, weeks with at least one
+    row, and the missing Mondays in between (sorted).  The reported weeks are
+    a partial distinct over two columns; each establishment's calendar is
+    generated from its own span (at most one row per week), and anti-joined
+    with the weeks it reported.
+    """
+    est = "IdEstablecimiento"
+    weeks = records.select(est, "Fecha").distinct()
+    span = weeks.groupBy(est).agg(
+        F.min("Fecha").alias("primera_semana"),
+        F.max("Fecha").alias("ultima_semana"),
+        F.count(F.lit(1)).alias("semanas_con_datos"),
+    )
+    calendar = span.select(
+        est, F.explode(F.sequence("primera_semana", "ultima_semana", F.expr("INTERVAL 7 DAYS"))).alias("Fecha")
+    )
+    missing = (
+        calendar.join(weeks, [est, "Fecha"], "left_anti")
+        .groupBy(est)
+        .agg(F.sort_array(F.collect_list("Fecha")).alias("semanas_faltantes"))
+    )
+    return span.join(missing, est).select(
+        est,
+        "primera_semana",
+        "ultima_semana",
+        "semanas_con_datos",
+        F.size("semanas_faltantes").cast("bigint").alias("n_faltantes"),
+        "semanas_faltantes",
+    )

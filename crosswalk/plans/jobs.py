@@ -312,6 +312,11 @@ def superseded_loads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.superseded_loads(Inputs(spark, folder).records)
 
 
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Establishments with weeks missing inside their reporting span, and which."""
+    return quality.reporting_gaps(Inputs(spark, folder).records)
+
+
 def line_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per form line and year: rows, distinct keys and spellings, null labels."""
     return labels.line_label_drift(Inputs(spark, folder).keyed)

@@ -349,3 +349,21 @@ SELECT k.glosa_norm, k.componente,
        (SELECT count(*) FROM line_component c WHERE c.componente = k.componente) AS n_lineas,
        (SELECT count(*) FROM key_component o WHERE o.componente = k.componente) AS n_llaves
 FROM key_component k"""
+
+REPORTING_GAPS = """WITH weeks AS (SELECT DISTINCT IdEstablecimiento, Fecha FROM urgencias),
+span AS (
+  SELECT IdEstablecimiento, min(Fecha) AS primera_semana, max(Fecha) AS ultima_semana, count(*) AS semanas_con_datos
+  FROM weeks GROUP BY IdEstablecimiento
+),
+calendar AS (
+  SELECT IdEstablecimiento, CAST(unnest(generate_series(primera_semana, ultima_semana, INTERVAL 7 DAY)) AS DATE) AS Fecha
+  FROM span
+),
+missing AS (
+  SELECT c.IdEstablecimiento, list_sort(list(c.Fecha)) AS semanas_faltantes
+  FROM calendar c ANTI JOIN weeks w ON c.IdEstablecimiento = w.IdEstablecimiento AND c.Fecha = w.Fecha
+  GROUP BY c.IdEstablecimiento
+)
+SELECT s.IdEstablecimiento, s.primera_semana, s.ultima_semana, s.semanas_con_datos,
+       CAST(len(m.semanas_faltantes) AS BIGINT) AS n_faltantes, m.semanas_faltantes
+FROM span s JOIN missing m ON s.IdEstablecimiento = m.IdEstablecimiento"""

@@ -72,6 +72,7 @@ CASES = {
     "coverage_by_precision_cases": (jobs.coverage_by_precision_cases, sql.COVERAGE_BY_PRECISION_CASES),
     "curate_new_deliveries": (jobs.curate_new_deliveries, sql.CURATE_RECORDS),
     "superseded_loads": (jobs.superseded_loads, sql.SUPERSEDED_LOADS),
+    "reporting_gaps": (jobs.reporting_gaps, sql.REPORTING_GAPS),
     "label_line_components": (jobs.label_line_components, sql.LABEL_LINE_COMPONENTS),
     "stream_curate_records": (jobs.stream_curate_records, sql.CURATE_RECORDS),
     "stream_latest_records": (jobs.stream_latest_records, sql.CURATE_LATEST_RECORDS),
