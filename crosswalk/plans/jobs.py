@@ -475,7 +475,7 @@ def stream_curate_records(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     out, ckpt = scratch_path(spark, "stream-curated"), scratch_path(spark, "stream-curated-ckpt")
     streams.start_curation(_record_stream(spark, folder), inputs.dictionary, out, ckpt).awaitTermination()
-    return spark.read.schema(inputs.curated.schema).parquet(out)
+    return streams.read_curation(spark, out, inputs.curated.columns)
 
 
 def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_stream_curation_restarts_without_loss_or_repeat(spark, inputs, con, scr
             os.link(p, os.path.join(source, os.path.basename(p)))
         stream = streams.record_stream(spark, source, max_files_per_trigger=1)
         streams.start_curation(stream, inputs.dictionary, out, ckpt).awaitTermination()
-    got = rows_of_spark(spark.read.schema(inputs.curated.schema).parquet(out))
+    got = rows_of_spark(streams.read_curation(spark, out, inputs.curated.columns))
     want = rows_of_sql(con, sql.CURATE_RECORDS)
     assert got == want, diff(got, want)
 
@@ -128,3 +128,34 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, inputs, scratc
     twice = rows_of_spark(upsert_latest(spark, table, curated))
     assert once == twice
     assert sum(once.values()) == inputs.latest.count()
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the next start replay the last micro-batch, as after a crash
+    between writing its output and committing it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_micro_batches_write_nothing_twice(spark, inputs, con, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    split_records(source, 3, newest_first=True)
+    out, out_ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "out-ckpt")
+    table, table_ckpt = os.path.join(scratch, "latest"), os.path.join(scratch, "latest-ckpt")
+    for _ in range(2):
+        stream = streams.record_stream(spark, source, max_files_per_trigger=1)
+        streams.start_curation(stream, inputs.dictionary, out, out_ckpt).awaitTermination()
+        stream = streams.record_stream(spark, source, max_files_per_trigger=1)
+        streams.start_latest(stream, inputs.dictionary, table, table_ckpt).awaitTermination()
+        _forget_last_commit(out_ckpt)
+        _forget_last_commit(table_ckpt)
+    stream = streams.record_stream(spark, source, max_files_per_trigger=1)
+    streams.start_curation(stream, inputs.dictionary, out, out_ckpt).awaitTermination()
+    got = rows_of_spark(streams.read_curation(spark, out, inputs.curated.columns))
+    assert got == rows_of_sql(con, sql.CURATE_RECORDS), diff(got, rows_of_sql(con, sql.CURATE_RECORDS))
+    got = rows_of_spark(read_latest(spark, table).select(*inputs.curated.columns))
+    assert got == rows_of_sql(con, sql.CURATE_LATEST_RECORDS)
