@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalk.functions.text import label_key, with_label_key
-from crosswalk.operators.common import BROADCAST_ROW_LIMIT, checked_broadcast, log
+from crosswalk.operators.common import BROADCAST_ROW_LIMIT, log
+from crosswalk.session import checkpoint_root
 from crosswalk.operators.dictionary import dictionary_key_collisions
 from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL_KEY
 
@@ -47,6 +48,25 @@ def _spellings(records: DataFrame, label_col: str) -> DataFrame:
     return labels.select(_LABEL, label_key(_LABEL).alias(_KEY))
 
 
+def spelling_keys(records: DataFrame, label_col: str = LABEL_COLUMN, cache: bool = True) -> tuple[DataFrame, int]:
+    """Distinct spellings with their key, materialised, and how many there are.
+
+    Materialising matters beyond reuse: a later join on the key makes Spark
+    infer a not-null filter on it, and without a barrier that filter (five
+    regexes) would be pushed below the distinct and run on every record.
+    With ``cache`` the table is persisted (shared by later jobs over the same
+    immutable input); otherwise it is checkpointed to the shared checkpoint
+    folder, for inputs that change between calls.
+    """
+    spellings = _spellings(records, label_col)
+    if cache:
+        spellings = spellings.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        checkpoint_root(records.sparkSession)
+        spellings = spellings.checkpoint(eager=True)
+    return spellings, spellings.count()
+
+
 def _join_spellings(records: DataFrame, spelling_map: DataFrame, label_col: str, columns: list[str]) -> DataFrame:
     joined = records.join(spelling_map, records[label_col] == spelling_map[_LABEL], "left")
     return joined.select(*[records[c] for c in records.columns], *[spelling_map[c] for c in columns])
@@ -56,10 +76,10 @@ def derive_key(
     records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm", max_spellings: int = KEY_MAP_LIMIT
 ) -> DataFrame:
     """Records followed by the label key of ``label_col`` (null for a null label)."""
-    spelling_map, n = checked_broadcast(_spellings(records, label_col).withColumnRenamed(_KEY, name), max_spellings)
+    spellings, n = spelling_keys(records, label_col)
     if n > max_spellings:
         return with_label_key(records, label_col, name)
-    return _join_spellings(records, spelling_map, label_col, [name])
+    return _join_spellings(records, F.broadcast(spellings.withColumnRenamed(_KEY, name)), label_col, [name])
 
 
 def prepared_dictionary(dictionary: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -125,10 +145,11 @@ def curate(
     entries = lookup.select(F.col("glosa_norm").alias(_KEY), *ATTACHED_COLUMNS)
     # Only spellings that match a key enter the map; the rest get nulls.
     source = records if spellings_from is None else spellings_from
-    matched = _spellings(source, label_col).join(entries, _KEY).drop(_KEY)
-    spelling_map, n = checked_broadcast(matched, max_spellings, persist=cache_map)
+    spellings, n = spelling_keys(source, label_col, cache=cache_map)
     if n > max_spellings:
         return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
+    # Dictionary keys are unique, so the map has at most n rows: its size is proven.
+    spelling_map = F.broadcast(spellings.join(entries, _KEY).drop(_KEY))
     taken = {c.lower() for c in records.columns}
     renamed = {c: (f"{c}_right" if c.lower() in taken else c) for c in ATTACHED_COLUMNS}
     spelling_map = spelling_map.select(_LABEL, *[F.col(c).alias(renamed[c]) for c in ATTACHED_COLUMNS])
