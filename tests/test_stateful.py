@@ -159,3 +159,38 @@ def test_replayed_micro_batches_write_nothing_twice(spark, inputs, con, scratch)
     assert got == rows_of_sql(con, sql.CURATE_RECORDS), diff(got, rows_of_sql(con, sql.CURATE_RECORDS))
     got = rows_of_spark(read_latest(spark, table).select(*inputs.curated.columns))
     assert got == rows_of_sql(con, sql.CURATE_LATEST_RECORDS)
+
+
+def test_merge_order_and_batching_do_not_matter(spark):
+    import datetime as dt
+    import random
+
+    from crosswalk.operators.curate import latest_loads, merge_latest
+    from crosswalk.schemas import RECORD_SCHEMA
+
+    def row(est, line, week, load_day, total, label="Asma"):
+        # A made-up delivery row: establishment, line, week, load day, total.
+        fecha = dt.date(2024, 1, 1) + dt.timedelta(weeks=week)
+        loaded = dt.datetime(2024, 2, 1) + dt.timedelta(days=load_day)
+        return (est, "Posta", "Posta de Salud", 1, line, label, total, 0, 0, 0, total, 0,
+                fecha, 2024, week + 1, loaded, f"carga_{load_day}.csv")
+
+    rows = []
+    for est in (1, 2):
+        for line in (1, 7):
+            for week in range(3):
+                rows.append(row(est, line, week, 0, 10))
+                rows.append(row(est, line, week, 0, 10))  # exact copy
+                if (est + line + week) % 2:
+                    rows.append(row(est, line, week, 30, 12, None))  # later correction, null label
+    want = rows_of_spark(latest_loads(spark.createDataFrame(rows, RECORD_SCHEMA)))
+    rng = random.Random(3)
+    for _ in range(4):
+        shuffled = rows[:]
+        rng.shuffle(shuffled)
+        cuts = sorted(rng.sample(range(1, len(shuffled)), 3))
+        batches = [shuffled[a:b] for a, b in zip([0, *cuts], [*cuts, len(shuffled)])]
+        stored = spark.createDataFrame(batches[0], RECORD_SCHEMA)
+        for batch in batches[1:]:
+            stored = merge_latest(stored, spark.createDataFrame(batch, RECORD_SCHEMA))
+        assert rows_of_spark(stored) == want
