@@ -367,3 +367,9 @@ missing AS (
 SELECT s.IdEstablecimiento, s.primera_semana, s.ultima_semana, s.semanas_con_datos,
        CAST(len(m.semanas_faltantes) AS BIGINT) AS n_faltantes, m.semanas_faltantes
 FROM span s JOIN missing m ON s.IdEstablecimiento = m.IdEstablecimiento"""
+
+# Counts are exact, ties broken by key, so the top 100 are fully determined.
+APPROX_TOP_UNMAPPED_LABELS = f"""WITH {CURATED_CTE}
+SELECT _key AS glosa_norm, count(*) AS registros
+FROM curated WHERE codigo_tallo_cie11 IS NULL AND GlosaCausa IS NOT NULL
+GROUP BY _key ORDER BY registros DESC, glosa_norm ASC LIMIT 100"""

@@ -73,6 +73,7 @@ CASES = {
     "curate_new_deliveries": (jobs.curate_new_deliveries, sql.CURATE_RECORDS),
     "superseded_loads": (jobs.superseded_loads, sql.SUPERSEDED_LOADS),
     "reporting_gaps": (jobs.reporting_gaps, sql.REPORTING_GAPS),
+    "approx_top_unmapped_labels": (jobs.approx_top_unmapped_labels, sql.APPROX_TOP_UNMAPPED_LABELS),
     "label_line_components": (jobs.label_line_components, sql.LABEL_LINE_COMPONENTS),
     "stream_curate_records": (jobs.stream_curate_records, sql.CURATE_RECORDS),
     "stream_latest_records": (jobs.stream_latest_records, sql.CURATE_LATEST_RECORDS),
@@ -89,7 +90,7 @@ NEEDS_UNIQUE_KEYS = {
     "label_variants_per_key", "mapping_coverage", "rollup_by_code", "rule_usage_by_year", "series_break_by_year",
     "series_break_split", "unmapped_by_line", "unmapped_labels_ranked", "unused_rules", "weekly_cases_by_code",
     "weekly_cases_by_group", "curate_new_deliveries", "stream_curate_records", "stream_latest_records",
-    "stream_weekly_cases_by_code", "stream_mapping_coverage",
+    "stream_weekly_cases_by_code", "stream_mapping_coverage", "approx_top_unmapped_labels",
 }
 
 
