@@ -28,7 +28,7 @@ from crosswalk.session import scratch_path
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 # Documents that one block works off in a row.
-BLOCK = 128
+BLOCK = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
@@ -90,34 +90,44 @@ def _uniform(seed: int, *columns: str) -> Column:
 
 
 def _settle(rows: DataFrame, seed: int, block: int) -> DataFrame:
-    """``id, taken`` (0 or 1) for rows of ``source, n_docs, id, size, part``.
+    """``id, taken`` (0 or 1) for rows of ``source, id, size, part``.
 
-    Large documents are paired first, so the one that stays open is small.
+    Of a pair, the smaller document is the one that settles.  Documents are
+    therefore paired in descending order with others of about their size, so
+    that the one left open at the end is small.
     """
     spark = rows.sparkSession
     start = F.struct(F.lit(None).cast(DOC).alias("held"), F.array().cast(f"array<{DOC}>").alias("done"))
-    most = rows.agg(F.max("n_docs")).first()[0] or 0
     settled = []
-    while most:
-        blocks = F.ceil(F.col("n_docs") / block)
+    while True:
+        per_band = rows.groupBy("source", _band().alias("band")).count()
+        most = per_band.groupBy("source").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] or 0
+        rows = rows.withColumn("draw", _uniform(seed + len(settled), "id"))
+        if most > block:
+            blocks = per_band.select(F.col("source").alias("_source"), "band", F.ceil(F.col("count") / block).alias("blocks"))
+            same = F.col("source").eqNullSafe(F.col("_source")) & (_band() == F.col("band"))
+            rows = rows.join(blocks, same).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        else:
+            rows = rows.withColumn("band", F.lit(0)).withColumn("block", F.lit(0))
         path = scratch_path(spark, "mix-level")
         (
-            rows.withColumn("draw", _uniform(seed + len(settled), "id"))
-            .groupBy("source", blocks.alias("n_docs"), F.pmod(F.xxhash64("id"), blocks).alias("_block"))
+            rows.groupBy("source", "band", "block")
             .agg(F.sort_array(F.collect_list(F.struct("size", "id", "part", "draw")), asc=False).alias("docs"))
-            .select("source", "n_docs", F.aggregate(F.col("docs").cast(f"array<{DOC}>"), start, _pair).alias("state"))
+            .select("source", F.aggregate(F.col("docs").cast(f"array<{DOC}>"), start, _pair).alias("state"))
             .write.parquet(path)
         )
         level = spark.read.parquet(path)
         settled.append(level.select(F.inline("state.done")).select("id", F.col("part").alias("taken")))
-        rows = level.select("source", "n_docs", "state.held.id", "state.held.size", "state.held.part")
+        rows = level.select("source", "state.held.id", "state.held.size", "state.held.part")
         if most <= block:
             # One open document per source: its own draw decides.
-            settled.append(rows.select("id", (_uniform(seed - 1, "id") < F.col("part")).cast("double").alias("taken")))
-            most = 0
-        else:
-            most = -(-most // block)
-    return reduce(DataFrame.unionAll, settled) if settled else rows.select("id", F.col("part").alias("taken"))
+            last = (_uniform(seed - 1, "id") < F.col("part")).cast("double")
+            return reduce(DataFrame.unionAll, [*settled, rows.select("id", last.alias("taken"))])
+
+
+def _band() -> Column:
+    """Documents of a band differ in size by a fifth at most."""
+    return F.floor(F.log2("size") * 4)
 
 
 def mix_sources(
@@ -150,8 +160,8 @@ def mix_sources(
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size").cast("double")), F.lit(1.0))
     plan = (
         source_targets(sizes, weights, most)
-        .join(sizes.groupBy(F.col("source").alias("_source")).agg(F.count(F.when(F.col("size") > 0, 1)).alias("n_docs")), F.col("source").eqNullSafe(F.col("_source")))
-        .select("_source", "source_size", "target", "n_docs", F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("part"))
+        .withColumn("whole", F.floor(ratio))
+        .select(F.col("source").alias("_source"), "source_size", "target", "whole", (ratio - F.col("whole")).alias("part"))
     )
     plan_path = scratch_path(spark, "mix-plan")
     plan.write.parquet(plan_path)
@@ -159,12 +169,12 @@ def mix_sources(
 
     same = F.col("source").eqNullSafe(F.col("_source"))
     open_docs = sizes.join(plan, same).where((F.col("size") > 0) & (F.col("part") > 0))
-    taken = _settle(open_docs.select("source", "n_docs", "id", F.col("size").cast("double"), "part"), seed, block)
+    taken = _settle(open_docs.select("source", "id", F.col("size").cast("double"), "part"), seed, block)
     unsized = (_uniform(seed - 2, "_id") < F.col("part")).cast("double")
     extra = F.coalesce("taken", F.when(F.col("size") == 0, unsized), F.lit(0.0))
     return (
         staged.join(taken.withColumnRenamed("id", "_id"), "_id", "left")
         .join(plan, same)
         .withColumn("copies", (F.col("whole") + extra).cast("int"))
-        .drop("_id", "taken", "_source", "n_docs", "whole", "part")
+        .drop("_id", "taken", "_source", "whole", "part")
     )
