@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import mixing, near_duplicates, packing, sharding
+from crosswalk.llm import mixing, near_duplicates, packing, quality, sharding
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -62,3 +62,18 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on shingles of two words."""
     return near_duplicates.near_duplicates(documents(spark, folder), shingle_words=2)
+
+
+def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures and the verdict of line-first cleaning for every document."""
+    return quality.clean_lines(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "n_bad_lines",
+    )
