@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import mixing, near_duplicates, packing, quality, sharding
+from crosswalk.llm import mixing, near_duplicates, packing, pseudonyms, quality, sharding
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
 # that ends a document.
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+# The session setting that holds the secret key of pseudonyms.
+PSEUDONYM_KEY = "spark.crosswalk.pseudonymKey"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +79,14 @@ def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "n_bad_lines",
     )
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the session's settings; without one, pseudonyms are only as secret as this code."""
+    return spark.conf.get(PSEUDONYM_KEY, "crosswalk")
+
+
+def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    rows = documents(spark, folder).select("doc_id", "text")
+    return pseudonyms.pseudonymise(rows, pseudonym_key(spark))
