@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import mixing, near_duplicates, packing, pseudonyms, quality, sharding
+from crosswalk.llm import mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -26,6 +26,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, to measure the classifier on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
@@ -90,3 +99,11 @@ def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     rows = documents(spark, folder).select("doc_id", "text")
     return pseudonyms.pseudonymise(rows, pseudonym_key(spark))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels that aren't held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = toxicity.train(docs, labels(spark, folder).where(~held_out()))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
