@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 
 def in_cells(rows: DataFrame, key: str, item: str, most: int) -> DataFrame:
-    """``rows`` with ``cell``, partitioned and sorted so that cells lie together.
+    """``rows`` with ``cell``, ``block`` and ``blocks``, sorted so that cells lie together.
 
     Groups of up to ``most`` rows are one cell.  A larger group is dealt into
     blocks of half that size, and every two blocks meet in a cell of their own:
     any two rows of a group share a cell, and no task holds more than a cell.
+    ``blocks`` is how many blocks the group has (0: it is one cell).
     """
     large = rows.groupBy(key).count().where(F.col("count") > most)
     large = large.select(key, F.ceil(F.col("count") * 2 / most).alias("_blocks"))
@@ -26,6 +27,8 @@ def in_cells(rows: DataFrame, key: str, item: str, most: int) -> DataFrame:
         rows.join(large, key, "left")
         .withColumn("_block", block)
         .withColumn("cell", F.explode(F.when(F.col("_blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(cells)))
+        .withColumn("block", F.coalesce("_block", F.lit(0)))
+        .withColumn("blocks", F.coalesce("_blocks", F.lit(0)))
         .drop("_blocks", "_block")
         .repartition(key, "cell")
         .sortWithinPartitions(key, "cell")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity
+from crosswalk.llm import mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, vectors
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -107,3 +107,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, labels(spark, folder).where(~held_out()))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the near-duplicate group of every embedding."""
+    return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
