@@ -41,12 +41,12 @@ LONG_LINE = 20
 
 def _count(text: Column, characters: str) -> Column:
     """How many of ``characters`` a text holds."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def good_line(line: Column) -> Column:
     """Whether a line reads like prose; blank lines do no harm."""
-    words = _count(F.trim(line), " ") + 1
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     sentence = line.rlike(SENTENCE_END) | (words >= LONG_LINE)
     menu = _count(line, SEPARATORS) * 5 > words
     symbols = _count(line, SYMBOLS) * 20 > F.length(line)
