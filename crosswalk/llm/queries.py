@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, vectors
+from crosswalk.llm import language_model, mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, vectors
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -112,3 +112,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The links and the near-duplicate group of every embedding."""
     return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of those that aren't held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model, counts = language_model.train(docs.where(~apart))
+    scored = language_model.score_texts(docs, model, counts)
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
