@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import language_model, mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, vectors
+from crosswalk.llm import language_model, long_matches, mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, vectors
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -121,3 +121,9 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = language_model.train(docs.where(~apart))
     scored = language_model.score_texts(docs, model, counts)
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    cleaned = long_matches.remove_repeats(documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
