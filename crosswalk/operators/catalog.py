@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.functions.text import checked_depth, is_blank, strip_depth_markers, text_flag
-from crosswalk.operators.common import checked_broadcast, count_where
+from crosswalk.operators.common import count_where
 from crosswalk.schemas import CATALOG_COLUMNS
 
 CHAPTER_KIND = "chapter"
@@ -59,13 +59,10 @@ def project_rename(export: DataFrame) -> DataFrame:
 def join_chapter_name(coded: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach the chapter title to each coded row (left join on chapter number).
 
-    The lookup has one row per distinct chapter row, so it is broadcast after
-    its size is checked; the coded rows are never shuffled.  Two titles for
-    one chapter number would repeat the coded row (see
+    Two titles for one chapter number would repeat the coded row (see
     :func:`chapter_title_conflicts`).
     """
-    small, _ = checked_broadcast(lookup)
-    return coded.join(small, coded["ChapterNo"] == small["capitulo"], "left").drop(small["capitulo"])
+    return coded.join(lookup, coded["ChapterNo"] == lookup["capitulo"], "left").drop(lookup["capitulo"])
 
 
 def build_catalog(export: DataFrame) -> DataFrame:

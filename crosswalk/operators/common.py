@@ -2,45 +2,25 @@
 
 from __future__ import annotations
 
-import logging
-
-import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from crosswalk.session import checkpoint_root
 
-log = logging.getLogger("crosswalk")
+from crosswalk.session import checkpoint_root, scratch_path
+from crosswalk.sources.sinks import write_and_reread
 
-# Upper bound on rows of a lookup table that is shipped whole to every task.
-# Lookup tables here are derived from hand-written rules or a classification
-# export, so they stay far below it; a larger table takes the shuffle path.
-BROADCAST_ROW_LIMIT = 500_000
+# Column of pre-aggregated records that says how many records a row stands for.
+ROWS = "_rows"
 
 
-def checked_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, persist: bool = True
-) -> tuple[DataFrame, int]:
-    """Broadcast a lookup table only after proving its size.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a derived lookup table to the shared checkpoint folder and read it back.
 
-    The table is persisted (it is small by design, and the proof must not
-    compute it twice), counted, and hinted for broadcast when it has at most
-    ``max_rows`` rows.  A larger table is returned without the hint, so the
-    join falls back to a shuffle join that adaptive execution can split when
-    a key is hot.  Returns the table and its row count.  Pass
-    ``persist=False`` for a table read from a path that later runs rewrite:
-    a cached plan over such a path would serve stale rows.
+    Spark then knows the table's size in bytes, so a join ships it to every
+    task only below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
+    otherwise.  Unlike a cache, the files belong to one run: a later run over
+    inputs that have changed derives its own.
     """
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), n
-    log.warning("lookup table has %d rows (> %d): joining with a shuffle", n, max_rows)
-    return df, n
+    return write_and_reread(df.sparkSession, df, scratch_path(df.sparkSession, name))
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -53,37 +33,32 @@ def count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def records_in(df: DataFrame, cond: Column | None = None) -> Column:
+    """Records (for which ``cond`` is true) behind the rows of a group.
+
+    Rows of a pre-aggregated table count for as many records as ``ROWS`` says.
+    """
+    rows = F.col(ROWS) if ROWS in df.columns else F.lit(1).cast("bigint")
+    return F.coalesce(F.sum(rows if cond is None else F.when(cond, rows)), F.lit(0).cast("bigint"))
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number rows 1..n in a total order without funnelling them into one task.
 
     A window with no partition would sort every row in a single task.
-    Instead the rows are range-partitioned and sorted by Spark, each task
-    numbers its own (already ordered) rows, the per-task counts (one row per
-    partition) give each task's offset, and offsets are broadcast back.  The
-    numbered rows are checkpointed to the shared checkpoint folder first, so
-    both passes see the same partitioning even if tasks are retried.
+    Instead the rows are range-partitioned and sorted by Spark, each row's
+    position in its partition is its local number, and the counts of the
+    partitions before (one row each) are added.  The numbered rows are
+    checkpointed to the shared checkpoint folder first, so both passes see the
+    same partitioning even if tasks are retried.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order)
-    out_schema = StructType(
-        ordered.schema.fields + [StructField("_part", IntegerType()), StructField("_local", LongType())]
-    )
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        seen = 0
-        for batch in batches:
-            n = batch.num_rows
-            extra = [
-                pa.array(np.full(n, part, dtype=np.int32)),
-                pa.array(np.arange(seen + 1, seen + n + 1, dtype=np.int64)),
-            ]
-            seen += n
-            yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + ["_part", "_local"])
-
-    numbered = ordered.mapInArrow(number, out_schema).checkpoint(eager=True)
+    position = F.monotonically_increasing_id()
+    numbered = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        (position.bitwiseAND((1 << 33) - 1) + 1).alias("_local"),
+    ).checkpoint(eager=True)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         numbered.groupBy("_part")
@@ -91,7 +66,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
         .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
     return (
-        numbered.join(F.broadcast(offsets), "_part")
+        numbered.join(offsets, "_part")
         .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_part", "_local", "_offset")
     )

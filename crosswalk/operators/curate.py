@@ -7,35 +7,25 @@ rows), so the regex work of the key is done once per distinct spelling:
 
 1. the distinct spellings are collected by a partial aggregation over the
    label column alone (a cheap, column-pruned scan);
-2. each spelling is keyed and looked up in the broadcast dictionary, giving
-   a small spelling -> dictionary-entry map;
-3. the map, once its size is proven, is broadcast and joined to the records
-   on the raw spelling: per record, one hash probe instead of five regexes.
-
-Beyond the size bound the per-record form is used: the key is computed on
-every record and joined to the broadcast dictionary directly.
+2. each spelling is keyed and looked up in the dictionary, giving a small
+   spelling -> dictionary-entry map, which is stored for this run;
+3. the map is joined to the records on the raw spelling.  Spark knows its size
+   in bytes: below the broadcast threshold it costs one hash probe per record,
+   above it a shuffle that adaptive execution splits where a label is hot.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalk.functions.text import label_key, with_label_key
-from crosswalk.operators.common import BROADCAST_ROW_LIMIT, log
-from crosswalk.session import checkpoint_root
+from crosswalk.operators.common import stored
 from crosswalk.operators.dictionary import dictionary_key_collisions
 from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL_KEY
 
 _KEY = "__label_key"
 _LABEL = "__label_spelling"
-# Largest spelling maps shipped to every task; beyond them, records are keyed
-# one by one.  A curation map row carries the spelling and ten dictionary
-# columns (a few hundred bytes), a key map row only the spelling and its key,
-# so both limits keep a broadcast near 100 MB.
-SPELLING_MAP_LIMIT = 250_000
-KEY_MAP_LIMIT = 1_000_000
 
 
 class DuplicateKeyError(ValueError):
@@ -48,76 +38,38 @@ def _spellings(records: DataFrame, label_col: str) -> DataFrame:
     return labels.select(_LABEL, label_key(_LABEL).alias(_KEY))
 
 
-def spelling_keys(records: DataFrame, label_col: str = LABEL_COLUMN, cache: bool = True) -> tuple[DataFrame, int]:
-    """Distinct spellings with their key, materialised, and how many there are.
-
-    Materialising matters beyond reuse: a later join on the key makes Spark
-    infer a not-null filter on it, and without a barrier that filter (five
-    regexes) would be pushed below the distinct and run on every record.
-    With ``cache`` the table is persisted (shared by later jobs over the same
-    immutable input); otherwise it is checkpointed to the shared checkpoint
-    folder, for inputs that change between calls.
-    """
-    spellings = _spellings(records, label_col)
-    if cache:
-        spellings = spellings.persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        checkpoint_root(records.sparkSession)
-        spellings = spellings.checkpoint(eager=True)
-    return spellings, spellings.count()
-
-
 def _join_spellings(records: DataFrame, spelling_map: DataFrame, label_col: str, columns: list[str]) -> DataFrame:
     joined = records.join(spelling_map, records[label_col] == spelling_map[_LABEL], "left")
     return joined.select(*[records[c] for c in records.columns], *[spelling_map[c] for c in columns])
 
 
-def derive_key(
-    records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm", max_spellings: int = KEY_MAP_LIMIT
-) -> DataFrame:
+def derive_key(records: DataFrame, label_col: str = LABEL_COLUMN, name: str = "glosa_norm") -> DataFrame:
     """Records followed by the label key of ``label_col`` (null for a null label)."""
-    spellings, n = spelling_keys(records, label_col)
-    if n > max_spellings:
-        return with_label_key(records, label_col, name)
-    return _join_spellings(records, F.broadcast(spellings.withColumnRenamed(_KEY, name)), label_col, [name])
+    keys = stored(_spellings(records, label_col).withColumnRenamed(_KEY, name), "label-keys")
+    return _join_spellings(records, keys, label_col, [name])
 
 
-def prepared_dictionary(dictionary: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Check the dictionary before it meets the records.
+def prepared_dictionary(dictionary: DataFrame) -> DataFrame:
+    """The dictionary, stored for this run and checked before it meets the records.
 
     Fails when a key repeats, since every record with that key would be
-    multiplied.  The dictionary is persisted and one aggregation both counts
-    it, proving its size for the broadcast, and finds repeated keys.  A
-    dictionary above ``max_rows`` is returned without the broadcast hint and
-    joins through a shuffle instead.
+    multiplied.
     """
-    small = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
-    per_key = small.groupBy("glosa_norm").agg(F.count(F.lit(1)).alias("filas"))
-    stats = per_key.agg(F.sum("filas").alias("n"), F.count(F.when(F.col("filas") > 1, 1)).alias("dups")).first()
-    if stats["dups"]:
-        collisions = dictionary_key_collisions(small).limit(5).collect()
+    small = stored(dictionary, "dictionary")
+    collisions = dictionary_key_collisions(small).limit(5).collect()
+    if collisions:
         listed = ", ".join(f"{r['glosa_norm']!r} x{r['filas']}" for r in collisions)
         raise DuplicateKeyError(f"dictionary keys repeat: {listed}")
-    if stats["n"] is not None and stats["n"] > max_rows:
-        log.warning("dictionary has %d rows (> %d): joining with a shuffle", stats["n"], max_rows)
-        return small
-    return F.broadcast(small)
+    return small
 
 
-def _attach(records: DataFrame, dictionary: DataFrame, label_col: str, columns: list[str]) -> DataFrame:
-    """Left-join ``columns`` of the dictionary on the label key of ``label_col``.
+def attached_names(records: DataFrame) -> dict[str, str]:
+    """The name each dictionary column takes next to the records' own columns.
 
-    A record column named like a dictionary column (compared
-    case-insensitively) makes the dictionary's column take a ``_right`` suffix.
+    One that a record column already bears, ignoring case, gets the suffix ``_right``.
     """
     taken = {c.lower() for c in records.columns}
-    renamed = {c: (f"{c}_right" if c.lower() in taken else c) for c in columns}
-    lookup = dictionary.select(
-        F.col("glosa_norm").alias(_KEY), *[F.col(c).alias(renamed[c]) for c in columns]
-    )
-    keyed = with_label_key(records, label_col, _KEY)
-    joined = keyed.join(lookup, _KEY, "left")
-    return joined.select(*records.columns, *[renamed[c] for c in columns])
+    return {c: (f"{c}_right" if c.lower() in taken else c) for c in ATTACHED_COLUMNS}
 
 
 def curate(
@@ -125,35 +77,30 @@ def curate(
     dictionary: DataFrame,
     label_col: str = LABEL_COLUMN,
     checked: bool = False,
-    max_spellings: int | None = SPELLING_MAP_LIMIT,
+    per_record: bool = False,
     spellings_from: DataFrame | None = None,
-    cache_map: bool = True,
 ) -> DataFrame:
     """Every record, unchanged, followed by the ten dictionary columns.
 
     Rows with a null label, an empty key or no matching key keep the ten
     columns null; the row count equals the input's.  Pass ``checked=True``
     when ``dictionary`` already went through :func:`prepared_dictionary`,
-    and ``max_spellings=None`` to key every record directly (for inputs that
-    are read once, such as a stream).  ``spellings_from`` builds the spelling
-    map from another table holding every spelling of ``records`` (the raw
-    table, when ``records`` is derived from it), so the map is shared.
+    and ``per_record=True`` to key every record directly (for small tables and
+    for a stream, which can be read once only).  ``spellings_from`` takes the
+    spellings from another table that holds every one of ``records``, such as
+    the raw table that ``records`` is derived from at some cost.
     """
     lookup = dictionary if checked else prepared_dictionary(dictionary)
-    if max_spellings is None:
-        return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
-    entries = lookup.select(F.col("glosa_norm").alias(_KEY), *ATTACHED_COLUMNS)
-    # Only spellings that match a key enter the map; the rest get nulls.
+    names = attached_names(records)
+    entries = lookup.select(F.col("glosa_norm").alias(_KEY), *[F.col(c).alias(n) for c, n in names.items()])
+    if per_record:
+        joined = with_label_key(records, label_col, _KEY).join(entries, _KEY, "left")
+        return joined.select(*records.columns, *names.values())
     source = records if spellings_from is None else spellings_from
-    spellings, n = spelling_keys(source, label_col, cache=cache_map)
-    if n > max_spellings:
-        return _attach(records, lookup, label_col, ATTACHED_COLUMNS)
-    # Dictionary keys are unique, so the map has at most n rows: its size is proven.
-    spelling_map = F.broadcast(spellings.join(entries, _KEY).drop(_KEY))
-    taken = {c.lower() for c in records.columns}
-    renamed = {c: (f"{c}_right" if c.lower() in taken else c) for c in ATTACHED_COLUMNS}
-    spelling_map = spelling_map.select(_LABEL, *[F.col(c).alias(renamed[c]) for c in ATTACHED_COLUMNS])
-    return _join_spellings(records, spelling_map, label_col, list(renamed.values()))
+    # A left join: an inner one would let Spark filter the records by their key,
+    # and so compute it for each of them, before they are made distinct.
+    spelling_map = stored(_spellings(source, label_col).join(entries, _KEY, "left").drop(_KEY), "label-entries")
+    return _join_spellings(records, spelling_map, label_col, list(names.values()))
 
 
 def join_label_lookup(records: DataFrame, dictionary: DataFrame, label_col: str = LABEL_COLUMN) -> DataFrame:

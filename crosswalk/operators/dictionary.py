@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalk.functions.text import label_key
-from crosswalk.operators.common import checked_broadcast, count_where
+from crosswalk.operators.common import count_where
 from crosswalk.schemas import DICTIONARY_COLUMNS, SERIES_BREAK_CODES, UNRESOLVED_EXEMPT
 
 TIER_AGGREGATED = "Agregada"
@@ -96,14 +96,11 @@ def conflicting_rules(rules: DataFrame) -> DataFrame:
 
 
 def _catalog_lookup(catalog: DataFrame) -> DataFrame:
-    small, _ = checked_broadcast(
-        catalog.select(
-            F.col("codigo_tallo").alias("_code"),
-            F.col("descripcion").alias("_descripcion"),
-            F.col("nombre_capitulo").alias("_nombre_capitulo"),
-        )
+    return catalog.select(
+        F.col("codigo_tallo").alias("_code"),
+        F.col("descripcion").alias("_descripcion"),
+        F.col("nombre_capitulo").alias("_nombre_capitulo"),
     )
-    return small
 
 
 def attach_catalog(rules: DataFrame, catalog: DataFrame) -> DataFrame:

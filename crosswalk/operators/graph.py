@@ -5,27 +5,19 @@ wording changes, so keys that the same lines connect are spellings of one
 cause.  Nodes are the non-empty label keys and the form lines; each record
 with a label adds an edge between its key and its line.
 
-Components are found by min-label propagation on the bipartite edge list:
-keys take the smallest label of their lines, lines the smallest label of
-their keys, until nothing changes.  Each round is two joins and two grouped
-minimums over the distinct edges (partial aggregation keeps a hot line
-cheap), and the labels are checkpointed every round so lineage stays short.
-The number of rounds grows with the graph's diameter, not its size.
+Lines that share a key are linked to the smallest line of that key, so a hot
+line or key adds few links, and the components of these links are found in a
+number of passes that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosswalk.operators.common import stored
+from crosswalk.operators.components import connected_components
 from crosswalk.schemas import LABEL_COLUMN
-from crosswalk.session import checkpoint_root
-
-log = logging.getLogger("crosswalk")
-
-MAX_ROUNDS = 100
 
 
 def key_line_edges(keyed: DataFrame, label_col: str = LABEL_COLUMN) -> DataFrame:
@@ -37,32 +29,16 @@ def key_line_edges(keyed: DataFrame, label_col: str = LABEL_COLUMN) -> DataFrame
     )
 
 
-def line_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def line_components(edges: DataFrame) -> DataFrame:
     """``(IdCausa, componente)``: each line with the smallest line id of its component."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    lines = edges.select("IdCausa").distinct().withColumn("componente", F.col("IdCausa")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        keys = edges.join(lines, "IdCausa").groupBy("glosa_norm").agg(F.min("componente").alias("componente"))
-        updated = (
-            edges.join(keys, "glosa_norm").groupBy("IdCausa").agg(F.min("componente").alias("componente"))
-        ).checkpoint(eager=True)
-        changed = (
-            updated.alias("n")
-            .join(lines.alias("o"), "IdCausa")
-            .where(F.col("n.componente") != F.col("o.componente"))
-            .count()
-        )
-        lines = updated
-        log.info("component round %d: %d lines relabelled", round_no, changed)
-        if changed == 0:
-            return lines
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("glosa_norm").agg(F.min("IdCausa").alias("a"))
+    links = edges.join(first, "glosa_norm").select("a", F.col("IdCausa").alias("b"))
+    return connected_components(links).toDF("IdCausa", "componente")
 
 
 def label_line_components(keyed: DataFrame, label_col: str = LABEL_COLUMN) -> DataFrame:
     """Per key: its component (smallest line id), and the component's line and key counts."""
-    edges = key_line_edges(keyed, label_col)
+    edges = stored(key_line_edges(keyed, label_col), "label-lines")
     lines = line_components(edges)
     keys = edges.join(lines, "IdCausa").groupBy("glosa_norm").agg(F.min("componente").alias("componente"))
     n_lines = lines.groupBy("componente").agg(F.count(F.lit(1)).alias("n_lineas"))

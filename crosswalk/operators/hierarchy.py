@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from crosswalk.functions.text import is_blank, strip_depth_markers, strip_ws
 from crosswalk.operators.catalog import chapter_lookup
 
-# Deepest block nesting followed when building block paths.
-MAX_BLOCK_DEPTH = 8
-
 
 def with_sheet_order(export_scan: DataFrame) -> DataFrame:
     """Export rows with their file and row position (the sheet order)."""
@@ -61,15 +58,16 @@ def code_hierarchy_paths(export_scan: DataFrame) -> DataFrame:
     is_block = F.col("ClassKind") == "block"
     block_depth = F.coalesce(F.col("DepthInKind"), F.lit(1))
     title = strip_depth_markers("Title")
+    depths = export_scan.where(is_block).agg(F.max(block_depth)).first()[0] or 1
     nearest = {
         d: F.last(F.when(is_block & (block_depth == d), title), ignorenulls=True).over(order)
-        for d in range(1, MAX_BLOCK_DEPTH + 1)
+        for d in range(1, depths + 1)
     }
     nearest_depth = F.last(F.when(is_block, block_depth), ignorenulls=True).over(order)
     placed = rows.select(
         "*",
         nearest_depth.alias("_block_depth"),
-        F.array(*[nearest[d] for d in range(1, MAX_BLOCK_DEPTH + 1)]).alias("_blocks_by_depth"),
+        F.array(*[nearest[d] for d in range(1, depths + 1)]).alias("_blocks_by_depth"),
     )
     coded = placed.where(~is_blank("Code")).withColumn("codigo", strip_ws("Code"))
     # A stem's block path comes from sheet order; a sub-code inherits its stem's.

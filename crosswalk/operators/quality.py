@@ -57,7 +57,8 @@ def superseded_loads(records: DataFrame) -> DataFrame:
     which also tames a key holding a huge group of copies); the window on the
     natural key then sees one row per distinct load.
     """
-    loads = records.groupBy(*NATURAL_KEY, LOAD_TIME, DELIVERY_FILE, "Total").agg(F.count(F.lit(1)).alias("_n"))
+    # Both steps group within the natural key, so one shuffle serves them.
+    loads = records.repartition(*NATURAL_KEY).groupBy(*NATURAL_KEY, LOAD_TIME, DELIVERY_FILE, "Total").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*NATURAL_KEY)
     replaced = loads.select(
         DELIVERY_FILE,

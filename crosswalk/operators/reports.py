@@ -3,7 +3,8 @@
 Every report is a grouped aggregation.  Spark computes partial aggregates in
 each task before the shuffle, so a hot group (the total line, or the
 unmapped null group) reaches the exchange as one row per task, not as its
-raw rows.
+raw rows.  Reports that count records also accept records grouped by label
+beforehand, with the column ``ROWS`` saying how many each row stands for.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswalk.operators.common import count_where, ratio
+from crosswalk.operators.common import ratio, records_in
 from crosswalk.operators.dictionary import RISK_HIGH
 from crosswalk.schemas import AGE_BANDS, OPERATIONAL_CODE
 
@@ -42,7 +43,7 @@ def clinical_records(curated: DataFrame, drop_totals: bool = False) -> DataFrame
 
 def mapping_coverage(curated: DataFrame) -> DataFrame:
     """One row: total, mapped and unmapped records and the mapped share."""
-    counts = curated.agg(F.count(F.lit(1)).alias("total"), F.count(F.col(CODE)).alias("mapped"))
+    counts = curated.agg(records_in(curated).alias("total"), records_in(curated, is_mapped()).alias("mapped"))
     return counts.select(
         "total",
         "mapped",
@@ -55,7 +56,7 @@ def coverage_by(curated: DataFrame, *by: str) -> DataFrame:
     """Total rows, mapped rows and their ratio per group."""
     return (
         curated.groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("total"), F.count(F.col(CODE)).alias("mapped"))
+        .agg(records_in(curated).alias("total"), records_in(curated, is_mapped()).alias("mapped"))
         .withColumn("ratio", ratio(F.col("mapped"), F.col("total")))
     )
 
@@ -69,7 +70,7 @@ def _with_share(df: DataFrame, value: str) -> DataFrame:
 
 def coverage_by_precision(curated: DataFrame) -> DataFrame:
     """Rows and share of rows per precision tier; unmapped rows form a null tier."""
-    counts = curated.groupBy("precision_semantica").agg(F.count(F.lit(1)).alias("registros"))
+    counts = curated.groupBy("precision_semantica").agg(records_in(curated).alias("registros"))
     return _with_share(counts, "registros")
 
 
@@ -82,15 +83,15 @@ def coverage_by_precision_cases(latest: DataFrame) -> DataFrame:
 def rollup_by_code(curated: DataFrame, by: tuple[str, ...] = (), weight: str = "Total") -> DataFrame:
     """Rows and summed attentions per target code: spellings sharing a code merge."""
     return curated.groupBy(CODE, *by).agg(
-        F.count(F.lit(1)).alias("registros"), F.sum(weight).alias("casos")
+        records_in(curated).alias("registros"), F.sum(weight).alias("casos")
     )
 
 
 def series_break_split(curated: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows and high series-break-risk rows per epidemiological group."""
     return curated.groupBy("grupo_epidemiologico", *by).agg(
-        F.count(F.lit(1)).alias("registros"),
-        count_where(F.col("riesgo_quiebre_serie") == RISK_HIGH).alias("registros_alto"),
+        records_in(curated).alias("registros"),
+        records_in(curated, F.col("riesgo_quiebre_serie") == RISK_HIGH).alias("registros_alto"),
     )
 
 
@@ -125,6 +126,6 @@ def unmapped_by_line(curated: DataFrame) -> DataFrame:
     """Per form line: rows, unmapped rows (null labels included) and their ratio."""
     return (
         curated.groupBy("IdCausa")
-        .agg(F.count(F.lit(1)).alias("registros"), count_where(~is_mapped()).alias("sin_mapear"))
+        .agg(records_in(curated).alias("registros"), records_in(curated, ~is_mapped()).alias("sin_mapear"))
         .withColumn("ratio_sin_mapear", ratio(F.col("sin_mapear"), F.col("registros")))
     )

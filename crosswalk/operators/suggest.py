@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosswalk.operators.common import records_in
 from crosswalk.operators.curate import prepared_dictionary
 from crosswalk.schemas import LABEL_COLUMN
 
@@ -42,7 +43,7 @@ def suggest_codes_for_unmapped(
     unmapped = (
         matched.where(F.col("codigo_tallo_cie11").isNull() & (F.col("glosa_norm") != ""))
         .groupBy("glosa_norm", "IdCausa")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(records_in(keyed).alias("n"))
     )
     per_key = unmapped.groupBy("glosa_norm").agg(
         F.sum("n").alias("registros"), F.count(F.lit(1)).alias("lineas")
@@ -51,14 +52,19 @@ def suggest_codes_for_unmapped(
     line_codes = (
         matched.where(F.col("codigo_tallo_cie11").isNotNull())
         .groupBy("IdCausa", "codigo_tallo_cie11")
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(records_in(keyed).alias("c"))
         .withColumn("share", F.col("c") / F.sum("c").over(Window.partitionBy("IdCausa")))
     )
     votes = (
         unmapped.join(per_key.select("glosa_norm"), "glosa_norm", "left_semi")
         .join(line_codes, "IdCausa")
         .groupBy("glosa_norm", "codigo_tallo_cie11")
-        .agg(F.sum(F.col("n") * F.col("share")).alias("votos"), F.count(F.lit(1)).alias("lineas_voto"))
+        .agg(F.sum(F.col("n") * F.col("share")).alias("votos"))
+    )
+    evidence = (
+        unmapped.join(line_codes.select("IdCausa").distinct(), "IdCausa", "left_semi")
+        .groupBy("glosa_norm")
+        .agg(F.count(F.lit(1)).alias("lineas_voto"))
     )
     by_key = Window.partitionBy("glosa_norm")
     best = (
@@ -72,7 +78,8 @@ def suggest_codes_for_unmapped(
     groups = lookup.groupBy("codigo_tallo_cie11").agg(F.min("grupo_epidemiologico").alias("grupo_epidemiologico"))
     return (
         per_key.join(best, "glosa_norm", "left")
-        .join(F.broadcast(groups), "codigo_tallo_cie11", "left")
+        .join(evidence, "glosa_norm", "left")
+        .join(groups, "codigo_tallo_cie11", "left")
         .select(
             "glosa_norm",
             "registros",

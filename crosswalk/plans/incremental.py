@@ -13,14 +13,11 @@ no row is lost and none is counted twice, whatever the batching.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.operators.common import checked_broadcast
 from crosswalk.operators.curate import curate
+from crosswalk.plans.versions import new_run_id
 from crosswalk.schemas import DELIVERY_FILE
 from crosswalk.session import path_exists
 
@@ -34,34 +31,16 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def new_run_id() -> str:
-    """Sortable, unique run id: UTC time then a random suffix."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
-
-# Up to this many pending files are passed to the scan as a literal list.
-PENDING_LIST_LIMIT = 5_000
-
-
 def pending_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Records whose delivery file is not in the ledger yet.
 
-    The pending files are found from the file-name column alone (a
-    column-pruned scan and a partial distinct).  When there are at most
-    ``PENDING_LIST_LIMIT`` of them, the records are filtered by that list,
-    which Parquet pushes into the scan to skip row groups of finished
-    deliveries; otherwise the ledger (one row per file) is anti-joined,
-    broadcast when its size allows.
+    The ledger has one row per file, so the join ships it to every task unless
+    it has outgrown the broadcast threshold.
     """
     ledger = _ledger(spark, root)
     if ledger is None:
         return records
-    done, _ = checked_broadcast(ledger.select(DELIVERY_FILE).distinct(), persist=False)
-    files = records.select(DELIVERY_FILE).distinct().join(done, DELIVERY_FILE, "left_anti")
-    listed = [r[0] for r in files.limit(PENDING_LIST_LIMIT + 1).collect()]
-    if len(listed) <= PENDING_LIST_LIMIT:
-        return records.where(F.col(DELIVERY_FILE).isin(listed))
-    return records.join(done, DELIVERY_FILE, "left_anti")
+    return records.join(ledger.select(DELIVERY_FILE).distinct(), DELIVERY_FILE, "left_anti").select(records.columns)
 
 
 def run_once(
@@ -69,16 +48,13 @@ def run_once(
 ) -> str | None:
     """Curate and append the rows of every file not yet done; record those files.
 
-    The pending set changes from run to run, so the spelling map derived
-    from it is not cached.
-
     ``dictionary`` must have passed :func:`crosswalk.operators.curate.prepared_dictionary`.
     Returns the run id, or ``None`` when nothing was pending.
     """
     run_id = run_id or new_run_id()
     rows_path = f"{root}/rows/{RUN}={run_id}"
     pending = pending_records(spark, records, root)
-    curate(pending, dictionary, checked=True, cache_map=False).write.mode("overwrite").option("compression", "zstd").parquet(
+    curate(pending, dictionary, checked=True).write.mode("overwrite").option("compression", "zstd").parquet(
         rows_path
     )
     written = spark.read.parquet(rows_path)
@@ -96,6 +72,6 @@ def committed_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFr
     ledger = _ledger(spark, root)
     if ledger is None:
         return None
-    runs = [r[0] for r in ledger.select(RUN).distinct().collect()]
+    runs = ledger.select(F.col(RUN).cast("string")).distinct()
     rows = spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows")
-    return rows.where(F.col(RUN).cast("string").isin(runs)).select(*columns)
+    return rows.withColumn(RUN, F.col(RUN).cast("string")).join(runs, RUN, "left_semi").select(*columns)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from crosswalk.functions import text
 from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, quality, reports, suggest
+from crosswalk.operators.common import ROWS, stored
 from crosswalk.plans import incremental, latest, pipeline
+from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, RECORD_COLUMNS
 from crosswalk.session import scratch_path
 from crosswalk.sources import sinks, tables
 from crosswalk.streaming import records as streams
@@ -25,9 +27,7 @@ from crosswalk.streaming import records as streams
 class Inputs:
     """The raw tables of a folder and the tables derived from them.
 
-    Derived tables are built lazily, once per instance; the small ones
-    (catalog, dictionary) are persisted by the size check that precedes their
-    broadcast.
+    Derived tables are built lazily, once per instance.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -71,6 +71,19 @@ class Inputs:
             curate.latest_loads(self.records), self.dictionary, checked=True, spellings_from=self.records
         )
 
+    def by_label(self, *by: str) -> DataFrame:
+        """Records counted per label and ``by``, with their attentions: one scan, few rows."""
+        counts = self.records.groupBy(LABEL_COLUMN, *by).agg(
+            F.count(F.lit(1)).alias(ROWS), F.sum("Total").alias("Total")
+        )
+        return stored(counts, "label-counts")
+
+    def curated_by_label(self, *by: str) -> DataFrame:
+        return curate.curate(self.by_label(*by), self.dictionary, checked=True, per_record=True)
+
+    def keyed_by_label(self, *by: str) -> DataFrame:
+        return text.with_label_key(self.by_label(*by), LABEL_COLUMN, "glosa_norm")
+
 
 # ---- classification export -------------------------------------------------
 
@@ -297,9 +310,8 @@ def derive_and_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_inconsistent_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes failing rows to a quarantine table and returns that table."""
-    _, quarantined = quality.split_inconsistent(Inputs(spark, folder).records)
-    return sinks.write_and_reread(spark, quarantined, scratch_path(spark, "quarantine"))
+    """Writes rows that pass the count checks and, apart from them, those that fail; returns the latter."""
+    return pipeline.run_count_check(spark, Inputs(spark, folder).records, scratch_path(spark, "count-check")).quarantined
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +331,7 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per form line and year: rows, distinct keys and spellings, null labels."""
-    return labels.line_label_drift(Inputs(spark, folder).keyed)
+    return labels.line_label_drift(Inputs(spark, folder).keyed_by_label("IdCausa", "Anio"))
 
 
 def approx_distinct_labels_by_establishment(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,12 +369,12 @@ def harmonise_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """One row: total, mapped and unmapped records and the mapped share."""
-    return reports.mapping_coverage(Inputs(spark, folder).curated)
+    return reports.mapping_coverage(Inputs(spark, folder).curated_by_label())
 
 
 def coverage_by_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Records and share of records per precision tier (unmapped as a null tier)."""
-    return reports.coverage_by_precision(Inputs(spark, folder).curated)
+    return reports.coverage_by_precision(Inputs(spark, folder).curated_by_label())
 
 
 def clinical_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,27 +384,32 @@ def clinical_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Records and summed attentions per target code."""
-    return reports.rollup_by_code(Inputs(spark, folder).curated)
+    return reports.rollup_by_code(Inputs(spark, folder).curated_by_label())
 
 
 def series_break_split(spark: SparkSession, folder: str) -> DataFrame:
     """Records and high series-break-risk records per epidemiological group."""
-    return reports.series_break_split(Inputs(spark, folder).curated)
+    return reports.series_break_split(Inputs(spark, folder).curated_by_label())
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mapping coverage per reporting year."""
-    return reports.coverage_by(Inputs(spark, folder).curated, "Anio")
+    return reports.coverage_by(Inputs(spark, folder).curated_by_label("Anio"), "Anio")
+
+
+def coverage_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Mapping coverage per region and year, to see where new wording goes unmapped first."""
+    return reports.coverage_by(Inputs(spark, folder).curated_by_label("CodigoRegion", "Anio"), "CodigoRegion", "Anio")
 
 
 def coverage_by_facility_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mapping coverage per establishment type."""
-    return reports.coverage_by(Inputs(spark, folder).curated, "TipoEstablecimiento")
+    return reports.coverage_by(Inputs(spark, folder).curated_by_label("TipoEstablecimiento"), "TipoEstablecimiento")
 
 
 def unmapped_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Per form line: records, unmapped records and their share."""
-    return reports.unmapped_by_line(Inputs(spark, folder).curated)
+    return reports.unmapped_by_line(Inputs(spark, folder).curated_by_label("IdCausa"))
 
 
 def approx_total_quantiles_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,42 +420,42 @@ def approx_total_quantiles_by_group(spark: SparkSession, folder: str) -> DataFra
 def label_variants_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Per matched dictionary key: distinct raw spellings and matching records."""
     inputs = Inputs(spark, folder)
-    return labels.label_variants_per_key(inputs.keyed, inputs.dictionary)
+    return labels.label_variants_per_key(inputs.keyed_by_label(), inputs.dictionary)
 
 
 def rule_usage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Records matched by each dictionary key per year."""
     inputs = Inputs(spark, folder)
-    return labels.rule_usage_by_year(inputs.keyed, inputs.dictionary)
+    return labels.rule_usage_by_year(inputs.keyed_by_label("Anio"), inputs.dictionary)
 
 
 def unused_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary keys that no record matches."""
     inputs = Inputs(spark, folder)
-    return labels.unused_rules(inputs.keyed, inputs.dictionary)
+    return labels.unused_rules(inputs.keyed_by_label(), inputs.dictionary)
 
 
 def unmapped_labels_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of unmapped records ranked by how many records they hold."""
     inputs = Inputs(spark, folder)
-    return labels.unmapped_labels_ranked(inputs.keyed, inputs.dictionary)
+    return labels.unmapped_labels_ranked(inputs.keyed_by_label(), inputs.dictionary)
 
 
 def approx_top_unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 keys holding the most unmapped records."""
     inputs = Inputs(spark, folder)
-    return labels.approx_top_unmapped_labels(inputs.keyed, inputs.dictionary)
+    return labels.approx_top_unmapped_labels(inputs.keyed_by_label(), inputs.dictionary)
 
 
 def label_line_components(spark: SparkSession, folder: str) -> DataFrame:
     """Label keys grouped by the form lines that connect them across years."""
-    return graph.label_line_components(Inputs(spark, folder).keyed)
+    return graph.label_line_components(Inputs(spark, folder).keyed_by_label("IdCausa"))
 
 
 def suggest_codes_for_unmapped(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested code for each frequent unmapped key, voted by its form lines."""
     inputs = Inputs(spark, folder)
-    return suggest.suggest_codes_for_unmapped(inputs.keyed, inputs.dictionary)
+    return suggest.suggest_codes_for_unmapped(inputs.keyed_by_label("IdCausa"), inputs.dictionary)
 
 
 def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,7 +469,7 @@ def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
 def curate_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every delivery into a fresh latest-load table and returns it."""
     inputs = Inputs(spark, folder)
-    return latest.upsert_latest(spark, scratch_path(spark, "latest"), inputs.curated)
+    return latest.upsert_latest(spark, scratch_path(spark, "latest"), inputs.latest)
 
 
 def curate_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,14 +477,14 @@ def curate_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     root = scratch_path(spark, "incremental")
     incremental.run_once(spark, inputs.records, inputs.dictionary, root)
-    return incremental.committed_rows(spark, root, inputs.curated.columns)
+    return incremental.committed_rows(spark, root, RECORD_COLUMNS + ATTACHED_COLUMNS)
 
 
 # ---- streaming --------------------------------------------------------------
 
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.record_stream(spark, folder, glob=f"{tables.RECORD_TABLE}.parquet")
+    return streams.record_stream(spark, tables.table_path(folder, tables.RECORD_TABLE))
 
 
 def stream_curate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,7 +492,7 @@ def stream_curate_records(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     out, ckpt = scratch_path(spark, "stream-curated"), scratch_path(spark, "stream-curated-ckpt")
     streams.start_curation(_record_stream(spark, folder), inputs.dictionary, out, ckpt).awaitTermination()
-    return streams.read_curation(spark, out, inputs.curated.columns)
+    return streams.read_curation(spark, out, RECORD_COLUMNS + ATTACHED_COLUMNS)
 
 
 def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,7 +500,7 @@ def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     table, ckpt = scratch_path(spark, "stream-latest"), scratch_path(spark, "stream-latest-ckpt")
     streams.start_latest(_record_stream(spark, folder), inputs.dictionary, table, ckpt).awaitTermination()
-    return latest.read_latest(spark, table).select(*inputs.curated.columns)
+    return latest.read_latest(spark, table).select(*RECORD_COLUMNS + ATTACHED_COLUMNS)
 
 
 def stream_weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:

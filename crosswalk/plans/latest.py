@@ -1,12 +1,11 @@
 """A stored table of latest loads, kept current by merging deliveries into it.
 
 The table holds one curated row per natural key (establishment, form line,
-week): the row with the latest load time.  It is stored as zstd Parquet
-partitioned by week (``Fecha``).  A merge touches only the weeks present in
-the incoming rows: those partitions are read back (partition pruning),
-merged with the incoming rows by natural key, and replaced with a dynamic
-partition overwrite, so the cost of a delivery is proportional to the weeks
-it touches, not to the whole table.
+week): the row with the latest load time.  It is stored by week (see
+:mod:`crosswalk.plans.versions`).  A merge reads back only the weeks present in
+the incoming rows, merges them by natural key and publishes the new weeks
+together, so the cost of a delivery follows the weeks it touches, and a stop at
+any point loses nothing.
 
 Merging is idempotent (equal key and load time means identical rows), and a
 late-arriving older load never replaces a newer stored row, so replaying a
@@ -16,54 +15,25 @@ delivery after a failure changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from crosswalk.operators.common import stored
 from crosswalk.operators.curate import latest_loads
-from crosswalk.session import checkpoint_root, path_exists
+from crosswalk.plans.versions import WEEK, read_weeks, replace_weeks
 
-WEEK = "Fecha"
-# Weeks are a calendar: a span of years has at most 53 per year, so the set
-# of weeks touched by one delivery is small and may be collected.
-MAX_WEEKS_PER_MERGE = 53 * 200
 
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The stored latest-load table."""
+    return read_weeks(spark, table)
 
-def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """The stored latest-load table (partition column ``Fecha`` restored)."""
-    reader = spark.read.option("basePath", table)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table)
 
-
-def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> list:
+def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
     """Merge curated ``incoming`` rows into the latest-load table at ``table``.
 
-    Returns the weeks that were rewritten.  When the table already exists,
-    the merged weeks are checkpointed to the shared checkpoint folder before
-    the overwrite, so the write never reads the partitions it replaces.
+    Returns the weeks that were rewritten, one row each.
     """
-    columns = incoming.columns
-    weeks = [r[0] for r in incoming.select(WEEK).distinct().limit(MAX_WEEKS_PER_MERGE + 1).collect()]
-    if len(weeks) > MAX_WEEKS_PER_MERGE:
-        raise ValueError(f"a delivery touching more than {MAX_WEEKS_PER_MERGE} weeks is not a weekly delivery")
-    if not weeks:
-        return []
-    merged = latest_loads(incoming)
-    if path_exists(spark, table):
-        # An explicit schema also covers a folder holding only an unfinished
-        # first write (Spark's hidden staging folder), which reads as empty.
-        stored = read_latest(spark, table, incoming.schema).where(F.col(WEEK).isin(weeks)).select(*columns)
-        checkpoint_root(spark)
-        merged = latest_loads(stored.unionByName(incoming)).checkpoint(eager=True)
-    (
-        merged.hint("rebalance", WEEK)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(WEEK)
-        .parquet(table)
-    )
-    spark.catalog.refreshByPath(table)
+    weeks = stored(incoming.select(WEEK).distinct(), "touched-weeks")
+    before = read_weeks(spark, table, incoming.schema).join(weeks, WEEK, "left_semi")
+    replace_weeks(spark, table, latest_loads(before.select(*incoming.columns).unionByName(incoming)), weeks)
     return weeks
 
 

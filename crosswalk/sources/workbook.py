@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 from crosswalk.schemas import EXPORT_SCHEMA
+from crosswalk.session import path_exists
 
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)")
@@ -105,6 +106,10 @@ def decode_workbook(content: bytes) -> Iterator[list[str | None]]:
             yield values
 
 
+# Headers of the published workbook that the export's columns name more simply.
+HEADERS = {"Foundation URI": "FoundationURI", "Linearization (release) URI": "LinearizationURI"}
+
+
 def _decode_batches(columns: list[str]):
     import pyarrow as pa
 
@@ -115,7 +120,7 @@ def _decode_batches(columns: list[str]):
                 header = next(rows, None)
                 if header is None:
                     continue
-                position = {name: i for i, name in enumerate(header) if name is not None}
+                position = {HEADERS.get(name, name): i for i, name in enumerate(header) if name is not None}
                 picks = [position.get(c) for c in columns]
                 buffer: list[list[str | None]] = [[] for _ in columns]
                 for row in rows:
@@ -153,3 +158,11 @@ def read_workbooks(
     text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     decoded = files.mapInArrow(_decode_batches(schema.names), text_schema)
     return decoded.select(*[_cast(f.name, f.dataType) for f in schema.fields])
+
+
+def read_workbook(spark: SparkSession, path: str, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
+    """The data rows of one workbook's first sheet; fails when the workbook is missing."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"missing workbook: {path}")
+    folder, _, name = path.rpartition("/")
+    return read_workbooks(spark, folder, schema, name)

@@ -82,10 +82,8 @@ def test_curation_keeps_every_record_whatever_the_partitioning(spark):
     for parts in (1, 3, 17):
         again = curate(inputs.records.repartition(parts), inputs.dictionary, checked=True)
         assert rows_of_spark(again) == base
-    direct = curate(inputs.records, inputs.dictionary, checked=True, max_spellings=None)
+    direct = curate(inputs.records, inputs.dictionary, checked=True, per_record=True)
     assert rows_of_spark(direct) == base
-    tiny_map = curate(inputs.records, inputs.dictionary, checked=True, max_spellings=1)
-    assert rows_of_spark(tiny_map) == base
     assert width == 17
 
 
@@ -184,14 +182,17 @@ def test_rules_from_a_list_and_from_csv(spark, scratch):
 
 
 def test_large_lookups_take_the_shuffle_path_with_the_same_result(spark):
-    from crosswalk.operators.curate import prepared_dictionary
-
     inputs = jobs.Inputs(spark, FOLDER)
-    base = rows_of_spark(inputs.curated)
-    unbroadcast = prepared_dictionary(jobs.dictionary.build_dictionary(inputs.rules, inputs.catalog), max_rows=5)
-    shuffled = curate(inputs.records, unbroadcast, checked=True, max_spellings=5)
-    shuffled.write.format("noop").mode("overwrite").save()
-    assert rows_of_spark(shuffled) == base
+    base, keyed = rows_of_spark(inputs.curated), rows_of_spark(inputs.keyed)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = jobs.Inputs(spark, FOLDER)
+        for frame, want in ((large.curated, base), (large.keyed, keyed)):
+            assert "BroadcastHashJoin" not in frame._jdf.queryExecution().executedPlan().toString()
+            assert rows_of_spark(frame) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_label_reports_broadcast_the_dictionary_keys(spark):
