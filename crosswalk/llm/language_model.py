@@ -28,7 +28,7 @@ from crosswalk.session import scratch_path
 
 # Hashes are dealt into slices by their highest bits; a task merges a slice at a time.
 SLICE_BITS = 10
-FILTER_BYTES = 1 << 26
+FILTER_BYTES = 1 << 26  # a power of two
 PROBES = 10
 # Exact counts of the most frequent words that workers get, 16 bytes each.
 FREQUENT_WORDS = 1_000_000
@@ -107,12 +107,19 @@ def _count(batches):
     yield from told()
 
 
-def _places(hashes: np.ndarray, level: np.ndarray | int, probe: int, bits: int) -> np.ndarray:
-    """The bit that a probe for a level looks at, within the hash's slice."""
+def _places(hashes: np.ndarray, level: int, bits: int):
+    """For each probe, the bit it looks at for a level; ``bits`` per slice, a power of two."""
     with np.errstate(over="ignore"):
-        salt = np.asarray(level, np.uint64) * np.uint64(PROBES) + np.uint64(probe + 1)
-        inside = mix(hashes + salt * np.uint64(0xD6E8FEB86659FD93)) % np.uint64(bits)
-    return (hashes >> np.uint64(64 - SLICE_BITS)) * np.uint64(bits) + inside
+        at = mix(hashes + np.uint64(level) * np.uint64(0xD6E8FEB86659FD93))
+        step = (at >> np.uint64(32)) | np.uint64(1)
+        first = (hashes >> np.uint64(64 - SLICE_BITS)) * np.uint64(bits)
+    mask = np.uint64(bits - 1)
+
+    def place(probe: int, rows=slice(None)) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return first[rows] + ((at[rows] + np.uint64(probe) * step[rows]) & mask)
+
+    return place
 
 
 def _merge(filter_bytes: int):
@@ -133,9 +140,9 @@ def _merge(filter_bytes: int):
                 words = (value.view(np.int64), count)
             level = np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)
             for step in range(1, int(level.max(initial=0)) + 1):
-                stored = value[level >= step]
+                at = _places(value[level >= step], step, bits)
                 for probe in range(PROBES):
-                    part[_places(stored, step, probe, bits) % np.uint64(bits)] = 1
+                    part[at(probe) & np.uint64(bits - 1)] = 1
         return pa.table(
             {
                 "slice": pa.array([place], pa.int32()),
@@ -165,9 +172,11 @@ class LanguageModel:
         size = len(self.bits) * 8 >> SLICE_BITS
         level, left, step = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 1
         while len(left):
+            place, rows = _places(hashes[left], step, size), np.arange(len(left))
             for probe in range(PROBES):
-                at = _places(hashes[left], step, probe, size)
-                left = left[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                at = place(probe, rows)
+                rows = rows[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+            left = left[rows]
             level[left] = step
             step += 1
         return level
@@ -191,8 +200,9 @@ class LanguageModel:
         # A history is a word of the same texts, so its count is at hand.
         history = high[np.minimum(np.searchsorted(known, before), len(known) - 1)]
         history = np.where(starts, high[np.searchsorted(known, END)], history)
-        pairs = self.level(pair_hashes(before, words))
-        seen = np.where(pairs > 0, 2.0**pairs, 0)
+        pairs, same = np.unique(pair_hashes(before, words), return_inverse=True)
+        pairs = self.level(pairs)
+        seen = np.where(pairs > 0, 2.0**pairs, 0)[same]
         room = history + self.smoothing + self.invented * self.distinct
         return np.log10((seen + self.smoothing * own[back]) / room), exact[back]
 

@@ -78,7 +78,9 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     low = _smallest(mix(fingerprints(data, MARK)), length - MARK + 1)
     change = np.flatnonzero(low[1:] != low[:-1]) + 1
     # A run of up to ``length`` passages is known by its first and last one.
-    start = np.union1d(np.r_[0, change], np.arange(0, len(low), length))
+    start = np.r_[0, change]
+    parts = (np.diff(np.r_[start, len(low)]) - 1) // length + 1
+    start = np.repeat(start - length * (np.cumsum(parts) - parts), parts) + length * np.arange(parts.sum())
     count = np.diff(np.r_[start, len(low)])
     whole = fingerprints(data, length)
     with np.errstate(over="ignore"):
