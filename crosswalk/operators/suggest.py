@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswalk.operators.common import records_in
+from crosswalk.operators.common import records_in, stored
 from crosswalk.operators.curate import prepared_dictionary
 from crosswalk.schemas import LABEL_COLUMN
 
 # A key is "frequent" from this many unmapped rows on.
 MIN_RECORDS = 10
+# A word of a key: letters, their combining marks, and digits.
+WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
 
 def suggest_codes_for_unmapped(
@@ -90,3 +92,52 @@ def suggest_codes_for_unmapped(
             "grupo_epidemiologico",
         )
     )
+
+
+def _words(keys: DataFrame, key: str) -> DataFrame:
+    """One row per distinct word of each key."""
+    words = F.array_distinct(F.regexp_extract_all(key, F.lit(WORD_PATTERN), F.lit(0)))
+    return keys.select(key, F.explode(words).alias("_word"))
+
+
+def rule_candidates_review(keyed: DataFrame, dictionary: DataFrame, label_col: str = LABEL_COLUMN) -> DataFrame:
+    """Every unmapped key with its suggested code and the dictionary keys most like it.
+
+    Columns: ``glosa_norm``, ``registros`` (unmapped rows), ``codigo_sugerido``
+    (see :func:`suggest_codes_for_unmapped`; null for rare keys),
+    ``palabras_comunes`` (most words that a dictionary key shares with this one)
+    and ``llaves_parecidas`` (all dictionary keys that share so many, sorted;
+    empty when none shares a word).  Each key meets dictionary keys only, a short
+    list, so a frequent word adds no more pairs than there are rules.
+    """
+    lookup = prepared_dictionary(dictionary)
+    unmapped = stored(
+        keyed.where(F.col(label_col).isNotNull())
+        .join(lookup, "glosa_norm", "left_anti")
+        .groupBy("glosa_norm")
+        .agg(records_in(keyed).alias("registros")),
+        "unmapped-keys",
+    )
+    known = _words(lookup.select(F.col("glosa_norm").alias("_llave")), "_llave")
+    alike = (
+        _words(unmapped, "glosa_norm")
+        .join(known, "_word")
+        .groupBy("glosa_norm", "_llave")
+        .agg(F.count(F.lit(1)).cast("int").alias("_n"))
+        .groupBy("glosa_norm", "_n")
+        .agg(F.sort_array(F.collect_list("_llave")).alias("_llaves"))
+        .groupBy("glosa_norm")
+        .agg(F.max("_n").alias("_n"), F.max_by("_llaves", "_n").alias("_llaves"))
+    )
+    suggested = suggest_codes_for_unmapped(keyed, dictionary, label_col=label_col).select("glosa_norm", "codigo_sugerido")
+    return (
+        unmapped.join(suggested, "glosa_norm", "left")
+        .join(alike, "glosa_norm", "left")
+        .select(
+            "glosa_norm",
+            "registros",
+            "codigo_sugerido",
+            F.coalesce("_n", F.lit(0)).alias("palabras_comunes"),
+            F.coalesce("_llaves", F.array().cast("array<string>")).alias("llaves_parecidas"),
+        )
+    )

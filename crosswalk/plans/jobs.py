@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.functions import text
-from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, quality, reports, suggest
+from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, quality, reports, suggest, surveillance
 from crosswalk.operators.common import ROWS, stored
 from crosswalk.plans import incremental, latest, pipeline
 from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, RECORD_COLUMNS
@@ -458,6 +458,12 @@ def suggest_codes_for_unmapped(spark: SparkSession, folder: str) -> DataFrame:
     return suggest.suggest_codes_for_unmapped(inputs.keyed_by_label("IdCausa"), inputs.dictionary)
 
 
+def rule_candidates_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unmapped key with a suggested code and the dictionary keys most like it."""
+    inputs = Inputs(spark, folder)
+    return suggest.rule_candidates_review(inputs.keyed_by_label("IdCausa"), inputs.dictionary)
+
+
 def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Each catalog code's chapter, block path and parent codes."""
     return hierarchy.code_hierarchy_paths(Inputs(spark, folder).export)
@@ -539,3 +545,17 @@ def series_break_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_by_precision_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Attentions and their share per precision tier, over latest loads."""
     return reports.coverage_by_precision_cases(Inputs(spark, folder).latest)
+
+
+# ---- surveillance -----------------------------------------------------------
+
+
+def reporting_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly clinical cases per group by how late they were reported or corrected."""
+    inputs = Inputs(spark, folder)
+    return surveillance.reporting_triangle(inputs.records, inputs.dictionary)
+
+
+def endemic_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly clinical cases per group against the quartiles of earlier years."""
+    return surveillance.endemic_channel(Inputs(spark, folder).latest)

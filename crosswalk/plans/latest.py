@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosswalk.operators.common import stored
 from crosswalk.operators.curate import latest_loads
-from crosswalk.plans.versions import WEEK, read_weeks, replace_weeks
+from crosswalk.plans.versions import WEEK, read_parts, replace_parts
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The stored latest-load table."""
-    return read_weeks(spark, table)
+    return read_parts(spark, table)
 
 
 def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> D
     Returns the weeks that were rewritten, one row each.
     """
     weeks = stored(incoming.select(WEEK).distinct(), "touched-weeks")
-    before = read_weeks(spark, table, incoming.schema).join(weeks, WEEK, "left_semi")
-    replace_weeks(spark, table, latest_loads(before.select(*incoming.columns).unionByName(incoming)), weeks)
+    before = read_parts(spark, table, incoming.schema).join(weeks, WEEK, "left_semi")
+    replace_parts(spark, table, latest_loads(before.select(*incoming.columns).unionByName(incoming)), weeks)
     return weeks
 
 

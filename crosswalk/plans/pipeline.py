@@ -77,6 +77,14 @@ def run_catalog_stage(spark: SparkSession, export: DataFrame, out_dir: str) -> C
     return CatalogStage(catalog, profile)
 
 
+def catalog_from_workbook(spark: SparkSession, path: str, out_dir: str) -> CatalogStage:
+    """The catalog of a classification workbook, as its publisher delivers it.
+
+    Fails when the workbook is missing; otherwise as :func:`run_catalog_stage`.
+    """
+    return run_catalog_stage(spark, read_workbook(spark, path), out_dir)
+
+
 def run_dictionary_stage(
     spark: SparkSession,
     rules: DataFrame,

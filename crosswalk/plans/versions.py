@@ -1,9 +1,9 @@
-"""A table partitioned by week, whose weeks are replaced all at once or not at all.
+"""A table in parts, such as weeks, which are replaced all at once or not at all.
 
-Rows are only ever added, under ``rows/version=<id>/Fecha=<week>``.  A manifest,
-written last as a single file, says which version of each week counts.  Readers
+Rows are only ever added, under ``rows/version=<id>/<part>=<value>``.  A manifest,
+written last as a single file, says which version of each part counts.  Readers
 follow the newest manifest, so a run stopped at any point changes nothing that
-they see, and a week that has no rows any more simply drops out.
+they see, and a part that has no rows any more simply drops out.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from crosswalk.schemas import RECORD_SCHEMA
 from crosswalk.session import path_exists
 
 WEEK = "Fecha"
+BY_WEEK = StructField(WEEK, DateType())
 VERSION = "version"
-_MANIFEST = f"{WEEK} date, {VERSION} string, run string"
 
 
 def new_run_id() -> str:
@@ -28,19 +27,25 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def current_versions(spark: SparkSession, table: str) -> DataFrame:
-    """``(Fecha, version)`` of the newest manifest; no rows for a new table."""
+def _versions_schema(part: StructField) -> StructType:
+    return StructType([part, StructField(VERSION, StringType())])
+
+
+def current_versions(spark: SparkSession, table: str, part: StructField = BY_WEEK) -> DataFrame:
+    """The parts of the newest manifest with their version; no rows for a new table."""
     path = f"{table}/manifest"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], _MANIFEST).drop("run")
-    runs = spark.read.schema(_MANIFEST).parquet(path)
+        return spark.createDataFrame([], _versions_schema(part))
+    runs = spark.read.schema(_versions_schema(part).add("run", StringType())).parquet(path)
     newest = runs.agg(F.max("run")).first()[0]
-    # A manifest without weeks holds one row with a null week, so that it is seen.
-    return runs.where((F.col("run") == newest) & F.col(WEEK).isNotNull()).select(WEEK, VERSION)
+    # A manifest without parts holds one row with a null part, so that it is seen.
+    return runs.where((F.col("run") == newest) & F.col(part.name).isNotNull()).select(part.name, VERSION)
 
 
-def read_weeks(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
-    """The rows that count, with their week as the last column."""
+def read_parts(
+    spark: SparkSession, table: str, schema: StructType | None = None, part: StructField = BY_WEEK
+) -> DataFrame:
+    """The rows that count, with their part as the last column."""
     path = f"{table}/rows"
     if not path_exists(spark, path):
         if schema is None:
@@ -49,18 +54,21 @@ def read_weeks(spark: SparkSession, table: str, schema: StructType | None = None
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(StructType([*schema.fields, StructField(VERSION, StringType())]))
-    return reader.parquet(path).join(current_versions(spark, table), [WEEK, VERSION], "left_semi").drop(VERSION)
+    versions = current_versions(spark, table, part)
+    return reader.parquet(path).join(versions, [part.name, VERSION], "left_semi").drop(VERSION)
 
 
-def replace_weeks(spark: SparkSession, table: str, rows: DataFrame, weeks: DataFrame) -> None:
-    """Make ``rows`` all that the table holds of ``weeks`` (one column, distinct)."""
+def replace_parts(
+    spark: SparkSession, table: str, rows: DataFrame, parts: DataFrame, part: StructField = BY_WEEK
+) -> None:
+    """Make ``rows`` all that the table holds of ``parts`` (one column, distinct)."""
     run = new_run_id()
     path = f"{table}/rows/{VERSION}={run}"
-    rows.hint("rebalance", WEEK).write.option("compression", "zstd").partitionBy(WEEK).parquet(path)
+    rows.hint("rebalance", part.name).write.option("compression", "zstd").partitionBy(part.name).parquet(path)
     spark.catalog.refreshByPath(f"{table}/rows")
-    written = spark.read.schema(StructType([f for f in RECORD_SCHEMA.fields if f.name == WEEK])).parquet(path)
-    kept = current_versions(spark, table).join(weeks, WEEK, "left_anti")
-    manifest = kept.unionAll(written.select(WEEK).distinct().withColumn(VERSION, F.lit(run)))
-    manifest = manifest.unionAll(spark.createDataFrame([(None, None)], f"{WEEK} date, {VERSION} string"))
+    written = spark.read.schema(StructType([part])).parquet(path)
+    kept = current_versions(spark, table, part).join(parts, part.name, "left_anti")
+    manifest = kept.unionAll(written.select(part.name).distinct().withColumn(VERSION, F.lit(run)))
+    manifest = manifest.unionAll(spark.createDataFrame([(None, None)], _versions_schema(part)))
     manifest.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{table}/manifest")
     spark.catalog.refreshByPath(f"{table}/manifest")

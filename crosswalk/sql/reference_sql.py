@@ -373,3 +373,58 @@ APPROX_TOP_UNMAPPED_LABELS = f"""WITH {CURATED_CTE}
 SELECT _key AS glosa_norm, count(*) AS registros
 FROM curated WHERE codigo_tallo_cie11 IS NULL AND GlosaCausa IS NOT NULL
 GROUP BY _key ORDER BY registros DESC, glosa_norm ASC LIMIT 100"""
+
+COVERAGE_BY_REGION = f"""WITH {CURATED_CTE}
+SELECT CodigoRegion, Anio, count(*) AS total, count(codigo_tallo_cie11) AS mapped,
+       count(codigo_tallo_cie11) / count(*) AS ratio
+FROM curated GROUP BY CodigoRegion, Anio"""
+
+# Each load adds its attentions and takes back those of the load it replaces.
+REPORTING_TRIANGLE = f"""WITH {CURATED_CTE},
+loads AS (SELECT DISTINCT * FROM curated),
+marked AS (
+  SELECT *, codigo_tallo_cie11 IS NOT NULL AND codigo_tallo_cie11 <> 'OP00' AND NOT coalesce(es_total, false) AS clinical,
+         lead(FechaCarga) OVER (PARTITION BY IdEstablecimiento, IdCausa, Fecha ORDER BY FechaCarga) AS replaced_at
+  FROM loads
+),
+changes AS (
+  SELECT grupo_epidemiologico, Fecha, FechaCarga AS changed_at, coalesce(Total, 0) AS cambio FROM marked WHERE clinical
+  UNION ALL
+  SELECT grupo_epidemiologico, Fecha, replaced_at, -coalesce(Total, 0) FROM marked WHERE clinical AND replaced_at IS NOT NULL
+)
+SELECT grupo_epidemiologico, Fecha,
+       CAST(floor((epoch(changed_at) - epoch(Fecha + INTERVAL 7 DAY)) / 604800) AS INTEGER) AS semanas_retraso,
+       sum(cambio) AS casos_netos
+FROM changes GROUP BY ALL"""
+
+ENDEMIC_CHANNEL = f"""WITH {CURATED_CTE},
+weekly AS (
+  SELECT grupo_epidemiologico, Anio, Semana, sum(Total) AS casos FROM clinical_latest GROUP BY ALL
+),
+banded AS (
+  SELECT w.grupo_epidemiologico, w.Anio, w.Semana, any_value(w.casos) AS casos, count(e.casos) AS anios_previos,
+         quantile_cont(e.casos, 0.25) AS q1, quantile_cont(e.casos, 0.5) AS q2, quantile_cont(e.casos, 0.75) AS q3
+  FROM weekly w LEFT JOIN weekly e
+    ON e.grupo_epidemiologico = w.grupo_epidemiologico AND e.Semana = w.Semana AND e.Anio < w.Anio
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN casos IS NULL OR q1 IS NULL THEN NULL WHEN casos > q3 THEN 'epidemia'
+               WHEN casos > q2 THEN 'alarma' WHEN casos > q1 THEN 'seguridad' ELSE 'exito' END AS zona
+FROM banded"""
+
+# The review sheet without its suggested codes.
+RULE_CANDIDATES_REVIEW = rf"""WITH {CURATED_CTE},
+unmapped AS (
+  SELECT _key AS glosa_norm, count(*) AS registros,
+         list_distinct(regexp_extract_all(_key, '[\p{{L}}\p{{M}}\p{{Nd}}]+')) AS words
+  FROM curated WHERE codigo_tallo_cie11 IS NULL AND GlosaCausa IS NOT NULL GROUP BY _key
+),
+pairs AS (
+  SELECT u.glosa_norm, d.glosa_norm AS llave,
+         len(list_intersect(u.words, regexp_extract_all(d.glosa_norm, '[\p{{L}}\p{{M}}\p{{Nd}}]+'))) AS n
+  FROM unmapped u, dictionary d
+),
+best AS (SELECT *, max(n) OVER (PARTITION BY glosa_norm) AS most FROM pairs)
+SELECT u.glosa_norm, u.registros, any_value(b.most) AS palabras_comunes,
+       coalesce(list_sort(list(b.llave) FILTER (WHERE b.n = b.most AND b.n > 0)), []) AS llaves_parecidas
+FROM unmapped u JOIN best b ON u.glosa_norm = b.glosa_norm GROUP BY u.glosa_norm, u.registros"""

@@ -14,7 +14,7 @@ from crosswalk.operators.hierarchy import code_hierarchy_paths
 from crosswalk.operators.quality import reporting_gaps, superseded_loads
 from crosswalk.operators.suggest import suggest_codes_for_unmapped
 from crosswalk.plans import jobs, pipeline
-from crosswalk.plans.versions import read_weeks, replace_weeks
+from crosswalk.plans.versions import read_parts, replace_parts
 from crosswalk.schemas import DICTIONARY_COLUMNS, EXPORT_SCHEMA, RECORD_SCHEMA
 from crosswalk.sql import reference_sql as sql
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
@@ -79,13 +79,13 @@ def test_emptied_weeks_leave_and_unpublished_rows_stay_hidden(spark, scratch):
         "n", "v", F.date_add(F.lit(MONDAY), (F.col("n") * 7).cast("int")).alias("Fecha")
     )
     weeks = lambda *n: rows(*n).select("Fecha")
-    replace_weeks(spark, root, rows(1, 2, 3), weeks(1, 2, 3))
-    replace_weeks(spark, root, rows(3), weeks(2, 3))  # week 2 has become empty
+    replace_parts(spark, root, rows(1, 2, 3), weeks(1, 2, 3))
+    replace_parts(spark, root, rows(3), weeks(2, 3))  # week 2 has become empty
     # A run that stopped before its manifest.
     rows(4).write.partitionBy("Fecha").parquet(f"{root}/rows/version=stopped")
-    assert sorted(r.n for r in read_weeks(spark, root).collect()) == [1, 3]
-    replace_weeks(spark, root, rows().where("false"), weeks(1, 3))
-    assert read_weeks(spark, root).count() == 0
+    assert sorted(r.n for r in read_parts(spark, root).collect()) == [1, 3]
+    replace_parts(spark, root, rows().where("false"), weeks(1, 3))
+    assert read_parts(spark, root).count() == 0
 
 
 def test_long_chains_of_lines_are_one_component(spark):

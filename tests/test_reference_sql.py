@@ -75,6 +75,13 @@ CASES = {
     "reporting_gaps": (jobs.reporting_gaps, sql.REPORTING_GAPS),
     "approx_top_unmapped_labels": (jobs.approx_top_unmapped_labels, sql.APPROX_TOP_UNMAPPED_LABELS),
     "label_line_components": (jobs.label_line_components, sql.LABEL_LINE_COMPONENTS),
+    "coverage_by_region": (jobs.coverage_by_region, sql.COVERAGE_BY_REGION),
+    "reporting_triangle": (jobs.reporting_triangle, sql.REPORTING_TRIANGLE),
+    "endemic_channel": (jobs.endemic_channel, sql.ENDEMIC_CHANNEL),
+    "rule_candidates_review": (
+        lambda spark, folder: jobs.rule_candidates_review(spark, folder).drop("codigo_sugerido"),
+        sql.RULE_CANDIDATES_REVIEW,
+    ),
     "stream_curate_records": (jobs.stream_curate_records, sql.CURATE_RECORDS),
     "stream_latest_records": (jobs.stream_latest_records, sql.CURATE_LATEST_RECORDS),
     "stream_weekly_cases_by_code": (jobs.stream_weekly_cases_by_code, sql.WEEKLY_CASES_BY_CODE),
@@ -91,6 +98,7 @@ NEEDS_UNIQUE_KEYS = {
     "series_break_split", "unmapped_by_line", "unmapped_labels_ranked", "unused_rules", "weekly_cases_by_code",
     "weekly_cases_by_group", "curate_new_deliveries", "stream_curate_records", "stream_latest_records",
     "stream_weekly_cases_by_code", "stream_mapping_coverage", "approx_top_unmapped_labels",
+    "coverage_by_region", "reporting_triangle", "endemic_channel", "rule_candidates_review",
 }
 
 
