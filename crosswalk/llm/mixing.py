@@ -100,12 +100,13 @@ def _settle(rows: DataFrame, seed: int, block: int) -> DataFrame:
     start = F.struct(F.lit(None).cast(DOC).alias("held"), F.array().cast(f"array<{DOC}>").alias("done"))
     settled = []
     while True:
-        per_band = rows.groupBy("source", _band().alias("band")).count()
+        size_band = _band(len(settled))
+        per_band = rows.groupBy("source", size_band.alias("band")).count()
         most = per_band.groupBy("source").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] or 0
         rows = rows.withColumn("draw", _uniform(seed + len(settled), "id"))
         if most > block:
             blocks = per_band.select(F.col("source").alias("_source"), "band", F.ceil(F.col("count") / block).alias("blocks"))
-            same = F.col("source").eqNullSafe(F.col("_source")) & (_band() == F.col("band"))
+            same = F.col("source").eqNullSafe(F.col("_source")) & (size_band == F.col("band"))
             rows = rows.join(blocks, same).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         else:
             rows = rows.withColumn("band", F.lit(0)).withColumn("block", F.lit(0))
@@ -125,9 +126,13 @@ def _settle(rows: DataFrame, seed: int, block: int) -> DataFrame:
             return reduce(DataFrame.unionAll, [*settled, rows.select("id", last.alias("taken"))])
 
 
-def _band() -> Column:
-    """Documents of a band differ in size by a fifth at most."""
-    return F.floor(F.log2("size") * 4)
+def _band(level: int) -> Column:
+    """Documents of a band differ in size by a fifth at most on the first level.
+
+    Bands double in width from level to level, so that fewer and fewer rows stay
+    open even where a block holds less than there are bands.
+    """
+    return F.floor(F.log2("size") * 4 / (1 << level))
 
 
 def mix_sources(

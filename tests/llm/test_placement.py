@@ -50,7 +50,7 @@ def water_filled(sizes, weights=(5, 2, 1), most=3):
         full |= {s: most * sizes[s] for s in above}
 
 
-@pytest.mark.parametrize("block", [1000])
+@pytest.mark.parametrize("block", [1000, 7])
 def test_mix_meets_its_targets(table, block):
     draw = np.random.default_rng(4)
     rows = [(i, prose(i, int(draw.integers(1, 120))), [None, "a", "b", "b", "b", "Z", "é"][i % 7]) for i in range(700)]
