@@ -4,8 +4,10 @@ Counts of words and word pairs of a large corpus fit no worker's memory exactly,
 but a score hardly depends on whether a pair was seen 1000 or 1100 times.  Counts
 are therefore quantised to powers of two, and a pair at level ``n`` is entered
 into a Bloom filter ``n`` times, once with each level.  Asking for level after
-level until one is missing gives the count back.  The filter has a fixed size,
-is built in slices by as many tasks, and is broadcast.
+level until one is missing gives the count back.  The filter is built in slices by
+as many tasks, and each slice is as large as its entries need for a fixed share of
+invented answers.  A small filter is broadcast; a large one stays in its slices, and
+what the texts ask for is sent there.
 
 A word's probability after the one before it is its pair's share, smoothed with
 the word's own share.  A Bloom filter never forgets but sometimes invents; the
@@ -19,23 +21,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from crosswalk.llm.words import WordHashes, as_bytes, batch_of, mix
 from crosswalk.session import scratch_path
 
 # Hashes are dealt into slices by their highest bits; a task merges a slice at a time.
 SLICE_BITS = 10
-FILTER_BYTES = 1 << 26  # a power of two
+# The largest filter that every worker gets whole.
+FILTER_BYTES = 1 << 24
 PROBES = 10
+# With so many bits an entry, 3 in 10 are set and 1 answer in 150,000 is invented.
+ENTRY_BITS = 28
 # Exact counts of the most frequent words that workers get, 16 bytes each.
 FREQUENT_WORDS = 1_000_000
 # How many observations the word's own share counts for.
 SMOOTHING = 100.0
 # Distinct words and pairs a task gathers before it passes them on.
 GATHERED = 4_000_000
+# More than any count has; ends the search for levels.
+MOST_LEVELS = 64
 CHUNK_WORDS = 500_000
 
 START, END = np.uint64(0x53544152), np.uint64(0x454E44)
@@ -47,11 +55,15 @@ def pair_hashes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
         return mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) ^ words)
 
 
+def _words(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+    return np.r_[hashes.of((text or b"").lower().split()), END]
+
+
 def chunks(texts: list[bytes | None], hashes: WordHashes):
     """Groups of texts as ``(lengths, words, before)``: every text's words and its end."""
     found, held = [], 0
     for text in texts:
-        found.append(np.r_[hashes.of((text or b"").lower().split()), END])
+        found.append(_words(text, hashes))
         held += len(found[-1])
         if held >= CHUNK_WORDS:
             yield _joined(found)
@@ -76,6 +88,12 @@ def _merged(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return value[first], np.add.reduceat(count[order], first) if len(first) else count
 
 
+def _slice_ends(hashes: np.ndarray) -> np.ndarray:
+    """Where each slice begins among hashes in order, and where the last one ends."""
+    highest = hashes >> np.uint64(64 - SLICE_BITS)
+    return np.searchsorted(highest, np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64))
+
+
 def _count(batches):
     """Counts of words and pairs, packed by slice."""
     schema = pa.schema([("slice", pa.int32()), ("kind", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
@@ -87,7 +105,7 @@ def _count(batches):
             if not values:
                 continue
             value, count = _merged(values, counts)
-            ends = np.searchsorted(value >> np.uint64(64 - SLICE_BITS), np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64))
+            ends = _slice_ends(value)
             some = np.flatnonzero(np.diff(ends))
             cut = lambda array: [array[ends[s] : ends[s + 1]].tobytes() for s in some]
             yield batch_of(schema, (some, np.full(len(some), kind), cut(value), cut(count.astype("<u4"))))
@@ -107,59 +125,75 @@ def _count(batches):
     yield from told()
 
 
-def _places(hashes: np.ndarray, level: int, bits: int):
-    """For each probe, the bit it looks at for a level; ``bits`` per slice, a power of two."""
+def _places(hashes: np.ndarray, level: int, size: np.ndarray):
+    """For each probe, the bit it looks at for a level, below the ``size`` of each hash's slice."""
     with np.errstate(over="ignore"):
         at = mix(hashes + np.uint64(level) * np.uint64(0xD6E8FEB86659FD93))
-        step = (at >> np.uint64(32)) | np.uint64(1)
-        first = (hashes >> np.uint64(64 - SLICE_BITS)) * np.uint64(bits)
-    mask = np.uint64(bits - 1)
+    step, low = (at >> np.uint64(32)) | np.uint64(1), np.uint64(0xFFFFFFFF)
 
     def place(probe: int, rows=slice(None)) -> np.ndarray:
         with np.errstate(over="ignore"):
-            return first[rows] + ((at[rows] + np.uint64(probe) * step[rows]) & mask)
+            return ((at[rows] + np.uint64(probe) * step[rows]) & low) * size[rows] >> np.uint64(32)
 
     return place
 
 
-def _merge(filter_bytes: int):
+def _levels(hashes: np.ndarray, bits: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The level of each hash in the slice of ``size`` bits that begins at bit ``first``."""
+    level, left, step = np.zeros(len(hashes), np.int64), np.flatnonzero(size), 1
+    while len(left) and step <= MOST_LEVELS:
+        place, begin, rows = _places(hashes[left], step, size[left]), first[left], np.arange(len(left))
+        for probe in range(PROBES):
+            at = begin[rows] + place(probe, rows)
+            rows = rows[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        left = left[rows]
+        level[left] = step
+        step += 1
+    return level
+
+
+def _merge(table: pa.Table) -> pa.Table:
     """Sum up a slice: exact word counts, and its part of the filter."""
-    bits = filter_bytes * 8 >> SLICE_BITS
-
-    def merge(table: pa.Table) -> pa.Table:
-        place = table.column("slice")[0].as_py()
-        part = np.zeros(bits, np.uint8)
-        words = None
-        for kind in (WORDS, PAIRS):
-            rows = table.filter(pa.compute.equal(table.column("kind"), kind))
-            value, count = _merged(
-                [np.empty(0, np.uint64), *(np.frombuffer(b, np.uint64) for b in rows.column("hashes").to_pylist())],
-                [np.empty(0, np.int64), *(np.frombuffer(b, "<u4").astype(np.int64) for b in rows.column("counts").to_pylist())],
-            )
-            if kind == WORDS:
-                words = (value.view(np.int64), count)
-            level = np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)
-            for step in range(1, int(level.max(initial=0)) + 1):
-                at = _places(value[level >= step], step, bits)
-                for probe in range(PROBES):
-                    part[at(probe) & np.uint64(bits - 1)] = 1
-        return pa.table(
-            {
-                "slice": pa.array([place], pa.int32()),
-                "hashes": pa.array([words[0]], pa.list_(pa.int64())),
-                "counts": pa.array([words[1]], pa.list_(pa.int64())),
-                "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
-            }
+    place = table.column("slice")[0].as_py()
+    merged = []
+    for kind in (WORDS, PAIRS):
+        rows = table.filter(pa.compute.equal(table.column("kind"), kind))
+        value, count = _merged(
+            [np.empty(0, np.uint64), *(np.frombuffer(b, np.uint64) for b in rows.column("hashes").to_pylist())],
+            [np.empty(0, np.int64), *(np.frombuffer(b, "<u4").astype(np.int64) for b in rows.column("counts").to_pylist())],
         )
-
-    return merge
+        merged.append((value, count, np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)))
+    entries = sum(int(level.sum()) for _, _, level in merged)
+    part = np.zeros(-(-entries * ENTRY_BITS // 8) * 8, np.uint8)
+    for value, _, level in merged:
+        for step in range(1, int(level.max(initial=0)) + 1):
+            some = value[level >= step]
+            at = _places(some, step, np.full(len(some), len(part), np.uint64))
+            for probe in range(PROBES):
+                part[at(probe)] = 1
+    words, counts, _ = merged[WORDS]
+    return pa.table(
+        {
+            "slice": pa.array([place], pa.int32()),
+            "hashes": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
+            "counts": pa.array([counts], pa.list_(pa.int64())),
+            "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
+            "invented": pa.array([float(part.mean()) ** PROBES if entries else 0.0], pa.float64()),
+        }
+    )
 
 
 @dataclass
 class LanguageModel:
-    """What a worker needs: the filter, exact counts of frequent words, and totals."""
+    """What a worker needs: exact counts of frequent words, totals, and the filter if it is small.
+
+    The slices of the filter lie in the table ``path``.  ``bits`` holds them one
+    after the other, the n-th from byte ``begins[n]`` on, or is ``None``.
+    """
 
-    bits: np.ndarray
+    path: str
+    bits: np.ndarray | None
+    begins: np.ndarray
     words: np.ndarray
     counts: np.ndarray
     total: int
@@ -169,17 +203,9 @@ class LanguageModel:
 
     def level(self, hashes: np.ndarray) -> np.ndarray:
         """The quantised count of each hash: 0 for none or one, else the power of two below it."""
-        size = len(self.bits) * 8 >> SLICE_BITS
-        level, left, step = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 1
-        while len(left):
-            place, rows = _places(hashes[left], step, size), np.arange(len(left))
-            for probe in range(PROBES):
-                at = place(probe, rows)
-                rows = rows[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            left = left[rows]
-            level[left] = step
-            step += 1
-        return level
+        place = hashes >> np.uint64(64 - SLICE_BITS)
+        first = self.begins.astype(np.uint64) * np.uint64(8)
+        return _levels(hashes, self.bits, first[place], np.diff(first)[place])
 
     def frequent(self, hashes: np.ndarray) -> np.ndarray:
         """Exact counts; -1 for words that aren't among the frequent ones."""
@@ -188,11 +214,15 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, self.counts[at], -1)
 
-    def score(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per position: log10 of the word's probability, and its exact count or -1."""
+    def score(self, words: np.ndarray, before: np.ndarray, level_of=None) -> tuple[np.ndarray, np.ndarray]:
+        """Per position: log10 of the word's probability, and its exact count or -1.
+
+        ``level_of`` stands in for ``level`` where the filter isn't at hand.
+        """
+        level_of = level_of or self.level
         known, back = np.unique(words, return_inverse=True)
         exact = self.frequent(known)
-        level = self.level(known)
+        level = level_of(known)
         low = np.where(exact >= 0, exact, np.where(level > 0, 2.0**level, 0))
         high = np.where(exact >= 0, exact, 2.0 ** (level + 1) - 1)
         own = (low + 1) / (self.total + self.distinct + 1)
@@ -201,19 +231,22 @@ class LanguageModel:
         history = high[np.minimum(np.searchsorted(known, before), len(known) - 1)]
         history = np.where(starts, high[np.searchsorted(known, END)], history)
         pairs, same = np.unique(pair_hashes(before, words), return_inverse=True)
-        pairs = self.level(pairs)
+        pairs = level_of(pairs)
         seen = np.where(pairs > 0, 2.0**pairs, 0)[same]
         room = history + self.smoothing + self.invented * self.distinct
         return np.log10((seen + self.smoothing * own[back]) / room), exact[back]
 
 
 def train(texts: DataFrame, filter_bytes: int = FILTER_BYTES, frequent_words: int = FREQUENT_WORDS) -> tuple[LanguageModel, DataFrame]:
-    """The model of ``texts`` (``text``) and the exact counts of all words (``word`` hash, ``count``)."""
+    """The model of ``texts`` (``text``) and the exact counts of all words (``word`` hash, ``count``).
+
+    A filter of more than ``filter_bytes`` is left in its slices.
+    """
     spark = texts.sparkSession
     path = scratch_path(spark, "word-counts")
     packed = texts.select(F.col("text").cast("string")).mapInArrow(_count, "slice int, kind int, hashes binary, counts binary")
     packed.groupBy("slice").applyInArrow(
-        _merge(filter_bytes), "slice int, hashes array<long>, counts array<long>, part binary"
+        _merge, "slice int, hashes array<long>, counts array<long>, part binary, invented double"
     ).write.parquet(path)
     merged = spark.read.parquet(path)
     counts = merged.select(F.inline(F.arrays_zip("hashes", "counts"))).toDF("word", "count")
@@ -228,12 +261,59 @@ def train(texts: DataFrame, filter_bytes: int = FILTER_BYTES, frequent_words: in
     words = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
 
-    size = filter_bytes >> SLICE_BITS
-    bits = np.zeros(filter_bytes, np.uint8)
-    for place, part in merged.select("slice", "part").toLocalIterator():
-        bits[place * size : (place + 1) * size] = np.frombuffer(part, np.uint8)
-    full = float(np.bitwise_count(bits).sum()) / (8 * filter_bytes)
-    return LanguageModel(bits, words[order], frequent.column("count").to_numpy()[order], total, distinct, full**PROBES), counts
+    slices = {s["slice"]: s for s in merged.select("slice", F.octet_length("part").alias("size"), "invented").collect()}
+    sizes = [slices[s]["size"] if s in slices else 0 for s in range(1 << SLICE_BITS)]
+    begins = np.r_[0, np.cumsum(sizes)]
+    bits = None
+    if begins[-1] <= filter_bytes:
+        parts = dict(merged.select("slice", "part").collect())
+        bits = np.frombuffer(b"".join(parts[s] for s in sorted(parts)), np.uint8)
+    invented = sum(s["invented"] for s in slices.values()) / len(sizes)
+    return LanguageModel(path, bits, begins, words[order], frequent.column("count").to_numpy()[order], total, distinct, invented), counts
+
+
+def _rows(batches):
+    """The rows of ``batches`` in groups, each with the words of its ``text``."""
+    hashes = WordHashes()
+    for batch in batches:
+        row = 0
+        for chunk in chunks(as_bytes(batch.column("text").cast(pa.string())), hashes):
+            yield batch.slice(row, len(chunk[0])), chunk
+            row += len(chunk[0])
+
+
+def _asked(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """All that a score needs from the filter, in order."""
+    return np.unique(np.r_[words, pair_hashes(before, words)])
+
+
+def _ask(batches):
+    """Rows with the number of their group, then what the group asks of each slice."""
+    group = TaskContext.get().partitionId() << 33
+    for rows, (_, words, before) in _rows(batches):
+        names, n = [*rows.schema.names, "_group", "_slice", "_asked"], rows.num_rows
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(np.full(n, group)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names
+        )
+        asked = _asked(words, before)
+        ends = _slice_ends(asked)
+        some = np.flatnonzero(np.diff(ends))
+        parts = pa.array([asked[ends[s] : ends[s + 1]].tobytes() for s in some], pa.binary())
+        none = [pa.nulls(len(some), column.type) for column in rows.columns]
+        yield pa.RecordBatch.from_arrays([*none, pa.array(np.full(len(some), group)), pa.array(some, pa.int32()), parts], names=names)
+        group += 1
+
+
+def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+    """The levels of all that is asked of one slice."""
+    parts = asked.column("_asked").to_pylist()
+    hashes = np.frombuffer(b"".join(parts), np.uint64)
+    bits = np.frombuffer(held.column("part")[0].as_py() if held.num_rows else b"", np.uint8)
+    size = np.full(len(hashes), 8 * len(bits), np.uint64)
+    level = _levels(hashes, bits, np.zeros(len(hashes), np.uint64), size).astype(np.uint8).tobytes()
+    ends = np.cumsum([0, *(len(p) // 8 for p in parts)])
+    levels = pa.array([level[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+    return pa.table({"_group": asked.column("_group"), "_slice": asked.column("_slice"), "_levels": levels})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -252,27 +332,50 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     kept = docs.drop(*new)
     names = [name for name in kept.columns if name != "text"]
 
+    def figures(rows, lengths, words, before, level_of=None) -> list:
+        logs, exact = held.value.score(words, before, level_of)
+        starts = np.r_[0, np.cumsum(lengths)[:-1]]
+        known = exact >= 0
+        rare = np.r_[0, np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))].astype(np.int32)
+        return [
+            *(rows.column(name) for name in names),
+            pa.array(lengths),
+            pa.array(np.add.reduceat((exact > 0).astype(np.int64), starts)),
+            pa.array(np.add.reduceat(np.where(known, np.log10(np.maximum(exact, 0) + 1), 0), starts)),
+            pa.array(np.add.reduceat(logs, starts)),
+            pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))),
+        ]
+
+    told = [*names, "n_tokens", "_known", "_base", "score", "_rare"]
+
     def score(batches):
+        for rows, chunk in _rows(batches):
+            yield pa.RecordBatch.from_arrays(figures(rows, *chunk), names=told)
+
+    def score_group(rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes = WordHashes()
-        for batch in batches:
-            columns = [[], [], [], [], []]
-            for lengths, words, before in chunks(as_bytes(batch.column("text").cast(pa.string())), hashes):
-                logs, exact = held.value.score(words, before)
-                starts = np.r_[0, np.cumsum(lengths)[:-1]]
-                known = exact >= 0
-                columns[0].append(lengths)
-                columns[1].append(np.add.reduceat((exact > 0).astype(np.int64), starts))
-                columns[2].append(np.add.reduceat(np.where(known, np.log10(np.maximum(exact, 0) + 1), 0), starts))
-                columns[3].append(np.add.reduceat(logs, starts))
-                rare = np.r_[0, np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))].astype(np.int32)
-                columns[4].append(pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))))
-            out = [*(batch.column(name) for name in names), *(pa.array(np.concatenate(c)) for c in columns[:4]), pa.concat_arrays(columns[4])] if batch.num_rows else None
-            if out:
-                yield pa.RecordBatch.from_arrays(out, names=[*names, "n_tokens", "_known", "_base", "score", "_rare"])
+        lengths, words, before = _joined([_words(text, hashes) for text in as_bytes(rows.column("text").cast(pa.string()))])
+        # Slices are in the order of the hashes.
+        asked = _asked(words, before)
+        level = np.frombuffer(b"".join(answers.sort_by("_slice").column("_levels").to_pylist()), np.uint8).astype(np.int64)
+        return pa.table(figures(rows, lengths, words, before, lambda some: level[np.searchsorted(asked, some)]), names=told)
 
     schema = StructType([f for f in kept.schema.fields if f.name != "text"]).add("n_tokens", "long").add("_known", "long").add("_base", "double").add("score", "double").add("_rare", ArrayType(LongType()))
+    if model.bits is not None:
+        scores = kept.mapInArrow(score, schema)
+    else:
+        sent = StructType([StructField(f.name, f.dataType) for f in kept.schema.fields])
+        sent = sent.add("_group", LongType()).add("_slice", IntegerType()).add("_asked", BinaryType())
+        path = scratch_path(spark, "asked-pairs")
+        kept.mapInArrow(_ask, sent).write.parquet(path)
+        both = spark.read.parquet(path)
+        asked = both.where("_slice is not null").select("_group", "_slice", "_asked").groupBy("_slice")
+        slices = spark.read.parquet(model.path).select("slice", "part").groupBy("slice")
+        answers = asked.cogroup(slices).applyInArrow(_answer, "_group long, _slice int, _levels binary")
+        rows = both.where("_slice is null").drop("_slice", "_asked")
+        scores = rows.groupBy("_group").cogroup(answers.groupBy("_group")).applyInArrow(score_group, schema)
     path = scratch_path(spark, "scored-texts")
-    kept.mapInArrow(score, schema).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    scores.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
 
     rare = scored.select("_id", F.explode("_rare").alias("word")).groupBy("_id", "word").agg(F.count(F.lit(1)).alias("times"))

@@ -126,6 +126,26 @@ def test_language_model_scores(table):
     assert {r.n_known for r in language_model.score_texts(docs, nothing, none).collect()} == {0}
 
 
+def test_filter_grows_with_the_corpus(table):
+    texts = [*ODD_TEXTS, *(prose(i, 300, stock=300) for i in range(60))]
+    docs = table(list(enumerate(texts)))
+    small, _ = language_model.train(docs.where("doc_id < 20"))
+    model, counts = language_model.train(docs)
+    assert model.begins[-1] > 2 * small.begins[-1]
+    assert 0 < model.invented < 1e-4 and 0 < small.invented < 1e-4
+    # A filter too large to broadcast gives the same scores from its slices.
+    sliced, same = language_model.train(docs, filter_bytes=0)
+    assert sliced.bits is None
+    found, expected = (
+        {r.doc_id: r for r in language_model.score_texts(docs, *trained).collect()} for trained in ((sliced, same), (model, counts))
+    )
+    assert found.keys() == expected.keys()
+    for i, r in found.items():
+        assert r[:-2] == expected[i][:-2]
+        assert math.isclose(r.score, expected[i].score) and math.isclose(r.base_score, expected[i].base_score)
+    assert language_model.score_texts(docs.where("false"), sliced, same).collect() == []
+
+
 def test_toxicity_is_learnt_and_held_out_accuracy_is_high(spark, table):
     # Made-up insults mark the toxic texts.
     texts = [prose(i, 30) + (f" zorgling {'vexo' + str(i)} vexoty." if i % 4 == 0 else "") for i in range(400)]
