@@ -2,8 +2,8 @@
 
 Counts of words and word pairs of a large corpus fit no worker's memory exactly,
 but a score hardly depends on whether a pair was seen 1000 or 1100 times.  Counts
-are therefore quantised to powers of two, and a pair at level ``n`` is entered
-into a Bloom filter ``n`` times, once with each level.  Asking for level after
+are therefore quantised to powers of two, from level 1 for a pair seen once, and a
+pair at level ``n`` is entered into a Bloom filter ``n`` times, once with each level.  Asking for level after
 level until one is missing gives the count back.  The filter is built in slices by
 as many tasks, and each slice is as large as its entries need for a fixed share of
 invented answers.  A small filter is broadcast; a large one stays in its slices, and
@@ -21,10 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from crosswalk.llm.words import WordHashes, as_bytes, batch_of, mix
 from crosswalk.session import scratch_path
@@ -45,6 +46,8 @@ GATHERED = 4_000_000
 # More than any count has; ends the search for levels.
 MOST_LEVELS = 64
 CHUNK_WORDS = 500_000
+# Text that asks a sliced filter together; more means that fewer pairs are asked for twice.
+GROUP_BYTES = 6_000_000
 
 START, END = np.uint64(0x53544152), np.uint64(0x454E44)
 WORDS, PAIRS = 0, 1
@@ -94,6 +97,15 @@ def _slice_ends(hashes: np.ndarray) -> np.ndarray:
     return np.searchsorted(highest, np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64))
 
 
+def _sent(hashes: np.ndarray) -> bytes:
+    """Hashes in order, first the highest byte of all of them and so on, as those hardly differ and compress."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _received(sent: bytes) -> np.ndarray:
+    return np.frombuffer(sent, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
+
+
 def _count(batches):
     """Counts of words and pairs, packed by slice."""
     schema = pa.schema([("slice", pa.int32()), ("kind", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
@@ -107,8 +119,8 @@ def _count(batches):
             value, count = _merged(values, counts)
             ends = _slice_ends(value)
             some = np.flatnonzero(np.diff(ends))
-            cut = lambda array: [array[ends[s] : ends[s + 1]].tobytes() for s in some]
-            yield batch_of(schema, (some, np.full(len(some), kind), cut(value), cut(count.astype("<u4"))))
+            cut = lambda array: [array[ends[s] : ends[s + 1]] for s in some]
+            yield batch_of(schema, (some, np.full(len(some), kind), [_sent(v) for v in cut(value)], [c.tobytes() for c in cut(count.astype("<u4"))]))
             values.clear(), counts.clear()
 
     held = 0
@@ -157,12 +169,12 @@ def _merge(table: pa.Table) -> pa.Table:
     place = table.column("slice")[0].as_py()
     merged = []
     for kind in (WORDS, PAIRS):
-        rows = table.filter(pa.compute.equal(table.column("kind"), kind))
+        rows = table.filter(pc.equal(table.column("kind"), kind))
         value, count = _merged(
-            [np.empty(0, np.uint64), *(np.frombuffer(b, np.uint64) for b in rows.column("hashes").to_pylist())],
+            [np.empty(0, np.uint64), *(_received(b) for b in rows.column("hashes").to_pylist())],
             [np.empty(0, np.int64), *(np.frombuffer(b, "<u4").astype(np.int64) for b in rows.column("counts").to_pylist())],
         )
-        merged.append((value, count, np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)))
+        merged.append((value, count, 1 + np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)))
     entries = sum(int(level.sum()) for _, _, level in merged)
     part = np.zeros(-(-entries * ENTRY_BITS // 8) * 8, np.uint8)
     for value, _, level in merged:
@@ -202,7 +214,7 @@ class LanguageModel:
     smoothing: float = SMOOTHING
 
     def level(self, hashes: np.ndarray) -> np.ndarray:
-        """The quantised count of each hash: 0 for none or one, else the power of two below it."""
+        """The quantised count of each hash: 0 for none, ``n`` for a count from ``2**(n - 1)`` to below ``2**n``."""
         place = hashes >> np.uint64(64 - SLICE_BITS)
         first = self.begins.astype(np.uint64) * np.uint64(8)
         return _levels(hashes, self.bits, first[place], np.diff(first)[place])
@@ -223,8 +235,8 @@ class LanguageModel:
         known, back = np.unique(words, return_inverse=True)
         exact = self.frequent(known)
         level = level_of(known)
-        low = np.where(exact >= 0, exact, np.where(level > 0, 2.0**level, 0))
-        high = np.where(exact >= 0, exact, 2.0 ** (level + 1) - 1)
+        low = np.where(exact >= 0, exact, np.where(level > 0, 2.0 ** (level - 1), 0))
+        high = np.where(exact >= 0, exact, 2.0**level - 1)
         own = (low + 1) / (self.total + self.distinct + 1)
         starts = before == START
         # A history is a word of the same texts, so its count is at hand.
@@ -232,7 +244,7 @@ class LanguageModel:
         history = np.where(starts, high[np.searchsorted(known, END)], history)
         pairs, same = np.unique(pair_hashes(before, words), return_inverse=True)
         pairs = level_of(pairs)
-        seen = np.where(pairs > 0, 2.0**pairs, 0)[same]
+        seen = np.where(pairs > 0, 2.0 ** (pairs - 1), 0)[same]
         room = history + self.smoothing + self.invented * self.distinct
         return np.log10((seen + self.smoothing * own[back]) / room), exact[back]
 
@@ -287,27 +299,43 @@ def _asked(words: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.unique(np.r_[words, pair_hashes(before, words)])
 
 
-def _ask(batches):
-    """Rows with the number of their group, then what the group asks of each slice."""
+def _pack(batches):
+    """Rows in numbered groups, each packed into one value."""
+    schema = pa.schema([("_group", pa.int64()), ("_rows", pa.binary())])
     group = TaskContext.get().partitionId() << 33
-    for rows, (_, words, before) in _rows(batches):
-        names, n = [*rows.schema.names, "_group", "_slice", "_asked"], rows.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [*rows.columns, pa.array(np.full(n, group)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names
-        )
-        asked = _asked(words, before)
-        ends = _slice_ends(asked)
-        some = np.flatnonzero(np.diff(ends))
-        parts = pa.array([asked[ends[s] : ends[s + 1]].tobytes() for s in some], pa.binary())
-        none = [pa.nulls(len(some), column.type) for column in rows.columns]
-        yield pa.RecordBatch.from_arrays([*none, pa.array(np.full(len(some), group)), pa.array(some, pa.int32()), parts], names=names)
-        group += 1
+    for batch in batches:
+        size = pc.binary_length(batch.column("text").cast(pa.string())).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // GROUP_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch.slice(start, end - start))
+            yield batch_of(schema, ([group], [sink.getvalue().to_pybytes()]))
+            group += 1
+
+
+def _unpacked(packed: bytes, hashes: WordHashes):
+    """The rows of a group and their words."""
+    rows = pa.ipc.open_stream(packed).read_all()
+    return rows, _joined([_words(text, hashes) for text in as_bytes(rows.column("text").cast(pa.string()))])
+
+
+def _ask(batches):
+    """What each group asks of each slice."""
+    schema, hashes = pa.schema([("_group", pa.int64()), ("_slice", pa.int32()), ("_asked", pa.binary())]), WordHashes()
+    for batch in batches:
+        for group, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            _, (_, words, before) = _unpacked(packed.as_py(), hashes)
+            asked = _asked(words, before)
+            ends = _slice_ends(asked)
+            some = np.flatnonzero(np.diff(ends))
+            yield batch_of(schema, (np.full(len(some), group), some, [_sent(asked[ends[s] : ends[s + 1]]) for s in some]))
 
 
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
     """The levels of all that is asked of one slice."""
     parts = asked.column("_asked").to_pylist()
-    hashes = np.frombuffer(b"".join(parts), np.uint64)
+    hashes = np.concatenate([np.empty(0, np.uint64), *map(_received, parts)])
     bits = np.frombuffer(held.column("part")[0].as_py() if held.num_rows else b"", np.uint8)
     size = np.full(len(hashes), 8 * len(bits), np.uint64)
     level = _levels(hashes, bits, np.zeros(len(hashes), np.uint64), size).astype(np.uint8).tobytes()
@@ -352,9 +380,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
         for rows, chunk in _rows(batches):
             yield pa.RecordBatch.from_arrays(figures(rows, *chunk), names=told)
 
-    def score_group(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        lengths, words, before = _joined([_words(text, hashes) for text in as_bytes(rows.column("text").cast(pa.string()))])
+    def score_group(group: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, (lengths, words, before) = _unpacked(group.column("_rows")[0].as_py(), WordHashes())
         # Slices are in the order of the hashes.
         asked = _asked(words, before)
         level = np.frombuffer(b"".join(answers.sort_by("_slice").column("_levels").to_pylist()), np.uint8).astype(np.int64)
@@ -364,16 +391,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     if model.bits is not None:
         scores = kept.mapInArrow(score, schema)
     else:
-        sent = StructType([StructField(f.name, f.dataType) for f in kept.schema.fields])
-        sent = sent.add("_group", LongType()).add("_slice", IntegerType()).add("_asked", BinaryType())
-        path = scratch_path(spark, "asked-pairs")
-        kept.mapInArrow(_ask, sent).write.parquet(path)
-        both = spark.read.parquet(path)
-        asked = both.where("_slice is not null").select("_group", "_slice", "_asked").groupBy("_slice")
+        path = scratch_path(spark, "grouped-texts")
+        kept.mapInArrow(_pack, "_group long, _rows binary").write.parquet(path)
+        groups = spark.read.parquet(path)
+        asked = groups.mapInArrow(_ask, "_group long, _slice int, _asked binary").groupBy("_slice")
         slices = spark.read.parquet(model.path).select("slice", "part").groupBy("slice")
         answers = asked.cogroup(slices).applyInArrow(_answer, "_group long, _slice int, _levels binary")
-        rows = both.where("_slice is null").drop("_slice", "_asked")
-        scores = rows.groupBy("_group").cogroup(answers.groupBy("_group")).applyInArrow(score_group, schema)
+        scores = groups.groupBy("_group").cogroup(answers.groupBy("_group")).applyInArrow(score_group, schema)
     path = scratch_path(spark, "scored-texts")
     scores.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)

@@ -146,6 +146,20 @@ def test_filter_grows_with_the_corpus(table):
     assert language_model.score_texts(docs.where("false"), sliced, same).collect() == []
 
 
+def test_pairs_seen_once_count(table):
+    docs = table([(1, "red fox"), (2, "old owl"), (3, "red owl"), (4, "red red red red")])
+    model, _ = language_model.train(docs, frequent_words=0)
+    word = language_model.WordHashes()
+    red, fox, owl, bee = word.of([b"red", b"fox", b"owl", b"bee"])
+    assert model.level(np.array([red, fox, owl, bee])).tolist() == [3, 1, 2, 0]
+    pairs = language_model.pair_hashes(np.array([red, fox, red]), np.array([fox, red, red]))
+    assert model.level(pairs).tolist() == [1, 0, 2]
+    # "fox" and "old" were seen once each, but only "fox" after "red".
+    old = word.of([b"old"])[0]
+    seen, unseen = (model.score(np.array([red, w, language_model.END]), np.array([language_model.START, red, w]))[0][1] for w in (fox, old))
+    assert seen > unseen
+
+
 def test_toxicity_is_learnt_and_held_out_accuracy_is_high(spark, table):
     # Made-up insults mark the toxic texts.
     texts = [prose(i, 30) + (f" zorgling {'vexo' + str(i)} vexoty." if i % 4 == 0 else "") for i in range(400)]
