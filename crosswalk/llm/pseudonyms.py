@@ -21,11 +21,12 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DATE = r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d"
-CARD = r"\d(?:[ \-]?\d){12,18}"
 PHONE = r"\+\d{1,3}[ .\-]?\(?\d{1,4}\)?(?:[ .\-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .\-]\d{4}|\d{3}[.\-]\d{3}[.\-]\d{4}"
 NATIONAL_ID = r"\d{3}-\d{2}-\d{4}"
+# A whole run of digit groups, in which cards are looked for; it ends where another kind begins.
+CARD = rf"(?=\d(?:[ \-]?\d){{12}})\d++(?:[ \-](?!(?:{DATE}|{NATIONAL_ID}|{PHONE})(?!\w))\d++(?![\w@]|\.\d))*+"
 # Access keys and long random strings of letters and digits.
-SECRET = r"AKIA[A-Z0-9]{16}|(?=[a-z]*\d)(?=\d*[a-z])[0-9a-z]{16,}"
+SECRET = r"AKIA[A-Z0-9]{16}|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[0-9A-Za-z]{16,}"
 KINDS = {"email": EMAIL, "address": ADDRESS, "date": DATE, "national": NATIONAL_ID, "phone": PHONE, "card": CARD, "secret": SECRET}
 PRIVATE = r"(?<![\w.@])(?:" + "|".join(KINDS.values()) + r")(?![\w@]|\.\d)"
 
@@ -103,6 +104,47 @@ def _date(value: Column, layout: str, key: str) -> Column:
     return F.date_format(other, layout)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """A run of digit groups with every valid card in it replaced.
+
+    A card is the run itself, or as much of its beginning as a card can have,
+    or a part whose groups have four digits at least, save the last one.
+    """
+    # As an element of an array, the groups are split only once.
+    return F.transform(F.array(F.split(value, r"(?<=[ \-])")), lambda groups: _cards_among(groups, key))[0]
+
+
+def _cards_among(groups: Column, key: str) -> Column:
+    n = F.size(groups)
+    part = lambda i, j: F.array_join(F.slice(groups, i, j - i + 1), "")
+    digits = lambda text: F.regexp_replace(text, "[^0-9]", "")
+
+    def is_card(i: Column, j: Column) -> Column:
+        signs = digits(part(i, j))
+        whole = (i == 1) & ((j == n) | (F.length(digits(part(i, j + 1))) > 19))
+        laid_out = whole | part(i, j).rlike(r"^(?:\d{4,}[ \-]?)+(?:\d{1,3}[ \-]?)?$")
+        valid = F.right(signs, F.lit(1)) == check_digit(F.substring(signs, F.lit(1), F.length(signs) - 1))
+        return F.length(signs).between(13, 19) & laid_out & valid
+
+    def hidden(card: Column) -> Column:
+        signs = digits(card)
+        body = permuted_string(F.substring(signs, F.lit(1), F.length(signs) - 1), key)
+        return _laid_back(card, F.concat(body, check_digit(body)))
+
+    def step(done: Column, i: Column) -> Column:
+        # The longest card that begins with this group.
+        ends = F.filter(F.sequence(F.least(n, i + 18), i, F.lit(-1)), lambda j: is_card(i, j))
+        end = F.when((i == 1) | (F.length(digits(part(i, i))) > 3), F.get(ends, F.lit(0)))
+        longer = F.transform(F.array(end), lambda j: F.struct(
+            F.concat(done["text"], F.when(j.isNull(), part(i, i)).otherwise(hidden(part(i, j)))).alias("text"),
+            (F.coalesce(j, i) + 1).alias("next"),
+        ))[0]
+        return F.when(i < done["next"], done).otherwise(longer)
+
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    return F.aggregate(F.sequence(F.lit(1), n), start, step)["text"]
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by ``PRIVATE``."""
     is_a = lambda kind: value.rlike(f"^(?:{KINDS[kind]})$")
@@ -116,10 +158,6 @@ def pseudonym(value: Column, key: str) -> Column:
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     email = F.concat(_laid_back(name, permuted_string(F.regexp_replace(name, "[^0-9A-Za-z]", ""), key + "/email")), F.lit("@"), domain)
 
-    body = F.substring(signs, F.lit(1), F.length(signs) - 1)
-    new_body = permuted_string(body, key + "/card")
-    card = F.when(F.right(signs, F.lit(1)) == check_digit(body), _laid_back(value, F.concat(new_body, check_digit(new_body))))
-
     # The country code says little and stays.
     code = F.regexp_extract(value, r"^(\+\d{1,3}[ .\-(]+)?", 1)
     number = F.substring(value, F.length(code) + 1, F.length(value))
@@ -127,15 +165,15 @@ def pseudonym(value: Column, key: str) -> Column:
 
     layout = F.when(value.contains("-"), _date(value, "yyyy-MM-dd", key + "/date"))
     layout = layout.when(value.contains("."), _date(value, "dd.MM.yyyy", key + "/date"))
-    layout = layout.otherwise(_date(value, "MM/dd/yyyy", key + "/date"))
+    layout = layout.otherwise(F.coalesce(*(_date(value, order, key + "/date") for order in ("MM/dd/yyyy", "dd/MM/yyyy"))))
     found = (
         F.when(value.contains("@"), email)
         .when(is_a("address"), F.concat_ws(".", *(h.cast("string") for h in halves)))
         .when(is_a("date"), layout)
         .when(is_a("national"), _laid_back(value, permuted_string(signs, key + "/national")))
         .when(is_a("phone"), phone)
-        .when(is_a("card"), card)
-        .otherwise(permuted_string(value, key + "/secret", F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26)))
+        .when(value.rlike(r"^[\d \-]+$"), _cards(value, key + "/card"))
+        .otherwise(permuted_string(value, key + "/secret", F.when(value.rlike("^[0-9a-fA-F]+$"), 6).otherwise(26)))
     )
     return F.coalesce(found, value)
 

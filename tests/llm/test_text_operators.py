@@ -73,6 +73,29 @@ def test_pseudonyms_keep_format_and_link_equal_values(table):
     assert sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) in range(0, 200, 10)
 
 
+def test_pseudonyms_in_other_spellings(table):
+    # Made-up personal data: what must change, and what must stay around it.
+    card = "4111 1111 1111 1111"
+    texts = {
+        "0123456789ABCDEF0123456789ABCDEF01234567": "",
+        "aB3dE5gH7jK9mN1pQ": "",
+        "25/12/1985": "",
+        f"{card} 123": " 123",
+        f"123 {card}": "123 ",
+        f"12345 {card} 77": "12345 ",
+        f"{card} 5500 0000 0000 0004": "",
+        f"{card} 1987-02-28": "",
+        f"{card} 12ab": " 12ab",
+    }
+    stay = ["4111 1111 1111 1112 123", "4111 1111 1111 12ab", "25/13/1985", "1 2 3 " * 2000 + "x"]
+    rows = pseudonymise(table(list(enumerate([*texts, *stay]))), "secret key").orderBy("doc_id").collect()
+    for (old, kept), row in zip(texts.items(), rows):
+        assert row.n_pseudonyms > 0 and kept in row.text and len(row.text) == len(old), old
+        assert card not in row.text and "5500 0000 0000 0004" not in row.text and "1987-02-28" not in row.text
+    assert re.fullmatch("[0-9A-F]{40}", rows[0].text)
+    assert [r.text for r in rows[len(texts) : -1]] == stay[:-1] and len(rows[-1].text) == len(stay[-1])
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(permuted_string(F.col("n"), "k")).distinct().count() == 1000
