@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import language_model, long_matches, mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, vectors
+from crosswalk.llm import decontamination, language_model, long_matches, mixing, near_duplicates, packing, periodic_runs, pseudonyms, quality, sharding, toxicity, vectors
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -127,3 +127,36 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     cleaned = long_matches.remove_repeats(documents(spark, folder))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mark_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and of which items."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The longest run of every document, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Of runs of one length the earliest counts, then the one with the smallest period.
+    rank = lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("s"), (-run["period"]).alias("p"))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    longest = F.col("longest")
+    return found.withColumn("longest", F.array_max(F.transform("runs", rank))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-longest["s"]).alias("start"),
+        longest["length"].alias("length"),
+        (-longest["p"]).alias("period"),
+        F.floor(1000 * longest["length"] / -longest["p"]).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
