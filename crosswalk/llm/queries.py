@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.llm import decontamination, language_model, long_matches, mixing, near_duplicates, packing, periodic_runs, pseudonyms, quality, sharding, toxicity, vectors
+from crosswalk.llm import decontamination, language_model, long_matches, mixing, near_duplicates, packing, periodic_runs, prefix_trie, pseudonyms, quality, sharding, toxicity, vectors
 from crosswalk.llm.words import word_count
 
 # The tokenizer that training uses, in the folder $TOKENIZER_DIR, and the id
@@ -160,3 +160,19 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
     )
+
+
+def prefix_trie_report(turns: DataFrame, heads: DataFrame) -> DataFrame:
+    """Every shared beginning of the conversations: who shares it and what that saves."""
+    trie = prefix_trie.prefix_trie(turns, heads)
+    nothing = F.sha2(F.lit(""), 256)
+    return trie.nodes.join(prefix_trie.ends_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", nothing).alias("ends_sha256"),
+    )
