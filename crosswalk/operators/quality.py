@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosswalk.operators.common import count_where
+from crosswalk.operators.reports import CODE, is_clinical
 from crosswalk.schemas import AGE_BANDS, DELIVERY_FILE, LOAD_TIME, NATURAL_KEY
 
 REASON_TOTAL_NULL = "total_nulo"
@@ -106,3 +108,35 @@ def reporting_gaps(records: DataFrame) -> DataFrame:
         F.size("semanas_faltantes").cast("bigint").alias("n_faltantes"),
         "semanas_faltantes",
     )
+
+
+def reconcile_subtotals(latest: DataFrame) -> DataFrame:
+    """Weekly subtotals of an establishment against the detail lines they cover.
+
+    ``latest`` holds curated latest loads.  One row per establishment, week and
+    ``grupo_gestion_red`` with a subtotal line: ``subtotal`` and ``detalle`` sum
+    the attentions of either kind (null when none is known), ``diferencia`` is
+    what the details leave open, and ``lineas_sin_codigo`` counts the unmapped
+    lines of that establishment and week, which may explain it.  Establishment
+    and week have few lines, and one shuffle on them serves window and groups.
+    """
+    delivery = Window.partitionBy("IdEstablecimiento", "Fecha")
+    rows = latest.select("IdEstablecimiento", "Fecha", "grupo_gestion_red", "Total", CODE, F.coalesce("es_total", F.lit(False)).alias("es_total"))
+    rows = rows.withColumn("lineas_sin_codigo", count_where(F.col(CODE).isNull()).over(delivery)).where(is_clinical())
+    total, detail = F.col("es_total"), ~F.col("es_total")
+    sums = rows.groupBy("IdEstablecimiento", "Fecha", "grupo_gestion_red", "lineas_sin_codigo").agg(
+        count_where(total).alias("_subtotals"),
+        F.sum(F.when(total, F.col("Total"))).alias("subtotal"),
+        F.sum(F.when(detail, F.col("Total"))).alias("detalle"),
+        count_where(detail).alias("lineas_detalle"),
+    )
+    return sums.where("_subtotals > 0").select(
+        "IdEstablecimiento",
+        "Fecha",
+        "grupo_gestion_red",
+        "subtotal",
+        "detalle",
+        (F.col("subtotal") - F.col("detalle")).alias("diferencia"),
+        "lineas_detalle",
+        "lineas_sin_codigo",
+    )

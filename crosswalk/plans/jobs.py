@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.functions import text
-from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, quality, reports, suggest, surveillance
+from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, misspellings, quality, reports, suggest, surveillance
 from crosswalk.operators.common import ROWS, stored
 from crosswalk.plans import incremental, latest, pipeline
-from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, RECORD_COLUMNS
+from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, RECORD_COLUMNS
 from crosswalk.session import scratch_path
 from crosswalk.sources import sinks, tables
 from crosswalk.streaming import records as streams
@@ -329,6 +329,11 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reporting_gaps(Inputs(spark, folder).records)
 
 
+def reconcile_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each establishment's weekly subtotals against the detail lines they cover."""
+    return quality.reconcile_subtotals(Inputs(spark, folder).latest)
+
+
 def line_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per form line and year: rows, distinct keys and spellings, null labels."""
     return labels.line_label_drift(Inputs(spark, folder).keyed_by_label("IdCausa", "Anio"))
@@ -464,6 +469,13 @@ def rule_candidates_review(spark: SparkSession, folder: str) -> DataFrame:
     return suggest.rule_candidates_review(inputs.keyed_by_label("IdCausa"), inputs.dictionary)
 
 
+def match_misspelt_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmapped keys with the dictionary keys at most two edits away, to recover their records."""
+    inputs = Inputs(spark, folder)
+    unmapped = labels.unmapped_label_counts(inputs.keyed_by_label(), inputs.dictionary)
+    return misspellings.match_misspelt_labels(unmapped, inputs.dictionary)
+
+
 def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Each catalog code's chapter, block path and parent codes."""
     return hierarchy.code_hierarchy_paths(Inputs(spark, folder).export)
@@ -559,3 +571,22 @@ def reporting_triangle(spark: SparkSession, folder: str) -> DataFrame:
 def endemic_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly clinical cases per group against the quartiles of earlier years."""
     return surveillance.endemic_channel(Inputs(spark, folder).latest)
+
+
+def nowcast_weekly_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Final weekly cases per group, estimated from early reports, next to what became of them."""
+    inputs = Inputs(spark, folder)
+    triangle = stored(surveillance.reporting_triangle(inputs.records, inputs.dictionary), "reporting-triangle")
+    last_load = inputs.records.agg(F.max(F.unix_seconds(LOAD_TIME))).first()[0]
+    return surveillance.nowcast_weekly_cases(triangle, last_load or 0)
+
+
+def outbreak_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outbreak per epidemiological group: its weeks, peak and excess cases."""
+    return surveillance.outbreak_episodes(endemic_channel(spark, folder))
+
+
+def series_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting levels of every code's weekly cases."""
+    inputs = Inputs(spark, folder)
+    return surveillance.series_change_points(reports.weekly_cases_by_code(inputs.latest), inputs.records)

@@ -428,3 +428,66 @@ best AS (SELECT *, max(n) OVER (PARTITION BY glosa_norm) AS most FROM pairs)
 SELECT u.glosa_norm, u.registros, any_value(b.most) AS palabras_comunes,
        coalesce(list_sort(list(b.llave) FILTER (WHERE b.n = b.most AND b.n > 0)), []) AS llaves_parecidas
 FROM unmapped u JOIN best b ON u.glosa_norm = b.glosa_norm GROUP BY u.glosa_norm, u.registros"""
+
+# C: cases of a group and week known after each delay; n: entries up to it.
+NOWCAST_WEEKLY_CASES = f"""WITH triangle AS ({REPORTING_TRIANGLE}),
+last_load AS (SELECT max(FechaCarga) AS t FROM urgencias),
+delays AS (SELECT unnest(range(0, (SELECT greatest(3, max(semanas_retraso)) + 2 FROM triangle))) AS j),
+c AS (
+  SELECT grupo_epidemiologico AS g, Fecha, j, sum(CASE WHEN semanas_retraso <= j THEN casos_netos ELSE 0 END) AS c,
+         count(CASE WHEN semanas_retraso <= j THEN 1 END) AS n
+  FROM triangle, delays GROUP BY ALL
+),
+asked AS (
+  SELECT g, Fecha, j AS d, c, Fecha + 7 * (CAST(j AS INTEGER) + 2) AS t FROM c
+  WHERE j <= 3 AND n > 0 AND Fecha + 7 * (CAST(j AS INTEGER) + 2) <= (SELECT t FROM last_load)
+),
+growth AS (
+  SELECT a.g, a.Fecha, a.d, v.j, CASE WHEN sum(v.c) > 0 THEN sum(w.c) / sum(v.c) ELSE 1 END AS f
+  FROM asked a JOIN c v ON v.g = a.g AND v.j >= a.d AND v.Fecha + 7 * (CAST(v.j AS INTEGER) + 3) <= a.t
+  JOIN c w ON w.g = v.g AND w.Fecha = v.Fecha AND w.j = v.j + 1
+  GROUP BY ALL
+),
+factors AS (SELECT g, Fecha, d, product(f) AS f FROM growth GROUP BY ALL)
+SELECT a.g AS grupo_epidemiologico, a.Fecha, CAST(a.d AS INTEGER) AS semanas_retraso, a.c AS casos_conocidos,
+       CAST(a.c AS DOUBLE) * coalesce(f.f, 1) AS casos_estimados,
+       (SELECT sum(casos_netos) FROM triangle x WHERE x.grupo_epidemiologico = a.g AND x.Fecha = a.Fecha) AS casos_finales
+FROM asked a LEFT JOIN factors f USING (g, Fecha, d)"""
+
+# The number of a real ISO week is its Monday's distance from a fixed one.
+OUTBREAK_EPISODES = f"""WITH channel AS ({ENDEMIC_CHANNEL}),
+weeks AS (
+  SELECT *, date_trunc('week', make_date(Anio, 1, 4)) + to_days(7 * (Semana - 1)) AS monday FROM channel WHERE zona = 'epidemia'
+),
+numbered AS (
+  SELECT *, CASE WHEN isoyear(monday) = Anio AND weekofyear(monday) = Semana
+                 THEN date_diff('day', DATE '1970-01-05', monday) // 7 END AS week FROM weeks
+),
+runs AS (
+  SELECT *, CASE WHEN week IS NULL THEN 100000 + Anio * 100 + Semana
+                 ELSE week - row_number() OVER (PARTITION BY grupo_epidemiologico, week IS NULL ORDER BY week) END AS run
+  FROM numbered
+)
+SELECT grupo_epidemiologico, min(Anio) AS anio_inicio, arg_min(Semana, Anio * 100 + Semana) AS semana_inicio,
+       max(Anio) AS anio_fin, arg_max(Semana, Anio * 100 + Semana) AS semana_fin, count(*) AS semanas,
+       sum(casos) AS casos, sum(casos - q3) AS exceso,
+       arg_min(Anio, (-casos, Anio, Semana)) AS anio_pico, arg_min(Semana, (-casos, Anio, Semana)) AS semana_pico
+FROM runs GROUP BY grupo_epidemiologico, week IS NULL, run"""
+
+RECONCILE_SUBTOTALS = f"""WITH {CURATED_CTE},
+lines AS (
+  SELECT *, codigo_tallo_cie11 <> 'OP00' AND coalesce(es_total, false) AS is_sub,
+         codigo_tallo_cie11 <> 'OP00' AND NOT coalesce(es_total, false) AS is_detail
+  FROM latest
+),
+unmapped AS (
+  SELECT IdEstablecimiento, Fecha, count(*) AS n FROM latest WHERE codigo_tallo_cie11 IS NULL GROUP BY ALL
+),
+sums AS (
+  SELECT IdEstablecimiento, Fecha, grupo_gestion_red, sum(Total) FILTER (is_sub) AS subtotal,
+         sum(Total) FILTER (is_detail) AS detalle, count(*) FILTER (is_detail) AS lineas_detalle
+  FROM lines GROUP BY ALL HAVING count(*) FILTER (is_sub) > 0
+)
+SELECT s.IdEstablecimiento, s.Fecha, grupo_gestion_red, subtotal, detalle, subtotal - detalle AS diferencia,
+       lineas_detalle, coalesce(u.n, 0) AS lineas_sin_codigo
+FROM sums s LEFT JOIN unmapped u ON s.IdEstablecimiento = u.IdEstablecimiento AND s.Fecha = u.Fecha"""

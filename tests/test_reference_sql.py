@@ -78,6 +78,9 @@ CASES = {
     "coverage_by_region": (jobs.coverage_by_region, sql.COVERAGE_BY_REGION),
     "reporting_triangle": (jobs.reporting_triangle, sql.REPORTING_TRIANGLE),
     "endemic_channel": (jobs.endemic_channel, sql.ENDEMIC_CHANNEL),
+    "nowcast_weekly_cases": (jobs.nowcast_weekly_cases, sql.NOWCAST_WEEKLY_CASES),
+    "outbreak_episodes": (jobs.outbreak_episodes, sql.OUTBREAK_EPISODES),
+    "reconcile_subtotals": (jobs.reconcile_subtotals, sql.RECONCILE_SUBTOTALS),
     "rule_candidates_review": (
         lambda spark, folder: jobs.rule_candidates_review(spark, folder).drop("codigo_sugerido"),
         sql.RULE_CANDIDATES_REVIEW,
@@ -99,6 +102,7 @@ NEEDS_UNIQUE_KEYS = {
     "weekly_cases_by_group", "curate_new_deliveries", "stream_curate_records", "stream_latest_records",
     "stream_weekly_cases_by_code", "stream_mapping_coverage", "approx_top_unmapped_labels",
     "coverage_by_region", "reporting_triangle", "endemic_channel", "rule_candidates_review",
+    "nowcast_weekly_cases", "outbreak_episodes", "reconcile_subtotals",
 }
 
 
