@@ -539,6 +539,13 @@ def stream_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_coverage(spark, out)
 
 
+def stream_silent_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the records past a timer per establishment; returns the alerts."""
+    out, ckpt = scratch_path(spark, "stream-silence"), scratch_path(spark, "stream-silence-ckpt")
+    streams.start_silence_alerts(_record_stream(spark, folder), out, ckpt).awaitTermination()
+    return streams.read_silence_alerts(spark, out)
+
+
 def weekly_cases_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly clinical records and attentions per code, over latest loads."""
     return reports.weekly_cases_by_code(Inputs(spark, folder).latest)

@@ -491,3 +491,9 @@ sums AS (
 SELECT s.IdEstablecimiento, s.Fecha, grupo_gestion_red, subtotal, detalle, subtotal - detalle AS diferencia,
        lineas_detalle, coalesce(u.n, 0) AS lineas_sin_codigo
 FROM sums s LEFT JOIN unmapped u ON s.IdEstablecimiento = u.IdEstablecimiento AND s.Fecha = u.Fecha"""
+
+STREAM_SILENT_ESTABLISHMENTS = """WITH loads AS (SELECT DISTINCT IdEstablecimiento, FechaCarga FROM urgencias)
+SELECT IdEstablecimiento, FechaCarga AS ultima_carga, FechaCarga + INTERVAL 672 HOUR AS alerta
+FROM (SELECT *, lead(FechaCarga) OVER (PARTITION BY IdEstablecimiento ORDER BY FechaCarga) AS siguiente FROM loads)
+WHERE coalesce(siguiente > FechaCarga + INTERVAL 672 HOUR, true)
+  AND FechaCarga + INTERVAL 672 HOUR < (SELECT max(FechaCarga) FROM loads)"""

@@ -88,6 +88,7 @@ CASES = {
     "stream_curate_records": (jobs.stream_curate_records, sql.CURATE_RECORDS),
     "stream_latest_records": (jobs.stream_latest_records, sql.CURATE_LATEST_RECORDS),
     "stream_weekly_cases_by_code": (jobs.stream_weekly_cases_by_code, sql.WEEKLY_CASES_BY_CODE),
+    "stream_silent_establishments": (jobs.stream_silent_establishments, sql.STREAM_SILENT_ESTABLISHMENTS),
     "stream_mapping_coverage": (jobs.stream_mapping_coverage, sql.MAPPING_COVERAGE),
 }
 

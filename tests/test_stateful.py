@@ -119,6 +119,28 @@ def test_stream_coverage_counts_each_row_once_across_restarts(spark, inputs, con
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_silence_alerts_are_raised_once_however_the_stream_is_cut(spark, con, scratch, parts):
+    source, staging = os.path.join(scratch, "in"), os.path.join(scratch, "staging")
+    os.makedirs(source)
+    os.makedirs(staging)
+    paths = split_records(staging, parts, newest_first=False)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    want = rows_of_sql(con, sql.STREAM_SILENT_ESTABLISHMENTS)
+    for i, path in enumerate(paths):
+        os.link(path, os.path.join(source, os.path.basename(path)))
+        if i % 2 == 0:
+            streams.start_silence_alerts(streams.record_stream(spark, source, max_files_per_trigger=1), out, ckpt).awaitTermination()
+            # Alerts come when they are due, not with the next load.
+            seen = pq.read_table(path, columns=["FechaCarga"])["FechaCarga"]
+            clock = pc.max(seen).as_py().replace(tzinfo=None)
+            got = rows_of_spark(streams.read_silence_alerts(spark, out))
+            due = {row: n for row, n in want.items() if row[2] < clock}
+            assert got == due
+            _forget_last_commit(ckpt)
+    assert sum(want.values()) > 0
+
+
 def test_merging_the_same_deliveries_again_changes_nothing(spark, inputs, scratch):
     from crosswalk.plans.latest import upsert_latest
 
