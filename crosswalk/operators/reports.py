@@ -61,6 +61,19 @@ def coverage_by(curated: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def coverage_cube(curated: DataFrame, *by: str) -> DataFrame:
+    """Coverage for every combination of ``by``, from single groups up to all records.
+
+    ``nivel`` says which columns a row is a total over: one bit per column, the
+    last one lowest, set where it is summed up.  A null group of a column has its bit unset.
+    """
+    return (
+        curated.cube(*by)
+        .agg(F.grouping_id().cast("int").alias("nivel"), records_in(curated).alias("total"), records_in(curated, is_mapped()).alias("mapped"))
+        .withColumn("ratio", ratio(F.col("mapped"), F.col("total")))
+    )
+
+
 def _with_share(df: DataFrame, value: str) -> DataFrame:
     """Add ``share`` = value / sum of values.  The input has one row per
     precision tier (at most four), so the unpartitioned window is bounded."""

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.functions import text
-from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, labels, misspellings, quality, reports, suggest, surveillance
+from crosswalk.operators import approx, catalog, curate, dictionary, graph, hierarchy, history, labels, misspellings, quality, reports, suggest, surveillance
 from crosswalk.operators.common import ROWS, stored
-from crosswalk.plans import incremental, latest, pipeline
-from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, RECORD_COLUMNS
+from crosswalk.plans import changes, incremental, latest, pipeline
+from crosswalk.schemas import ATTACHED_COLUMNS, LABEL_COLUMN, LOAD_TIME, NATURAL_KEY, RECORD_COLUMNS
 from crosswalk.session import scratch_path
 from crosswalk.sources import sinks, tables
 from crosswalk.streaming import records as streams
@@ -324,6 +324,14 @@ def superseded_loads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.superseded_loads(Inputs(spark, folder).records)
 
 
+def records_as_known_on(spark: SparkSession, folder: str) -> DataFrame:
+    """What each line of each week said two weeks after the week's end, before later corrections."""
+    records = Inputs(spark, folder).records
+    then = F.timestamp_seconds((F.unix_date("Fecha") + 21).cast("long") * 24 * 3600).alias("consulta")
+    asked = records.select(*NATURAL_KEY, then).distinct()
+    return history.records_as_known_on(records, asked, ["GlosaCausa", "Total"])
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments with weeks missing inside their reporting span, and which."""
     return quality.reporting_gaps(Inputs(spark, folder).records)
@@ -412,6 +420,12 @@ def coverage_by_facility_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.coverage_by(Inputs(spark, folder).curated_by_label("TipoEstablecimiento"), "TipoEstablecimiento")
 
 
+def coverage_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Mapping coverage for every combination of region, facility type and year, with all totals."""
+    by = ("CodigoRegion", "TipoEstablecimiento", "Anio")
+    return reports.coverage_cube(Inputs(spark, folder).curated_by_label(*by), *by)
+
+
 def unmapped_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Per form line: records, unmapped records and their share."""
     return reports.unmapped_by_line(Inputs(spark, folder).curated_by_label("IdCausa"))
@@ -490,6 +504,14 @@ def curate_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     return latest.upsert_latest(spark, scratch_path(spark, "latest"), inputs.latest)
 
 
+def update_series_by_changes(spark: SparkSession, folder: str, lots: int = 3) -> DataFrame:
+    """Applies the delivery files in several lots to a fresh weekly series per code and returns it."""
+    curated, root = Inputs(spark, folder).curated, scratch_path(spark, "series-by-changes")
+    for lot in range(lots):
+        changes.apply_deliveries(spark, root, curated.where(F.pmod(F.xxhash64("Archivo"), F.lit(lots)) == lot))
+    return changes.read_series(spark, root)
+
+
 def curate_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental run over a fresh state folder; returns the committed rows."""
     inputs = Inputs(spark, folder)

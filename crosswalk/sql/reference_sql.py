@@ -497,3 +497,23 @@ SELECT IdEstablecimiento, FechaCarga AS ultima_carga, FechaCarga + INTERVAL 672
 FROM (SELECT *, lead(FechaCarga) OVER (PARTITION BY IdEstablecimiento ORDER BY FechaCarga) AS siguiente FROM loads)
 WHERE coalesce(siguiente > FechaCarga + INTERVAL 672 HOUR, true)
   AND FechaCarga + INTERVAL 672 HOUR < (SELECT max(FechaCarga) FROM loads)"""
+
+COVERAGE_CUBE = f"""WITH {CURATED_CTE}
+SELECT CodigoRegion, TipoEstablecimiento, Anio, grouping_id(CodigoRegion, TipoEstablecimiento, Anio) AS nivel,
+       count(*) AS total, count(codigo_tallo_cie11) AS mapped, count(codigo_tallo_cie11) / count(*) AS ratio
+FROM curated GROUP BY CUBE (CodigoRegion, TipoEstablecimiento, Anio)"""
+
+RECORDS_AS_KNOWN_ON = """WITH asked AS (
+  SELECT DISTINCT IdEstablecimiento, IdCausa, Fecha, Fecha + INTERVAL 21 DAY AS consulta FROM urgencias
+)
+SELECT IdEstablecimiento, IdCausa, Fecha, CAST(consulta AS TIMESTAMP) AS consulta, u.FechaCarga, u.GlosaCausa, u.Total
+FROM asked a LEFT JOIN (SELECT DISTINCT IdEstablecimiento, IdCausa, Fecha, FechaCarga, GlosaCausa, Total FROM urgencias) u
+  USING (IdEstablecimiento, IdCausa, Fecha)
+WHERE u.FechaCarga <= a.consulta
+QUALIFY row_number() OVER (PARTITION BY IdEstablecimiento, IdCausa, Fecha ORDER BY u.FechaCarga DESC) = 1
+UNION ALL
+SELECT IdEstablecimiento, IdCausa, Fecha, CAST(consulta AS TIMESTAMP), NULL, NULL, NULL FROM asked a
+WHERE NOT EXISTS (FROM urgencias u WHERE u.IdEstablecimiento = a.IdEstablecimiento AND u.IdCausa = a.IdCausa
+                  AND u.Fecha = a.Fecha AND u.FechaCarga <= a.consulta)"""
+
+UPDATE_SERIES_BY_CHANGES = WEEKLY_CASES_BY_CODE

@@ -80,6 +80,9 @@ CASES = {
     "endemic_channel": (jobs.endemic_channel, sql.ENDEMIC_CHANNEL),
     "nowcast_weekly_cases": (jobs.nowcast_weekly_cases, sql.NOWCAST_WEEKLY_CASES),
     "outbreak_episodes": (jobs.outbreak_episodes, sql.OUTBREAK_EPISODES),
+    "coverage_cube": (jobs.coverage_cube, sql.COVERAGE_CUBE),
+    "records_as_known_on": (jobs.records_as_known_on, sql.RECORDS_AS_KNOWN_ON),
+    "update_series_by_changes": (jobs.update_series_by_changes, sql.UPDATE_SERIES_BY_CHANGES),
     "reconcile_subtotals": (jobs.reconcile_subtotals, sql.RECONCILE_SUBTOTALS),
     "rule_candidates_review": (
         lambda spark, folder: jobs.rule_candidates_review(spark, folder).drop("codigo_sugerido"),
@@ -104,6 +107,7 @@ NEEDS_UNIQUE_KEYS = {
     "stream_weekly_cases_by_code", "stream_mapping_coverage", "approx_top_unmapped_labels",
     "coverage_by_region", "reporting_triangle", "endemic_channel", "rule_candidates_review",
     "nowcast_weekly_cases", "outbreak_episodes", "reconcile_subtotals",
+    "coverage_cube", "update_series_by_changes",
 }
 
 
