@@ -9,9 +9,9 @@ and categories), without parent pointers.  Two facts rebuild the tree:
   depth ``d`` under the nearest block at depth ``d - 1`` before it.
 
 Sheet order comes from each row's position in its Parquet file
-(``_metadata.row_index``), and "nearest before" is a ``last(..., ignorenulls)``
-window partitioned by file and chapter, so each window task holds one
-chapter of a fixed-size classification.
+(``_metadata.row_index``), after the files before it by name, and "nearest
+before" is a ``last(..., ignorenulls)`` window partitioned by chapter, so each
+window task holds one chapter of a fixed-size classification.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def code_hierarchy_paths(export_scan: DataFrame) -> DataFrame:
     outermost first), ``codigo_padre`` and ``nivel`` (0 for the chapter).
     """
     rows = with_sheet_order(export_scan)
-    order = Window.partitionBy("_file", "ChapterNo").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("ChapterNo").orderBy("_file", "_pos").rowsBetween(Window.unboundedPreceding, 0)
     is_block = F.col("ClassKind") == "block"
     block_depth = F.coalesce(F.col("DepthInKind"), F.lit(1))
     title = strip_depth_markers("Title")

@@ -3,7 +3,8 @@
 State lives in two tables under one root folder:
 
 * ``rows/run=<id>``: the curated rows a run appended;
-* ``ledger/run=<id>``: the delivery files (``Archivo``) that run completed.
+* ``ledger/run=<id>``: the delivery files (``Archivo``) that run completed; rows
+  without a file name are told apart by their load time.
 
 A run writes its rows first and its ledger entry last.  Readers only see
 runs that reached the ledger, so a run stopped midway leaves rows that no
@@ -13,17 +14,23 @@ no row is lost and none is counted twice, whatever the batching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.operators.curate import curate
 from crosswalk.plans.versions import new_run_id
-from crosswalk.schemas import DELIVERY_FILE
+from crosswalk.schemas import DELIVERY_FILE, LOAD_TIME
 from crosswalk.session import path_exists
 
 RUN = "run"
 
 
+def _delivery() -> Column:
+    """What a row was delivered with: its file or, without a name, its load time."""
+    unnamed = F.concat(F.lit("?"), F.coalesce(F.unix_micros(LOAD_TIME).cast("string"), F.lit("")))
+    return F.coalesce(F.col(DELIVERY_FILE), unnamed)
+
+
 def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/ledger"
     if not path_exists(spark, path):
@@ -40,7 +47,8 @@ def pending_records(spark: SparkSession, records: DataFrame, root: str) -> DataF
     ledger = _ledger(spark, root)
     if ledger is None:
         return records
-    return records.join(ledger.select(DELIVERY_FILE).distinct(), DELIVERY_FILE, "left_anti").select(records.columns)
+    done = ledger.select(F.col(DELIVERY_FILE).alias("_done")).distinct()
+    return records.join(done, _delivery() == F.col("_done"), "left_anti")
 
 
 def run_once(
@@ -58,7 +66,7 @@ def run_once(
         rows_path
     )
     written = spark.read.parquet(rows_path)
-    files = written.select(DELIVERY_FILE).distinct()
+    files = written.select(_delivery().alias(DELIVERY_FILE)).distinct()
     if files.isEmpty():
         return None
     files.coalesce(1).write.mode("overwrite").parquet(f"{root}/ledger/{RUN}={run_id}")

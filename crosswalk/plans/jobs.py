@@ -501,7 +501,7 @@ def code_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
 def curate_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every delivery into a fresh latest-load table and returns it."""
     inputs = Inputs(spark, folder)
-    return latest.upsert_latest(spark, scratch_path(spark, "latest"), inputs.latest)
+    return latest.upsert_latest(spark, scratch_path(spark, "latest"), inputs.latest, one_per_key=True)
 
 
 def update_series_by_changes(spark: SparkSession, folder: str, lots: int = 3) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosswalk.operators.common import stored
 from crosswalk.operators.curate import latest_loads
-from crosswalk.plans.versions import WEEK, read_parts, replace_parts
+from crosswalk.plans.versions import WEEK, current_versions, of_parts, read_parts, replace_parts
+from crosswalk.session import path_exists
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
@@ -26,19 +27,26 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return read_parts(spark, table)
 
 
-def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame, one_per_key: bool = False) -> DataFrame:
     """Merge curated ``incoming`` rows into the latest-load table at ``table``.
 
-    Returns the weeks that were rewritten, one row each.
+    ``one_per_key`` says that ``incoming`` holds latest loads only, so that they
+    needn't be chosen again for a new table.  Returns the weeks that were
+    rewritten, one row each.
     """
+    if not path_exists(spark, f"{table}/rows"):
+        replace_parts(spark, table, incoming if one_per_key else latest_loads(incoming), None)
+        return current_versions(spark, table).select(WEEK)
     weeks = stored(incoming.select(WEEK).distinct(), "touched-weeks")
-    before = read_parts(spark, table, incoming.schema).join(weeks, WEEK, "left_semi")
+    before = of_parts(read_parts(spark, table, incoming.schema), weeks)
     replace_parts(spark, table, latest_loads(before.select(*incoming.columns).unionByName(incoming)), weeks)
     return weeks
 
 
-def upsert_latest(spark: SparkSession, table: str, curated_deliveries: DataFrame) -> DataFrame:
+def upsert_latest(
+    spark: SparkSession, table: str, curated_deliveries: DataFrame, one_per_key: bool = False
+) -> DataFrame:
     """Merge deliveries into the table and return the whole stored table,
     columns in the order of the deliveries."""
-    merge_into_latest(spark, table, curated_deliveries)
+    merge_into_latest(spark, table, curated_deliveries, one_per_key)
     return read_latest(spark, table).select(*curated_deliveries.columns)

@@ -22,6 +22,12 @@ BY_WEEK = StructField(WEEK, DateType())
 VERSION = "version"
 
 
+def of_parts(rows: DataFrame, parts: DataFrame, part: StructField = BY_WEEK, how: str = "left_semi") -> DataFrame:
+    """``rows`` that lie in ``parts`` (or, with ``left_anti``, don't); a null part is one too."""
+    named = parts.select(F.col(part.name).alias("_part"))
+    return rows.join(named, F.col(part.name).eqNullSafe(F.col("_part")), how)
+
+
 def new_run_id() -> str:
     """Sortable, unique run id: UTC time then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -38,8 +44,8 @@ def current_versions(spark: SparkSession, table: str, part: StructField = BY_WEE
         return spark.createDataFrame([], _versions_schema(part))
     runs = spark.read.schema(_versions_schema(part).add("run", StringType())).parquet(path)
     newest = runs.agg(F.max("run")).first()[0]
-    # A manifest without parts holds one row with a null part, so that it is seen.
-    return runs.where((F.col("run") == newest) & F.col(part.name).isNotNull()).select(part.name, VERSION)
+    # A manifest without parts holds one row without a version, so that it is seen.
+    return runs.where((F.col("run") == newest) & F.col(VERSION).isNotNull()).select(part.name, VERSION)
 
 
 def read_parts(
@@ -54,21 +60,23 @@ def read_parts(
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(StructType([*schema.fields, StructField(VERSION, StringType())]))
-    versions = current_versions(spark, table, part)
-    return reader.parquet(path).join(versions, [part.name, VERSION], "left_semi").drop(VERSION)
+    versions = current_versions(spark, table, part).toDF("_part", "_version")
+    counts = F.col(part.name).eqNullSafe(F.col("_part")) & (F.col(VERSION) == F.col("_version"))
+    return reader.parquet(path).join(versions, counts, "left_semi").drop(VERSION)
 
 
 def replace_parts(
-    spark: SparkSession, table: str, rows: DataFrame, parts: DataFrame, part: StructField = BY_WEEK
+    spark: SparkSession, table: str, rows: DataFrame, parts: DataFrame | None, part: StructField = BY_WEEK
 ) -> None:
-    """Make ``rows`` all that the table holds of ``parts`` (one column, distinct)."""
+    """Make ``rows`` all that the table holds of ``parts`` (one column, distinct), or of any part."""
     run = new_run_id()
     path = f"{table}/rows/{VERSION}={run}"
     rows.hint("rebalance", part.name).write.option("compression", "zstd").partitionBy(part.name).parquet(path)
     spark.catalog.refreshByPath(f"{table}/rows")
     written = spark.read.schema(StructType([part])).parquet(path)
-    kept = current_versions(spark, table, part).join(parts, part.name, "left_anti")
-    manifest = kept.unionAll(written.select(part.name).distinct().withColumn(VERSION, F.lit(run)))
+    manifest = written.select(part.name).distinct().withColumn(VERSION, F.lit(run))
+    if parts is not None:
+        manifest = manifest.unionAll(of_parts(current_versions(spark, table, part), parts, part, "left_anti"))
     manifest = manifest.unionAll(spark.createDataFrame([(None, None)], _versions_schema(part)))
     manifest.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{table}/manifest")
     spark.catalog.refreshByPath(f"{table}/manifest")

@@ -152,6 +152,27 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, inputs, scratc
     assert sum(once.values()) == inputs.latest.count()
 
 
+def test_rows_without_week_or_file_are_kept_once(spark, inputs, scratch):
+    from pyspark.sql import functions as F
+
+    from crosswalk.plans.latest import upsert_latest
+
+    records = inputs.records.withColumn("Archivo", F.when(F.col("IdCausa") > 2, F.col("Archivo")))
+    records = records.withColumn("Fecha", F.when(F.col("Semana") > 9, F.col("Fecha")))
+    root, table = os.path.join(scratch, "state"), os.path.join(scratch, "latest")
+    assert incremental.run_once(spark, records.where("FechaCarga < '2022-01-01'"), inputs.dictionary, root)
+    incremental.run_once(spark, records, inputs.dictionary, root)
+    assert incremental.run_once(spark, records, inputs.dictionary, root) is None
+    got = incremental.committed_rows(spark, root, records.columns)
+    assert rows_of_spark(got) == rows_of_spark(records)
+
+    curated = curate(records, inputs.dictionary, checked=True)
+    want = records.select("IdEstablecimiento", "IdCausa", "Fecha").distinct().count()
+    for _ in range(2):
+        stored = upsert_latest(spark, table, curated)
+        assert stored.count() == want and stored.where("Fecha is null").count() > 0
+
+
 def _forget_last_commit(checkpoint: str) -> None:
     """Make the next start replay the last micro-batch, as after a crash
     between writing its output and committing it."""
