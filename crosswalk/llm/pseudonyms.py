@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
+# A name has 64 characters at most.  Possessive, so that long domains need no way back.
+EMAIL = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+\-]{0,63}@[\w\-]++(?:\.[\w\-]++)++"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DATE = r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d"
 PHONE = r"\+\d{1,3}[ .\-]?\(?\d{1,4}\)?(?:[ .\-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .\-]\d{4}|\d{3}[.\-]\d{3}[.\-]\d{4}"
@@ -55,22 +56,33 @@ def _feistel(left: Column, right: Column, mixed) -> Column:
 def permuted_string(text: Column, key: str, letters: Column | None = None) -> Column:
     """Digits become digits, letters become letters of the same case among the first ``letters``.
 
-    A string of one character stays.
+    Every string of two characters or more is permuted among all of its
+    format; one character always changes.
     """
-    letters = F.lit(26) if letters is None else letters
 
-    def shifted(c: Column, by: Column) -> Column:
+    def shifted(c: Column, by: Column, letters: Column) -> Column:
         first = F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).otherwise(65)
         size = F.when(c.between("0", "9"), 10).otherwise(letters)
         return F.char(first + (F.ascii(c) - first + by) % size)
 
-    def mixed(x: Column, y: Column, r: Column) -> Column:
-        at = F.sequence(F.lit(1), F.length(x))
-        return F.array_join(F.transform(at, lambda i: shifted(F.substring(x, i, F.lit(1)), _prf(key, r, i, y))), "")
+    def permuted(given: Column) -> Column:
+        text, letters = given["text"], given["letters"]
 
-    half = (F.length(text) / 2).cast("int")
-    done = _feistel(F.substring(text, F.lit(1), half), F.substring(text, half + 1, F.length(text)), mixed)
-    return F.when(F.length(text) < 2, text).otherwise(F.concat(done["x"], done["y"]))
+        def mixed(x: Column, y: Column, r: Column) -> Column:
+            other = F.array(F.sha2(F.concat_ws("/", F.lit(key), r.cast("string"), y), 256))
+            one = lambda h: F.transform(F.split(x, ""), lambda c, i: shifted(c, _prf(key, h, i), letters))
+            return F.transform(other, lambda h: F.array_join(one(h), ""))[0]
+
+        half = (F.length(text) / 2).cast("int")
+        done = _feistel(F.substring(text, F.lit(1), half), F.substring(text, half + 1, F.length(text)), mixed)
+        both = F.transform(F.array(done), lambda halves: F.concat(halves["x"], halves["y"]))[0]
+        size = F.when(text.between("0", "9"), 10).otherwise(letters)
+        single = shifted(text, 1 + _prf(key, F.lit("single")) % (size - 1), letters)
+        return F.when(F.length(text) > 1, both).when(F.length(text) == 1, single).otherwise(text)
+
+    # As elements of an array, values are worked out once and not for every letter.
+    letters = F.lit(26) if letters is None else letters
+    return F.transform(F.array(F.struct(text.alias("text"), letters.alias("letters"))), permuted)[0]
 
 
 def permuted_pair(a: Column, b: Column, radix: tuple[int, int], key: str) -> Column:
@@ -145,6 +157,11 @@ def _cards_among(groups: Column, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n), start, step)["text"]
 
 
+def _hidden_name(name: Column, key: str) -> Column:
+    """The name of an e-mail address with its letters and digits permuted."""
+    return _laid_back(name, permuted_string(F.regexp_replace(name, "[^0-9A-Za-z]", ""), key + "/email"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by ``PRIVATE``."""
     is_a = lambda kind: value.rlike(f"^(?:{KINDS[kind]})$")
@@ -156,7 +173,10 @@ def pseudonym(value: Column, key: str) -> Column:
     halves = [F.floor(hidden["x"] / 256), hidden["x"] % 256, F.floor(hidden["y"] / 256), hidden["y"] % 256]
 
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    email = F.concat(_laid_back(name, permuted_string(F.regexp_replace(name, "[^0-9A-Za-z]", ""), key + "/email")), F.lit("@"), domain)
+    # Letters beyond A-Z give way to one of these first.
+    plain = lambda c: F.when(c.rlike(r"[^\x00-\x7F]"), F.char(97 + _prf(key + "/letter", c) % 26)).otherwise(c)
+    name = F.transform(F.array(F.array_join(F.transform(F.split(name, ""), plain), "")), lambda name: _hidden_name(name, key))[0]
+    email = F.concat(name, F.lit("@"), domain)
 
     # The country code says little and stays.
     code = F.regexp_extract(value, r"^(\+\d{1,3}[ .\-(]+)?", 1)

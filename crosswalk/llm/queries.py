@@ -7,6 +7,7 @@ production and reports one row per document, vector or piece.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,12 @@ def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in the session's settings; without one, pseudonyms are only as secret as this code."""
-    return spark.conf.get(PSEUDONYM_KEY, "crosswalk")
+    """The key in the session's settings; without one, a random key that holds for this session."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(PSEUDONYM_KEY, key)
+    return key
 
 
 def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,11 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, scratch):
         if name in ("toxicity", "near_duplicates"):
             assert docs.join(before, before.columns, "left_anti").count() == 0
     assert docs.select(F.sum("length")).first()[0] > 0
+
+
+def test_near_duplicate_stage_loses_no_text(spark, table):
+    texts = [prose(1, 40), prose(2, 40), prose(1, 40), prose(3, 40), None, "", "one"]
+    rows = [(5, texts[0]), (5, texts[1]), (6, texts[2]), (None, texts[3]), (None, None), (7, ""), (7, "one")]
+    left = corpus_pipeline.drop_near_duplicates(spark, table(rows), "").collect()
+    assert sorted(str(r.text) for r in left) == sorted({str(t) for t in texts})
+    assert corpus_pipeline.drop_near_duplicates(spark, table(rows).where("false"), "").count() == 0

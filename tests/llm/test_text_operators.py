@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -96,6 +97,18 @@ def test_pseudonyms_in_other_spellings(table):
     assert [r.text for r in rows[len(texts) : -1]] == stay[:-1] and len(rows[-1].text) == len(stay[-1])
 
 
+def test_pseudonyms_in_very_long_values(table):
+    # Made-up values: long domains and tokens must neither crash nor stall, short and accented names must change.
+    mails = ["a@b" + ".c" * 50_000, "j@smith.org", "josé@smith.org", "é@smith.org", "a-" * 50_000 + "@x.org", "j@mail.example.com_x"]
+    texts = [*mails, "a1" * 50_000, "Ab9" * 30_000, "7 " * 50_000, "1.2." * 30_000, "x" * 100_000, "+1 " * 30_000]
+    began = time.monotonic()
+    rows = pseudonymise(table(list(enumerate(texts))), "secret key").orderBy("doc_id").collect()
+    assert time.monotonic() - began < 60
+    assert all(len(r.text) == len(t) for r, t in zip(rows, texts))
+    assert all(r.text != t and r.text.partition("@")[2] == t.partition("@")[2] for r, t in zip(rows, mails))
+    assert all(r.n_pseudonyms == 1 for r in rows[6:8])
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(permuted_string(F.col("n"), "k")).distinct().count() == 1000
