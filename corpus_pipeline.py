@@ -23,15 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates, the one with the smallest id.
+    """One document of every group of near-duplicates, on shingles of five words.
 
-    Groups are made on shingles of five words.  Of rows that repeat a
-    ``doc_id``, one stays; rows without one all stay.
+    Rows get a number of their own and are written with it, so that different
+    texts under one ``doc_id``, or none, are different documents.
     """
-    groups = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    left = docs.join(groups, "doc_id", "left_anti").select(docs.columns)
-    named, unnamed = left.where("doc_id is not null"), left.where("doc_id is null")
-    return named.dropDuplicates(["doc_id"]).unionByName(unnamed)
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = groups.where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
