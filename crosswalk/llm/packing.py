@@ -13,18 +13,25 @@ shuffled and memory is bounded by a block and its longest document.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.llm.words import REMEMBERED_WORDS, as_bytes, batch_of
+from crosswalk.llm.words import as_bytes, batch_of
 
 BLOCK_TOKENS = 8_000_000
 # Rows of an output batch are cut so that it holds about this many tokens.
 BATCH_TOKENS = 2_000_000
 
+# Distinct stretches whose ids a worker remembers, about 250 MB at most.
+REMEMBERED = 1_200_000
+# Marks after a word, which the tokenizer takes apart from letters.
+CLOSING = b".,;:!?"
+
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -32,7 +39,9 @@ class TokenIds:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     The tokenizer never joins text across white space, so each distinct
-    stretch between blanks is encoded once and its ids are reused.
+    stretch between blanks is encoded once and its ids are reused.  It ignores
+    case and parts letters from marks, so a word encoded once also serves at the
+    beginning and the end of a sentence.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -44,9 +53,22 @@ class TokenIds:
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) + 2 * len(new) > REMEMBERED:
             self.known.clear()
             new = list(words)
+        parts = []
+        for word in new:
+            core = word.rstrip(CLOSING)
+            parts.append((core.lower(), word[len(core) :]) if core[-1:].isalpha() else (word, b""))
+        unknown = [p for p in set().union(*parts) if p not in self.known]
+        # Plain letters are one piece already, which the model takes as it is.
+        plain = [p for p in unknown if p.isalpha()]
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update((p, np.array([t.id for t in tokenize(p.decode())], "<u4").tobytes()) for p in plain)
+        self._encode([p for p in unknown if not p.isalpha()])
+        self.known.update((word, self.known[core] + self.known[marks]) for word, (core, marks) in zip(new, parts))
+
+    def _encode(self, new: list[bytes]) -> None:
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
@@ -61,6 +83,12 @@ class TokenIds:
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def token_ids(definition: str, end_id: int) -> TokenIds:
+    """The ids a worker knows; they serve all tasks that it runs."""
+    return TokenIds(definition, end_id)
+
+
 def assign(lengths: np.ndarray, capacity: int, hidden_size: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` for one block.
 
@@ -116,7 +144,7 @@ def pack_documents(
         schema = pa.schema(
             [(n, pa.binary() if n == "ids" else pa.int64()) for n in (p.split()[0] for p in PIECE.split(", "))]
         )
-        tokens = TokenIds(definition, end_id)
+        tokens = token_ids(definition, end_id)
         first = TaskContext.get().partitionId() << 36
         keys, ids, held = [], [], 0
 
