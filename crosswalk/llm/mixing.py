@@ -60,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
-DOC = "struct<size:double,id:bigint,part:double,draw:double>"
+DOC = "struct<size:double,key:bigint,id:bigint,part:double,draw:double>"
 
 
 def _pair(state: Column, doc: Column) -> Column:
@@ -75,7 +75,7 @@ def _pair(state: Column, doc: Column) -> Column:
 
     def of(row: Column, part: Column) -> Column:
         part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), part))
-        return F.struct(row["size"], row["id"], part, row["draw"]).cast(DOC)
+        return F.struct(row["size"], row["key"], row["id"], part, row["draw"]).cast(DOC)
 
     settled = F.when(held_ends, of(held, rises.cast("double"))).otherwise(of(doc, (~rises).cast("double")))
     still_open = F.when(held_ends, of(doc, y - moved / b)).otherwise(of(held, x + moved / a))
@@ -90,8 +90,9 @@ def _uniform(seed: int, *columns: str) -> Column:
 
 
 def _settle(rows: DataFrame, seed: int, block: int) -> DataFrame:
-    """``id, taken`` (0 or 1) for rows of ``source, id, size, part``.
+    """``id, taken`` (0 or 1) for rows of ``source, key, id, size, part``.
 
+    Draws, order and blocks follow from ``key``; ``id`` only names the row.
     Of a pair, the smaller document is the one that settles.  Documents are
     therefore paired in descending order with others of about their size, so
     that the one left open at the end is small.
@@ -103,26 +104,26 @@ def _settle(rows: DataFrame, seed: int, block: int) -> DataFrame:
         size_band = _band(len(settled))
         per_band = rows.groupBy("source", size_band.alias("band")).count()
         most = per_band.groupBy("source").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] or 0
-        rows = rows.withColumn("draw", _uniform(seed + len(settled), "id"))
+        rows = rows.withColumn("draw", _uniform(seed + len(settled), "key"))
         if most > block:
             blocks = per_band.select(F.col("source").alias("_source"), "band", F.ceil(F.col("count") / block).alias("blocks"))
             same = F.col("source").eqNullSafe(F.col("_source")) & (size_band == F.col("band"))
-            rows = rows.join(blocks, same).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            rows = rows.join(blocks, same).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
         else:
             rows = rows.withColumn("band", F.lit(0)).withColumn("block", F.lit(0))
         path = scratch_path(spark, "mix-level")
         (
             rows.groupBy("source", "band", "block")
-            .agg(F.sort_array(F.collect_list(F.struct("size", "id", "part", "draw")), asc=False).alias("docs"))
+            .agg(F.sort_array(F.collect_list(F.struct("size", "key", "id", "part", "draw")), asc=False).alias("docs"))
             .select("source", F.aggregate(F.col("docs").cast(f"array<{DOC}>"), start, _pair).alias("state"))
             .write.parquet(path)
         )
         level = spark.read.parquet(path)
         settled.append(level.select(F.inline("state.done")).select("id", F.col("part").alias("taken")))
-        rows = level.select("source", "state.held.id", "state.held.size", "state.held.part")
+        rows = level.select("source", "state.held.key", "state.held.id", "state.held.size", "state.held.part")
         if most <= block:
             # One open document per source: its own draw decides.
-            last = (_uniform(seed - 1, "id") < F.col("part")).cast("double")
+            last = (_uniform(seed - 1, "key") < F.col("part")).cast("double")
             return reduce(DataFrame.unionAll, [*settled, rows.select("id", last.alias("taken"))])
 
 
@@ -152,16 +153,21 @@ def mix_sources(
     which changes no total.  Repeated rows are drawn each for itself.  An empty
     table gives no rows.  Columns of ``docs`` that carry one of the four new
     names are replaced.  The rows are written once to the shared checkpoint
-    folder, so that every step sees the same numbering.
+    folder, so that every step sees the same numbering.  Draws depend on
+    ``doc_id``, ``source``, text and size alone, so the same rows give the same
+    mix however they are partitioned.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "mix-input")
     size = word_count(F.col("text")) if size is None else size
     numbered = docs.withColumn("_size", size.cast("long")).drop("size", "source_size", "target", "copies")
+    # What a row is decides its draws, not where it lies.
+    told = [name for name in ("doc_id", "source", "text") if name in docs.columns]
+    numbered = numbered.withColumn("_key", F.xxhash64(*told, "_size"))
     numbered.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
     staged = spark.read.parquet(path).withColumnRenamed("_size", "size")
 
-    sizes = staged.select(F.col("_id").alias("id"), "source", "size")
+    sizes = staged.select(F.col("_id").alias("id"), "_key", "source", "size")
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size").cast("double")), F.lit(1.0))
     plan = (
         source_targets(sizes, weights, most)
@@ -174,12 +180,14 @@ def mix_sources(
 
     same = F.col("source").eqNullSafe(F.col("_source"))
     open_docs = sizes.join(plan, same).where((F.col("size") > 0) & (F.col("part") > 0))
-    taken = _settle(open_docs.select("source", "id", F.col("size").cast("double"), "part"), seed, block)
-    unsized = (_uniform(seed - 2, "_id") < F.col("part")).cast("double")
+    again = F.row_number().over(Window.partitionBy("_key").orderBy("id"))
+    open_docs = open_docs.withColumn("key", F.xxhash64("_key", again))
+    taken = _settle(open_docs.select("source", "key", "id", F.col("size").cast("double"), "part"), seed, block)
+    unsized = (_uniform(seed - 2, "_key") < F.col("part")).cast("double")
     extra = F.coalesce("taken", F.when(F.col("size") == 0, unsized), F.lit(0.0))
     return (
         staged.join(taken.withColumnRenamed("id", "_id"), "_id", "left")
         .join(plan, same)
         .withColumn("copies", (F.col("whole") + extra).cast("int"))
-        .drop("_id", "taken", "_source", "whole", "part")
+        .drop("_id", "_key", "taken", "_source", "whole", "part")
     )

@@ -54,7 +54,7 @@ def water_filled(sizes, weights=(5, 2, 1), most=3):
 def test_mix_meets_its_targets(table, block):
     draw = np.random.default_rng(4)
     rows = [(i, prose(i, int(draw.integers(1, 120))), [None, "a", "b", "b", "b", "Z", "é"][i % 7]) for i in range(700)]
-    rows += [(800, None, "a"), (801, " ", "only blank"), (802, "one", "tiny")]
+    rows += [(900, "two words", "b")] * 9 + [(None, "one", None)] * 3 + [(800, None, "a"), (801, " ", "only blank"), (802, "one", "tiny")]
     mixed = mix_sources(table(rows), block=block).collect()
     sizes = Counter()
     for _, text, source in rows:
@@ -65,8 +65,8 @@ def test_mix_meets_its_targets(table, block):
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(targets[r.source]) and 0 <= r.copies <= 3
         taken[r.source] += r.copies * r.size
     assert len(mixed) == len(rows) and all(abs(taken[s] - targets[s]) < 120 for s in sizes)
-    again = mix_sources(table(rows), block=block)
-    assert sorted((r.doc_id, r.copies) for r in again.collect()) == sorted((r.doc_id, r.copies) for r in mixed)
+    again = mix_sources(table(rows, partitions=11), block=block)
+    assert Counter((r.doc_id, r.copies) for r in again.collect()) == Counter((r.doc_id, r.copies) for r in mixed)
 
 
 def test_mixing_an_empty_table(odd):
