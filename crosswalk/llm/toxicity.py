@@ -189,10 +189,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS) ->
     path = scratch_path(spark, "labelled-texts")
     texts = docs.select("doc_id", "text").where("text is not null")
     sketch = F.pandas_udf(_sketch, ", ".join(f"{name} long" for name in SKETCH))
-    texts = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic", F.inline(F.array(sketch("text"))))
+    texts = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic", F.inline(F.array(sketch("text"))))
     for coordinate in SKETCH:
-        texts = texts.dropDuplicates([coordinate])
-    texts.drop(*SKETCH).write.parquet(path)
+        # Of copies, the one with the smallest id stays, in any run.
+        texts = texts.groupBy(coordinate).agg(F.min(F.struct("doc_id", "text", "toxic", *SKETCH)).alias("row")).select("row.*")
+    texts.select("text", "toxic").write.parquet(path)
     texts = spark.read.parquet(path)
 
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
