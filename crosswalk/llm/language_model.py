@@ -1,13 +1,17 @@
 """Score texts with a word-pair language model kept in a log-frequency Bloom filter.
 
-Counts of words and word pairs of a large corpus fit no worker's memory exactly,
-but a score hardly depends on whether a pair was seen 1000 or 1100 times.  Counts
-are therefore quantised to powers of two, from level 1 for a pair seen once, and a
-pair at level ``n`` is entered into a Bloom filter ``n`` times, once with each level.  Asking for level after
-level until one is missing gives the count back.  The filter is built in slices by
-as many tasks, and each slice is as large as its entries need for a fixed share of
-invented answers.  A small filter is broadcast; a large one stays in its slices, and
-what the texts ask for is sent there.
+Counts of word pairs of a large corpus fit no worker's memory exactly, but a
+score hardly depends on whether a pair was seen 1000 or 1100 times.  Counts are
+therefore quantised to powers of two, from level 1 for a pair seen once, and a
+pair at level ``n`` is entered into a Bloom filter ``n`` times, once with each
+level.  Asking for level after level until one is missing gives the count back.
+
+Texts are split and hashed once, and stored in groups as numbers of words; the
+model is trained on these groups and scores them.  The filter is built in slices
+by as many tasks.  There is a slice for every few million words, and each is as
+large as its entries need for a fixed share of invented answers.  A small filter
+is broadcast; a large one stays in its slices, and every group sends each slice
+what it asks of it.  Both ways give the same scores.
 
 A word's probability after the one before it is its pair's share, smoothed with
 the word's own share.  A Bloom filter never forgets but sometimes invents; the
@@ -22,119 +26,174 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from crosswalk.llm.words import WordHashes, as_bytes, batch_of, mix
 from crosswalk.session import scratch_path
 
-# Hashes are dealt into slices by their highest bits; a task merges a slice at a time.
-SLICE_BITS = 10
-# The largest filter that every worker gets whole.
+# The largest filter that every worker gets whole.  It holds under 5 million
+# pairs, so the exact counts of words that come with it, each part of a pair,
+# take less than 80 MB.
 FILTER_BYTES = 1 << 24
 PROBES = 10
 # With so many bits an entry, 3 in 10 are set and 1 answer in 150,000 is invented.
 ENTRY_BITS = 28
-# Exact counts of the most frequent words that workers get, 16 bytes each.
-FREQUENT_WORDS = 1_000_000
 # How many observations the word's own share counts for.
 SMOOTHING = 100.0
+# Words of all texts for each slice of the counts; bounds what one task merges.
+SLICE_WORDS = 2_000_000
 # Distinct words and pairs a task gathers before it passes them on.
 GATHERED = 4_000_000
 # More than any count has; ends the search for levels.
 MOST_LEVELS = 64
-CHUNK_WORDS = 500_000
-# Text that asks a sliced filter together; more means that fewer pairs are asked for twice.
+# Text that is worked on together; more means that fewer pairs are asked for twice.
 GROUP_BYTES = 6_000_000
 
-START, END = np.uint64(0x53544152), np.uint64(0x454E44)
+# Ends every text, and so comes before the first word of each.
+END = np.uint64(0x454E44)
 WORDS, PAIRS = 0, 1
 
 
 def pair_hashes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """48-bit hashes, in the high bits: as exact as the filter is, and shorter to send."""
     with np.errstate(over="ignore"):
-        return mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) ^ words)
+        return mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) ^ words) & ~np.uint64(0xFFFF)
 
 
-def _words(text: bytes | None, hashes: WordHashes) -> np.ndarray:
-    return np.r_[hashes.of((text or b"").lower().split()), END]
+def _sent(values: np.ndarray) -> bytes:
+    """Numbers of 64 bits, first the highest byte of all of them and so on, as most of those compress well."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def chunks(texts: list[bytes | None], hashes: WordHashes):
-    """Groups of texts as ``(lengths, words, before)``: every text's words and its end."""
-    found, held = [], 0
-    for text in texts:
-        found.append(_words(text, hashes))
-        held += len(found[-1])
-        if held >= CHUNK_WORDS:
-            yield _joined(found)
-            found, held = [], 0
-    if found:
-        yield _joined(found)
+def _received(sent: bytes) -> np.ndarray:
+    return np.frombuffer(sent, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
+
+
+@dataclass
+class Group:
+    """Texts worked on together: their distinct words in order, and which one stands at each place.
+
+    Every text ends with ``END``.
+    """
 
+    lengths: np.ndarray
+    words: np.ndarray
+    at: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes | None], hashes: WordHashes) -> Group:
+        found = [np.r_[hashes.of((text or b"").lower().split()), END] for text in texts]
+        words, at = np.unique(np.concatenate(found), return_inverse=True)
+        return cls(np.array([len(f) for f in found]), words, at)
+
+    def stored(self) -> bytes:
+        parts = [len(self.lengths), len(self.words)], self.lengths, self.words, self.at
+        return zstandard.compress(_sent(np.concatenate([np.asarray(part, np.uint64) for part in parts])), 1)
+
+    @classmethod
+    def read(cls, stored: bytes) -> Group:
+        values = _received(zstandard.decompress(stored))
+        texts, words = (int(n) for n in values[:2])
+        lengths, known, at = np.split(values[2:], [texts, texts + words])
+        return cls(lengths.astype(np.int64), known, at.astype(np.int64))
 
-def _joined(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths, words = np.array([len(f) for f in found]), np.concatenate(found)
-    before = np.r_[START, words[:-1]]
-    before[np.cumsum(lengths)[:-1]] = START
-    return lengths, words, before
+    def before(self) -> np.ndarray:
+        """Which word comes before each place."""
+        return np.r_[np.searchsorted(self.words, END), self.at[:-1]]
+
+    def pairs(self) -> np.ndarray:
+        return pair_hashes(self.words[self.before()], self.words[self.at])
+
+
+@dataclass
+class StoredTexts:
+    """Rows in groups: ``_words`` packs a ``Group``, ``_learn`` a flag per text, ``_rows`` the other columns."""
+
+    groups: DataFrame
+    n_words: int
+    schema: StructType
+
+
+def store_texts(docs: DataFrame, learn: Column | None = None) -> StoredTexts:
+    """Split the texts of ``docs`` into words, once, and write them to the shared checkpoint folder.
+
+    A model trained on the result learns from the rows where ``learn`` holds; all by default.
+    """
+    others = [name for name in docs.columns if name != "text"]
+    flag = F.coalesce(learn, F.lit(False)) if learn is not None else F.lit(True)
+    rows = docs.select(F.col("text").cast("string"), flag.alias("_flag"), F.struct(*others or [F.lit(0)]).alias("_others"))
+    out = pa.schema([("_group", pa.int64()), ("_n", pa.int64()), ("_words", pa.binary()), ("_learn", pa.binary()), ("_rows", pa.binary())])
+
+    def packed(batches):
+        hashes, group = WordHashes(), TaskContext.get().partitionId() << 33
+        for batch in batches:
+            texts, flags = as_bytes(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
+            size = np.cumsum([len(t or b"") for t in texts], dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(size // GROUP_BYTES)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+                if start == end:
+                    continue
+                found = Group.of(texts[start:end], hashes)
+                held = pa.RecordBatch.from_struct_array(batch.column(2).slice(start, end - start))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(held)
+                yield batch_of(out, ([group], [len(found.at)], [found.stored()], [flags[start:end].tobytes()], [sink.getvalue().to_pybytes()]))
+                group += 1
+
+    path = scratch_path(docs.sparkSession, "split-texts")
+    rows.mapInArrow(packed, "_group long, _n long, _words binary, _learn binary, _rows binary").write.parquet(path)
+    groups = docs.sparkSession.read.parquet(path)
+    return StoredTexts(groups, groups.agg(F.sum("_n")).first()[0] or 0, StructType([f for f in docs.schema.fields if f.name != "text"]))
 
 
 def _merged(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values in order with the sum of their counts."""
-    value, count = np.concatenate(values), np.concatenate(counts)
+    value = np.concatenate([np.empty(0, np.uint64), *values])
+    count = np.concatenate([np.empty(0, np.int64), *counts]).astype(np.int64)
     order = np.argsort(value)
     value = value[order]
     first = np.flatnonzero(np.r_[True, value[1:] != value[:-1]]) if len(value) else np.empty(0, np.int64)
     return value[first], np.add.reduceat(count[order], first) if len(first) else count
 
 
-def _slice_ends(hashes: np.ndarray) -> np.ndarray:
-    """Where each slice begins among hashes in order, and where the last one ends."""
-    highest = hashes >> np.uint64(64 - SLICE_BITS)
-    return np.searchsorted(highest, np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64))
-
+def _slices(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes in order are dealt into slices by their highest bits: where each begins, and the last one ends."""
+    return np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
 
-def _sent(hashes: np.ndarray) -> bytes:
-    """Hashes in order, first the highest byte of all of them and so on, as those hardly differ and compress."""
-    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _count(bits: int):
+    """Counts of the words and pairs to learn from, packed by slice."""
+    schema = pa.schema([("slice", pa.int64()), ("kind", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 
-def _received(sent: bytes) -> np.ndarray:
-    return np.frombuffer(sent, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
-
-
-def _count(batches):
-    """Counts of words and pairs, packed by slice."""
-    schema = pa.schema([("slice", pa.int32()), ("kind", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
-    hashes = WordHashes()
-    gathered: dict[int, tuple[list, list]] = {WORDS: ([], []), PAIRS: ([], [])}
-
-    def told():
-        for kind, (values, counts) in gathered.items():
-            if not values:
-                continue
-            value, count = _merged(values, counts)
-            ends = _slice_ends(value)
+    def told(gathered):
+        for kind, found in gathered.items():
+            value, count = _merged(*zip(*found)) if found else _merged([], [])
+            ends = _slices(value, bits)
             some = np.flatnonzero(np.diff(ends))
-            cut = lambda array: [array[ends[s] : ends[s + 1]] for s in some]
-            yield batch_of(schema, (some, np.full(len(some), kind), [_sent(v) for v in cut(value)], [c.tobytes() for c in cut(count.astype("<u4"))]))
-            values.clear(), counts.clear()
-
-    held = 0
-    for batch in batches:
-        for _, words, before in chunks(as_bytes(batch.column(0)), hashes):
-            for kind, found in ((WORDS, words), (PAIRS, pair_hashes(before, words))):
-                value, count = np.unique(found, return_counts=True)
-                gathered[kind][0].append(value)
-                gathered[kind][1].append(count)
-                held += len(value)
-            if held > GATHERED:
-                yield from told()
-                held = 0
-    yield from told()
+            cut = lambda array: [_sent(array[ends[s] : ends[s + 1]]) for s in some]
+            yield batch_of(schema, (some, np.full(len(some), kind), cut(value), cut(count)))
+
+    def count(batches):
+        gathered, held = {WORDS: [], PAIRS: []}, 0
+        for batch in batches:
+            for stored, learn in zip(batch.column(0), batch.column(1)):
+                group = Group.read(stored.as_py())
+                taught = np.repeat(np.frombuffer(learn.as_py(), bool), group.lengths)
+                times = np.bincount(group.at[taught], minlength=len(group.words))
+                gathered[WORDS].append((group.words[times > 0], times[times > 0]))
+                gathered[PAIRS].append(np.unique(group.pairs()[taught], return_counts=True))
+                held += sum(len(found[-1][0]) for found in gathered.values())
+                if held > GATHERED:
+                    yield from told(gathered)
+                    gathered, held = {WORDS: [], PAIRS: []}, 0
+        yield from told(gathered)
+
+    return count
 
 
 def _places(hashes: np.ndarray, level: int, size: np.ndarray):
@@ -164,252 +223,192 @@ def _levels(hashes: np.ndarray, bits: np.ndarray, first: np.ndarray, size: np.nd
     return level
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """Distinct hashes in order; sorting is many times faster here than the hash table of ``np.unique``."""
+    hashes = np.sort(hashes)
+    return hashes[np.r_[True, hashes[1:] != hashes[:-1]]]
+
+
+def _counts_of(hashes: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of ``hashes`` among ``words`` in order; 0 for others."""
+    if not len(words):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, counts[at], 0).astype(np.int64)
+
+
 def _merge(table: pa.Table) -> pa.Table:
     """Sum up a slice: exact word counts, and its part of the filter."""
-    place = table.column("slice")[0].as_py()
     merged = []
     for kind in (WORDS, PAIRS):
         rows = table.filter(pc.equal(table.column("kind"), kind))
-        value, count = _merged(
-            [np.empty(0, np.uint64), *(_received(b) for b in rows.column("hashes").to_pylist())],
-            [np.empty(0, np.int64), *(np.frombuffer(b, "<u4").astype(np.int64) for b in rows.column("counts").to_pylist())],
-        )
-        merged.append((value, count, 1 + np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)))
-    entries = sum(int(level.sum()) for _, _, level in merged)
-    part = np.zeros(-(-entries * ENTRY_BITS // 8) * 8, np.uint8)
-    for value, _, level in merged:
-        for step in range(1, int(level.max(initial=0)) + 1):
-            some = value[level >= step]
-            at = _places(some, step, np.full(len(some), len(part), np.uint64))
-            for probe in range(PROBES):
-                part[at(probe)] = 1
-    words, counts, _ = merged[WORDS]
+        merged.append(_merged(*([_received(b) for b in rows.column(c).to_pylist()] for c in ("hashes", "counts"))))
+    (words, counts), (pairs, times) = merged
+    level = 1 + np.floor(np.log2(np.maximum(times, 1))).astype(np.int64)
+    part = np.zeros(-(-int(level.sum()) * ENTRY_BITS // 8) * 8, np.uint8)
+    for step in range(1, int(level.max(initial=0)) + 1):
+        some = pairs[level >= step]
+        at = _places(some, step, np.full(len(some), len(part), np.uint64))
+        for probe in range(PROBES):
+            part[at(probe)] = 1
     return pa.table(
         {
-            "slice": pa.array([place], pa.int32()),
-            "hashes": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
-            "counts": pa.array([counts], pa.list_(pa.int64())),
+            "slice": table.column("slice").slice(0, 1),
+            "words": pa.array([_sent(words)], pa.binary()),
+            "counts": pa.array([_sent(counts)], pa.binary()),
             "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
-            "invented": pa.array([float(part.mean()) ** PROBES if entries else 0.0], pa.float64()),
+            "distinct": pa.array([len(words)], pa.int64()),
+            "total": pa.array([int(counts.sum())], pa.int64()),
+            "invented": pa.array([float(part.mean()) ** PROBES if len(part) else 0.0], pa.float64()),
         }
     )
 
 
 @dataclass
-class LanguageModel:
-    """What a worker needs: exact counts of frequent words, totals, and the filter if it is small.
-
-    The slices of the filter lie in the table ``path``.  ``bits`` holds them one
-    after the other, the n-th from byte ``begins[n]`` on, or is ``None``.
-    """
+class Held:
+    """A small model as every worker holds it: exact word counts, and the filter with its slices end to end."""
 
-    path: str
-    bits: np.ndarray | None
-    begins: np.ndarray
     words: np.ndarray
     counts: np.ndarray
+    bits: np.ndarray
+    # The n-th slice of the filter begins at byte ``begins[n]``.
+    begins: np.ndarray
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        return _counts_of(words, self.words, self.counts)
+
+    def level(self, pairs: np.ndarray) -> np.ndarray:
+        """The quantised count of each pair: 0 for none, ``n`` for a count from ``2**(n - 1)`` to below ``2**n``."""
+        place = pairs >> np.uint64(65 - len(self.begins).bit_length())
+        first = self.begins.astype(np.uint64) * np.uint64(8)
+        return _levels(pairs, self.bits, first[place], np.diff(first)[place])
+
+
+@dataclass
+class LanguageModel:
+    """Totals of a model whose slices lie in the table ``path``; ``held`` is the model itself if it is small."""
+
+    path: str
+    slice_bits: int
+    filter_bytes: int
     total: int
     distinct: int
     invented: float
+    held: Held | None = None
     smoothing: float = SMOOTHING
 
-    def level(self, hashes: np.ndarray) -> np.ndarray:
-        """The quantised count of each hash: 0 for none, ``n`` for a count from ``2**(n - 1)`` to below ``2**n``."""
-        place = hashes >> np.uint64(64 - SLICE_BITS)
-        first = self.begins.astype(np.uint64) * np.uint64(8)
-        return _levels(hashes, self.bits, first[place], np.diff(first)[place])
-
-    def frequent(self, hashes: np.ndarray) -> np.ndarray:
-        """Exact counts; -1 for words that aren't among the frequent ones."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.counts[at], -1)
+    def figures(self, group: Group, counts: np.ndarray, levels: np.ndarray, pair_at: np.ndarray) -> list[np.ndarray]:
+        """Per text, the columns that ``score_texts`` adds.
 
-    def score(self, words: np.ndarray, before: np.ndarray, level_of=None) -> tuple[np.ndarray, np.ndarray]:
-        """Per position: log10 of the word's probability, and its exact count or -1.
-
-        ``level_of`` stands in for ``level`` where the filter isn't at hand.
+        ``counts`` belong to the group's words and ``levels`` to its distinct
+        pairs, of which ``pair_at`` names the one at each place.
         """
-        level_of = level_of or self.level
-        known, back = np.unique(words, return_inverse=True)
-        exact = self.frequent(known)
-        level = level_of(known)
-        low = np.where(exact >= 0, exact, np.where(level > 0, 2.0 ** (level - 1), 0))
-        high = np.where(exact >= 0, exact, 2.0**level - 1)
-        own = (low + 1) / (self.total + self.distinct + 1)
-        starts = before == START
-        # A history is a word of the same texts, so its count is at hand.
-        history = high[np.minimum(np.searchsorted(known, before), len(known) - 1)]
-        history = np.where(starts, high[np.searchsorted(known, END)], history)
-        pairs, same = np.unique(pair_hashes(before, words), return_inverse=True)
-        pairs = level_of(pairs)
-        seen = np.where(pairs > 0, 2.0 ** (pairs - 1), 0)[same]
-        room = history + self.smoothing + self.invented * self.distinct
-        return np.log10((seen + self.smoothing * own[back]) / room), exact[back]
-
-
-def train(texts: DataFrame, filter_bytes: int = FILTER_BYTES, frequent_words: int = FREQUENT_WORDS) -> tuple[LanguageModel, DataFrame]:
-    """The model of ``texts`` (``text``) and the exact counts of all words (``word`` hash, ``count``).
-
-    A filter of more than ``filter_bytes`` is left in its slices.
-    """
-    spark = texts.sparkSession
+        size = self.total + self.distinct + 1
+        seen = np.where(levels > 0, 2.0 ** (levels - 1), 0)[pair_at]
+        room = counts + self.smoothing + self.invented * self.distinct
+        logs = np.log10(seen + (self.smoothing * (counts + 1) / size)[group.at]) - np.log10(room)[group.before()]
+        starts = np.r_[0, np.cumsum(group.lengths)[:-1]]
+        summed = lambda values: np.add.reduceat(values, starts)
+        base = summed(np.log10(counts + 1.0)[group.at]) - group.lengths * np.log10(size)
+        known = summed((counts > 0).astype(np.int64)[group.at])
+        return [group.lengths, known, np.full(len(starts), self.total), base, summed(logs)]
+
+
+def train(texts: StoredTexts, filter_bytes: int = FILTER_BYTES) -> LanguageModel:
+    """The model of the texts to learn from.  A filter of more than ``filter_bytes`` is left in its slices."""
+    spark = texts.groups.sparkSession
     path = scratch_path(spark, "word-counts")
-    packed = texts.select(F.col("text").cast("string")).mapInArrow(_count, "slice int, kind int, hashes binary, counts binary")
+    bits = max(1, (texts.n_words // SLICE_WORDS).bit_length())
+    packed = texts.groups.select("_words", "_learn").mapInArrow(_count(bits), "slice long, kind int, hashes binary, counts binary")
     packed.groupBy("slice").applyInArrow(
-        _merge, "slice int, hashes array<long>, counts array<long>, part binary, invented double"
+        _merge, "slice long, words binary, counts binary, part binary, distinct long, total long, invented double"
     ).write.parquet(path)
-    merged = spark.read.parquet(path)
-    counts = merged.select(F.inline(F.arrays_zip("hashes", "counts"))).toDF("word", "count")
-
-    # Eighths of a doubling are fine enough to find the count from which words fit.
-    steps = counts.groupBy(F.floor(8 * F.log2("count")).alias("step")).agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("total"))
-    steps = sorted(steps.collect(), reverse=True)
-    distinct, total = sum(s["n"] for s in steps), sum(s["total"] for s in steps)
-    fits = np.cumsum([s["n"] for s in steps]) <= frequent_words
-    lowest = min((s["step"] for s, fit in zip(steps, fits) if fit), default=None)
-    frequent = counts.where(F.lit(False) if lowest is None else F.floor(8 * F.log2("count")) >= lowest).toArrow()
-    words = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-
-    slices = {s["slice"]: s for s in merged.select("slice", F.octet_length("part").alias("size"), "invented").collect()}
-    sizes = [slices[s]["size"] if s in slices else 0 for s in range(1 << SLICE_BITS)]
-    begins = np.r_[0, np.cumsum(sizes)]
-    bits = None
-    if begins[-1] <= filter_bytes:
-        parts = dict(merged.select("slice", "part").collect())
-        bits = np.frombuffer(b"".join(parts[s] for s in sorted(parts)), np.uint8)
-    invented = sum(s["invented"] for s in slices.values()) / len(sizes)
-    return LanguageModel(path, bits, begins, words[order], frequent.column("count").to_numpy()[order], total, distinct, invented), counts
-
-
-def _rows(batches):
-    """The rows of ``batches`` in groups, each with the words of its ``text``."""
-    hashes = WordHashes()
-    for batch in batches:
-        row = 0
-        for chunk in chunks(as_bytes(batch.column("text").cast(pa.string())), hashes):
-            yield batch.slice(row, len(chunk[0])), chunk
-            row += len(chunk[0])
-
-
-def _asked(words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """All that a score needs from the filter, in order."""
-    return np.unique(np.r_[words, pair_hashes(before, words)])
-
-
-def _pack(batches):
-    """Rows in numbered groups, each packed into one value."""
-    schema = pa.schema([("_group", pa.int64()), ("_rows", pa.binary())])
-    group = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        size = pc.binary_length(batch.column("text").cast(pa.string())).fill_null(0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // GROUP_BYTES)) + 1
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(batch.slice(start, end - start))
-            yield batch_of(schema, ([group], [sink.getvalue().to_pybytes()]))
-            group += 1
-
-
-def _unpacked(packed: bytes, hashes: WordHashes):
-    """The rows of a group and their words."""
-    rows = pa.ipc.open_stream(packed).read_all()
-    return rows, _joined([_words(text, hashes) for text in as_bytes(rows.column("text").cast(pa.string()))])
-
-
-def _ask(batches):
+    slices = spark.read.parquet(path)
+    whole = slices.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (F.octet_length("part"), "total", "distinct", "invented"))).first()
+    model = LanguageModel(path, bits, int(whole[0]), int(whole[1]), int(whole[2]), float(whole[3]) / (1 << bits))
+    if model.filter_bytes <= filter_bytes:
+        found = {s["slice"]: s for s in slices.select("slice", "words", "counts", "part").collect()}
+        joined = lambda name: np.concatenate([np.empty(0, np.uint64), *(_received(found[s][name]) for s in sorted(found))])
+        sizes = [len(found[s]["part"]) if s in found else 0 for s in range(1 << bits)]
+        parts = np.frombuffer(b"".join(found[s]["part"] for s in sorted(found)), np.uint8)
+        model.held = Held(joined("words"), joined("counts").astype(np.int64), parts, np.r_[0, np.cumsum(sizes)])
+    return model
+
+
+def _ask(bits: int):
     """What each group asks of each slice."""
-    schema, hashes = pa.schema([("_group", pa.int64()), ("_slice", pa.int32()), ("_asked", pa.binary())]), WordHashes()
-    for batch in batches:
-        for group, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-            _, (_, words, before) = _unpacked(packed.as_py(), hashes)
-            asked = _asked(words, before)
-            ends = _slice_ends(asked)
-            some = np.flatnonzero(np.diff(ends))
-            yield batch_of(schema, (np.full(len(some), group), some, [_sent(asked[ends[s] : ends[s + 1]]) for s in some]))
+    schema = pa.schema([("_group", pa.int64()), ("_slice", pa.int64()), ("_words", pa.binary()), ("_pairs", pa.binary())])
+
+    def ask(batches):
+        for batch in batches:
+            for number, stored in zip(batch.column(0).to_pylist(), batch.column(1)):
+                group = Group.read(stored.as_py())
+                asked = [(found, _slices(found, bits)) for found in (group.words, _distinct(group.pairs()))]
+                some = np.flatnonzero(sum(np.diff(ends) for _, ends in asked))
+                cut = [[_sent(found[ends[s] : ends[s + 1]]) for s in some] for found, ends in asked]
+                yield batch_of(schema, (np.full(len(some), number), some, *cut))
+
+    return ask
 
 
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-    """The levels of all that is asked of one slice."""
-    parts = asked.column("_asked").to_pylist()
-    hashes = np.concatenate([np.empty(0, np.uint64), *map(_received, parts)])
-    bits = np.frombuffer(held.column("part")[0].as_py() if held.num_rows else b"", np.uint8)
-    size = np.full(len(hashes), 8 * len(bits), np.uint64)
-    level = _levels(hashes, bits, np.zeros(len(hashes), np.uint64), size).astype(np.uint8).tobytes()
-    ends = np.cumsum([0, *(len(p) // 8 for p in parts)])
-    levels = pa.array([level[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
-    return pa.table({"_group": asked.column("_group"), "_slice": asked.column("_slice"), "_levels": levels})
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` per row of ``docs``.
-
-    ``docs`` needs ``text``; its other columns are kept, and ones named like a
-    new one are replaced.  The text itself is left out of the result.  Tokens are the words with A-Z in lower case and one
-    end per text, so a null or blank text has one.  ``base_score`` is the log10
-    probability under single words with one added to every count; it needs the
-    exact count of every word, which for rare ones comes from a join with
-    ``counts``.  ``score`` is the model's log10 probability.
+    """The word counts and pair levels that are asked of one slice."""
+    words, counts, part = (held.column(c)[0].as_py() if held.num_rows else b"" for c in ("words", "counts", "part"))
+    words, counts, part = _received(words), _received(counts), np.frombuffer(part, np.uint8)
+    told_counts, told_levels = [], []
+    for own, pairs in zip(asked.column("_words"), asked.column("_pairs")):
+        told_counts.append(_sent(_counts_of(_received(own.as_py()), words, counts)))
+        pairs = _received(pairs.as_py())
+        size = np.full(len(pairs), 8 * len(part), np.uint64)
+        told_levels.append(_levels(pairs, part, np.zeros(len(pairs), np.uint64), size).astype(np.uint8).tobytes())
+    told = {"_counts": pa.array(told_counts, pa.binary()), "_levels": pa.array(told_levels, pa.binary())}
+    return pa.table({"_group": asked.column("_group"), "_slice": asked.column("_slice"), **told})
+
+
+def score_texts(texts: StoredTexts, model: LanguageModel) -> DataFrame:
+    """``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` per stored row.
+
+    The other columns are kept, without the text; ones named like a new one are
+    replaced.  Tokens are the words with A-Z in lower case and one end per text,
+    so a null or blank text has one.  ``base_score`` is the log10 probability
+    under single words with one added to every exact count, ``score`` the
+    model's.  Repeated rows are scored, and learnt from, each on its own.  An
+    empty table gives no rows, and a model of no texts knows no word.
     """
-    spark = docs.sparkSession
-    held = spark.sparkContext.broadcast(model)
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    kept = docs.drop(*new)
-    names = [name for name in kept.columns if name != "text"]
-
-    def figures(rows, lengths, words, before, level_of=None) -> list:
-        logs, exact = held.value.score(words, before, level_of)
-        starts = np.r_[0, np.cumsum(lengths)[:-1]]
-        known = exact >= 0
-        rare = np.r_[0, np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))].astype(np.int32)
-        return [
-            *(rows.column(name) for name in names),
-            pa.array(lengths),
-            pa.array(np.add.reduceat((exact > 0).astype(np.int64), starts)),
-            pa.array(np.add.reduceat(np.where(known, np.log10(np.maximum(exact, 0) + 1), 0), starts)),
-            pa.array(np.add.reduceat(logs, starts)),
-            pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))),
-        ]
-
-    told = [*names, "n_tokens", "_known", "_base", "score", "_rare"]
-
-    def score(batches):
-        for rows, chunk in _rows(batches):
-            yield pa.RecordBatch.from_arrays(figures(rows, *chunk), names=told)
+    schema = StructType([f for f in texts.schema.fields if f.name not in new])
+    names = list(schema.names)
+    for name in new:
+        schema = schema.add(name, "double" if name.endswith("score") else "long")
+    spark = texts.groups.sparkSession
+
+    def table(totals: LanguageModel, stored: bytes, rows: bytes, answer) -> pa.Table:
+        group, kept = Group.read(stored), pa.ipc.open_stream(rows).read_all()
+        pairs, pair_at = np.unique(group.pairs(), return_inverse=True)
+        found = totals.figures(group, *answer(group.words, pairs), pair_at)
+        return pa.table([*(kept.column(name) for name in names), *map(pa.array, found)], names=[*names, *new])
+
+    if model.held is not None:
+        shared = spark.sparkContext.broadcast(model)
+
+        def score(batches):
+            known = shared.value
+            for batch in batches:
+                for stored, rows in zip(batch.column(0), batch.column(1)):
+                    answer = lambda words, pairs: (known.held.count(words), known.held.level(pairs))
+                    yield from table(known, stored.as_py(), rows.as_py(), answer).combine_chunks().to_batches()
+
+        return texts.groups.select("_words", "_rows").mapInArrow(score, schema)
 
     def score_group(group: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, (lengths, words, before) = _unpacked(group.column("_rows")[0].as_py(), WordHashes())
         # Slices are in the order of the hashes.
-        asked = _asked(words, before)
-        level = np.frombuffer(b"".join(answers.sort_by("_slice").column("_levels").to_pylist()), np.uint8).astype(np.int64)
-        return pa.table(figures(rows, lengths, words, before, lambda some: level[np.searchsorted(asked, some)]), names=told)
-
-    schema = StructType([f for f in kept.schema.fields if f.name != "text"]).add("n_tokens", "long").add("_known", "long").add("_base", "double").add("score", "double").add("_rare", ArrayType(LongType()))
-    if model.bits is not None:
-        scores = kept.mapInArrow(score, schema)
-    else:
-        path = scratch_path(spark, "grouped-texts")
-        kept.mapInArrow(_pack, "_group long, _rows binary").write.parquet(path)
-        groups = spark.read.parquet(path)
-        asked = groups.mapInArrow(_ask, "_group long, _slice int, _asked binary").groupBy("_slice")
-        slices = spark.read.parquet(model.path).select("slice", "part").groupBy("slice")
-        answers = asked.cogroup(slices).applyInArrow(_answer, "_group long, _slice int, _levels binary")
-        scores = groups.groupBy("_group").cogroup(answers.groupBy("_group")).applyInArrow(score_group, schema)
-    path = scratch_path(spark, "scored-texts")
-    scores.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
-    scored = spark.read.parquet(path)
-
-    rare = scored.select("_id", F.explode("_rare").alias("word")).groupBy("_id", "word").agg(F.count(F.lit(1)).alias("times"))
-    rare = rare.join(counts, "word").groupBy("_id")
-    rare = rare.agg(F.sum("times").alias("_more"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("_rest"))
-    each = float(np.log10(model.total + model.distinct + 1))
-    return (
-        scored.join(rare, "_id", "left")
-        .withColumn("n_known", F.col("_known") + F.coalesce("_more", F.lit(0)))
-        .withColumn("train_tokens", F.lit(model.total).cast("long"))
-        .withColumn("base_score", F.col("_base") + F.coalesce("_rest", F.lit(0.0)) - F.col("n_tokens") * each)
-        .select(*names, *new)
-    )
+        answers = answers.sort_by("_slice")
+        counts = np.concatenate([_received(b) for b in answers.column("_counts").to_pylist()]).astype(np.int64)
+        levels = np.frombuffer(b"".join(answers.column("_levels").to_pylist()), np.uint8).astype(np.int64)
+        return table(model, group.column("_words")[0].as_py(), group.column("_rows")[0].as_py(), lambda *_: (counts, levels))
+
+    asked = texts.groups.select("_group", "_words").mapInArrow(_ask(model.slice_bits), "_group long, _slice long, _words binary, _pairs binary")
+    slices = spark.read.parquet(model.path).select("slice", "words", "counts", "part").groupBy("slice")
+    answers = asked.groupBy("_slice").cogroup(slices).applyInArrow(_answer, "_group long, _slice long, _counts binary, _levels binary")
+    groups = texts.groups.select("_group", "_words", "_rows").groupBy("_group")
+    return groups.cogroup(answers.groupBy("_group")).applyInArrow(score_group, schema)

@@ -123,8 +123,8 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a model of those that aren't held out."""
     docs = documents(spark, folder).select("doc_id", "text")
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    model, counts = language_model.train(docs.where(~apart))
-    scored = language_model.score_texts(docs, model, counts)
+    texts = language_model.store_texts(docs, learn=~apart)
+    scored = language_model.score_texts(texts, language_model.train(texts))
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

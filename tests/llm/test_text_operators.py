@@ -144,56 +144,70 @@ def test_packing_an_empty_table(odd):
     assert pack_documents(odd, file, 2).count() == odd.count()
 
 
-def test_language_model_scores(table):
+def smoothed(texts, taught, invented, smoothing=language_model.SMOOTHING):
+    """The log10 probability of every text, from exact counts rounded down to powers of two."""
+    split = [[*(t or "").encode().lower().split(), None] for t in texts]
+    words = Counter(w for i in taught for w in split[i])
+    pairs = Counter(p for i in taught for p in zip([None, *split[i]], split[i]))
+    size, scores = sum(words.values()) + len(words) + 1, []
+    for text in split:
+        logs = 0.0
+        for before, word in zip([None, *text], text):
+            seen = 2 ** (pairs[before, word].bit_length() - 1) if pairs[before, word] else 0
+            room = words[before] + smoothing + invented * len(words)
+            logs += math.log10((seen + smoothing * (words[word] + 1) / size) / room)
+        scores.append(logs)
+    return scores
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 0])
+def test_language_model_scores(table, monkeypatch, filter_bytes):
+    monkeypatch.setattr(language_model, "SLICE_WORDS", 500)
     texts = [*ODD_TEXTS, *(prose(i, 80, stock=60) for i in range(40))]
-    docs = table(list(enumerate(texts)))
-    model, counts = language_model.train(docs.where("doc_id < 40"), filter_bytes=1 << 20, frequent_words=20)
-    found = {r.doc_id: r for r in language_model.score_texts(docs, model, counts).collect()}
+    docs = table(list(enumerate(texts))).withColumn("_flag", F.lit("kept")).withColumn("score", F.lit("replaced"))
+    stored = language_model.store_texts(docs, learn=F.col("doc_id") < 40)
+    model = language_model.train(stored, filter_bytes)
+    assert (model.held is None) == (filter_bytes == 0)
+    found = {r.doc_id: r for r in language_model.score_texts(stored, model).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
     seen = Counter(w for i in range(40) for w in tokens[i])
     size = sum(seen.values()) + len(seen) + 1
+    scores = smoothed(texts, range(40), model.invented)
+    assert found.keys() == tokens.keys()
     for i, words in tokens.items():
         r = found[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), sum(seen.values()))
         assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / size) for w in words), rel_tol=1e-9)
-        assert r.score < 0
-    assert language_model.score_texts(docs.where("false"), model, counts).collect() == []
-    nothing, none = language_model.train(docs.where("false"), filter_bytes=1 << 20)
-    assert {r.n_known for r in language_model.score_texts(docs, nothing, none).collect()} == {0}
+        assert math.isclose(r.score, scores[i], rel_tol=1e-9)
+        assert r._flag == "kept"
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 0])
+def test_language_model_of_nothing(odd, filter_bytes):
+    nothing = language_model.store_texts(odd.where("false"))
+    stored = language_model.store_texts(odd)
+    assert language_model.score_texts(nothing, language_model.train(stored, filter_bytes)).collect() == []
+    for model in (language_model.train(nothing, filter_bytes), language_model.train(language_model.store_texts(odd, F.lit(None).cast("boolean")))):
+        rows = language_model.score_texts(stored, model).collect()
+        assert len(rows) == odd.count() and {r.n_known for r in rows} == {0}
 
 
 def test_filter_grows_with_the_corpus(table):
     texts = [*ODD_TEXTS, *(prose(i, 300, stock=300) for i in range(60))]
     docs = table(list(enumerate(texts)))
-    small, _ = language_model.train(docs.where("doc_id < 20"))
-    model, counts = language_model.train(docs)
-    assert model.begins[-1] > 2 * small.begins[-1]
+    small = language_model.train(language_model.store_texts(docs, F.col("doc_id") < 20))
+    model = language_model.train(language_model.store_texts(docs))
+    assert model.filter_bytes > 2 * small.filter_bytes
     assert 0 < model.invented < 1e-4 and 0 < small.invented < 1e-4
-    # A filter too large to broadcast gives the same scores from its slices.
-    sliced, same = language_model.train(docs, filter_bytes=0)
-    assert sliced.bits is None
-    found, expected = (
-        {r.doc_id: r for r in language_model.score_texts(docs, *trained).collect()} for trained in ((sliced, same), (model, counts))
-    )
-    assert found.keys() == expected.keys()
-    for i, r in found.items():
-        assert r[:-2] == expected[i][:-2]
-        assert math.isclose(r.score, expected[i].score) and math.isclose(r.base_score, expected[i].base_score)
-    assert language_model.score_texts(docs.where("false"), sliced, same).collect() == []
 
 
 def test_pairs_seen_once_count(table):
-    docs = table([(1, "red fox"), (2, "old owl"), (3, "red owl"), (4, "red red red red")])
-    model, _ = language_model.train(docs, frequent_words=0)
-    word = language_model.WordHashes()
-    red, fox, owl, bee = word.of([b"red", b"fox", b"owl", b"bee"])
-    assert model.level(np.array([red, fox, owl, bee])).tolist() == [3, 1, 2, 0]
+    stored = language_model.store_texts(table([(1, "red fox"), (2, "old owl"), (3, "red owl"), (4, "red red red red")]))
+    held = language_model.train(stored).held
+    red, fox, owl, bee = words = language_model.WordHashes().of([b"red", b"fox", b"owl", b"bee"])
+    assert held.count(words).tolist() == [6, 1, 2, 0]
     pairs = language_model.pair_hashes(np.array([red, fox, red]), np.array([fox, red, red]))
-    assert model.level(pairs).tolist() == [1, 0, 2]
-    # "fox" and "old" were seen once each, but only "fox" after "red".
-    old = word.of([b"old"])[0]
-    seen, unseen = (model.score(np.array([red, w, language_model.END]), np.array([language_model.START, red, w]))[0][1] for w in (fox, old))
-    assert seen > unseen
+    assert held.level(pairs).tolist() == [1, 0, 2]
 
 
 def test_toxicity_is_learnt_and_held_out_accuracy_is_high(spark, table):
