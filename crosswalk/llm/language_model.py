@@ -47,7 +47,7 @@ SMOOTHING = 100.0
 # Words of all texts for each slice of the counts; bounds what one task merges.
 SLICE_WORDS = 2_000_000
 # Distinct words and pairs a task gathers before it passes them on.
-GATHERED = 4_000_000
+GATHERED = 3_000_000
 # More than any count has; ends the search for levels.
 MOST_LEVELS = 64
 # Text that is worked on together; more means that fewer pairs are asked for twice.
@@ -174,9 +174,9 @@ def _count(bits: int):
         for kind, found in gathered.items():
             value, count = _merged(*zip(*found)) if found else _merged([], [])
             ends = _slices(value, bits)
-            some = np.flatnonzero(np.diff(ends))
-            cut = lambda array: [_sent(array[ends[s] : ends[s + 1]]) for s in some]
-            yield batch_of(schema, (some, np.full(len(some), kind), cut(value), cut(count)))
+            for s in np.flatnonzero(np.diff(ends)):
+                part = slice(ends[s], ends[s + 1])
+                yield batch_of(schema, ([s], [kind], [_sent(value[part])], [_sent(count[part])]))
 
     def count(batches):
         gathered, held = {WORDS: [], PAIRS: []}, 0
