@@ -73,6 +73,15 @@ def _received(sent: bytes) -> np.ndarray:
     return np.frombuffer(sent, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
 
 
+def _sent_hashes(hashes: np.ndarray) -> bytes:
+    """Hashes in order, as the steps between them: the more there are, the fewer bytes each takes."""
+    return zstandard.compress(_sent(np.diff(hashes, prepend=np.uint64(0))), 1) if len(hashes) else b""
+
+
+def _received_hashes(sent: bytes) -> np.ndarray:
+    return np.cumsum(_received(zstandard.decompress(sent) if sent else b""), dtype=np.uint64)
+
+
 @dataclass
 class Group:
     """Texts worked on together: their distinct words in order, and which one stands at each place.
@@ -118,6 +127,22 @@ class StoredTexts:
     schema: StructType
 
 
+def _in_groups(batches):
+    """Rows whose texts, in the first column, have ``GROUP_BYTES`` together, as parts of batches."""
+    held, size = [], 0
+    for batch in batches:
+        start = 0
+        for end, more in enumerate(pc.binary_length(batch.column(0)).to_pylist(), 1):
+            size += more or 0
+            if size >= GROUP_BYTES:
+                yield [*held, batch.slice(start, end - start)]
+                held, size, start = [], 0, end
+        if start < batch.num_rows:
+            held.append(batch.slice(start))
+    if held:
+        yield held
+
+
 def store_texts(docs: DataFrame, learn: Column | None = None) -> StoredTexts:
     """Split the texts of ``docs`` into words, once, and write them to the shared checkpoint folder.
 
@@ -130,20 +155,15 @@ def store_texts(docs: DataFrame, learn: Column | None = None) -> StoredTexts:
 
     def packed(batches):
         hashes, group = WordHashes(), TaskContext.get().partitionId() << 33
-        for batch in batches:
-            texts, flags = as_bytes(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
-            size = np.cumsum([len(t or b"") for t in texts], dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(size // GROUP_BYTES)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(texts)]):
-                if start == end:
-                    continue
-                found = Group.of(texts[start:end], hashes)
-                held = pa.RecordBatch.from_struct_array(batch.column(2).slice(start, end - start))
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(held)
-                yield batch_of(out, ([group], [len(found.at)], [found.stored()], [flags[start:end].tobytes()], [sink.getvalue().to_pybytes()]))
-                group += 1
+        for held in _in_groups(batches):
+            found = Group.of([text for part in held for text in as_bytes(part.column(0))], hashes)
+            flags = b"".join(part.column(1).to_numpy(zero_copy_only=False).tobytes() for part in held)
+            sink, kept = pa.BufferOutputStream(), [pa.RecordBatch.from_struct_array(part.column(2)) for part in held]
+            with pa.ipc.new_stream(sink, kept[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                for part in kept:
+                    stream.write_batch(part)
+            yield batch_of(out, ([group], [len(found.at)], [found.stored()], [flags], [sink.getvalue().to_pybytes()]))
+            group += 1
 
     path = scratch_path(docs.sparkSession, "split-texts")
     rows.mapInArrow(packed, "_group long, _n long, _words binary, _learn binary, _rows binary").write.parquet(path)
@@ -176,7 +196,7 @@ def _count(bits: int):
             ends = _slices(value, bits)
             for s in np.flatnonzero(np.diff(ends)):
                 part = slice(ends[s], ends[s + 1])
-                yield batch_of(schema, ([s], [kind], [_sent(value[part])], [_sent(count[part])]))
+                yield batch_of(schema, ([s], [kind], [_sent_hashes(value[part])], [_sent(count[part])]))
 
     def count(batches):
         gathered, held = {WORDS: [], PAIRS: []}, 0
@@ -242,7 +262,8 @@ def _merge(table: pa.Table) -> pa.Table:
     merged = []
     for kind in (WORDS, PAIRS):
         rows = table.filter(pc.equal(table.column("kind"), kind))
-        merged.append(_merged(*([_received(b) for b in rows.column(c).to_pylist()] for c in ("hashes", "counts"))))
+        hashes, counts = rows.column("hashes").to_pylist(), rows.column("counts").to_pylist()
+        merged.append(_merged([_received_hashes(b) for b in hashes], [_received(b) for b in counts]))
     (words, counts), (pairs, times) = merged
     level = 1 + np.floor(np.log2(np.maximum(times, 1))).astype(np.int64)
     part = np.zeros(-(-int(level.sum()) * ENTRY_BITS // 8) * 8, np.uint8)
@@ -254,7 +275,7 @@ def _merge(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "slice": table.column("slice").slice(0, 1),
-            "words": pa.array([_sent(words)], pa.binary()),
+            "words": pa.array([_sent_hashes(words)], pa.binary()),
             "counts": pa.array([_sent(counts)], pa.binary()),
             "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
             "distinct": pa.array([len(words)], pa.int64()),
@@ -328,10 +349,10 @@ def train(texts: StoredTexts, filter_bytes: int = FILTER_BYTES) -> LanguageModel
     model = LanguageModel(path, bits, int(whole[0]), int(whole[1]), int(whole[2]), float(whole[3]) / (1 << bits))
     if model.filter_bytes <= filter_bytes:
         found = {s["slice"]: s for s in slices.select("slice", "words", "counts", "part").collect()}
-        joined = lambda name: np.concatenate([np.empty(0, np.uint64), *(_received(found[s][name]) for s in sorted(found))])
+        joined = lambda name, read: np.concatenate([np.empty(0, np.uint64), *(read(found[s][name]) for s in sorted(found))])
         sizes = [len(found[s]["part"]) if s in found else 0 for s in range(1 << bits)]
         parts = np.frombuffer(b"".join(found[s]["part"] for s in sorted(found)), np.uint8)
-        model.held = Held(joined("words"), joined("counts").astype(np.int64), parts, np.r_[0, np.cumsum(sizes)])
+        model.held = Held(joined("words", _received_hashes), joined("counts", _received).astype(np.int64), parts, np.r_[0, np.cumsum(sizes)])
     return model
 
 
@@ -345,7 +366,7 @@ def _ask(bits: int):
                 group = Group.read(stored.as_py())
                 asked = [(found, _slices(found, bits)) for found in (group.words, _distinct(group.pairs()))]
                 some = np.flatnonzero(sum(np.diff(ends) for _, ends in asked))
-                cut = [[_sent(found[ends[s] : ends[s + 1]]) for s in some] for found, ends in asked]
+                cut = [[_sent_hashes(found[ends[s] : ends[s + 1]]) for s in some] for found, ends in asked]
                 yield batch_of(schema, (np.full(len(some), number), some, *cut))
 
     return ask
@@ -354,11 +375,11 @@ def _ask(bits: int):
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
     """The word counts and pair levels that are asked of one slice."""
     words, counts, part = (held.column(c)[0].as_py() if held.num_rows else b"" for c in ("words", "counts", "part"))
-    words, counts, part = _received(words), _received(counts), np.frombuffer(part, np.uint8)
+    words, counts, part = _received_hashes(words), _received(counts), np.frombuffer(part, np.uint8)
     told_counts, told_levels = [], []
     for own, pairs in zip(asked.column("_words"), asked.column("_pairs")):
-        told_counts.append(_sent(_counts_of(_received(own.as_py()), words, counts)))
-        pairs = _received(pairs.as_py())
+        told_counts.append(_sent(_counts_of(_received_hashes(own.as_py()), words, counts)))
+        pairs = _received_hashes(pairs.as_py())
         size = np.full(len(pairs), 8 * len(part), np.uint64)
         told_levels.append(_levels(pairs, part, np.zeros(len(pairs), np.uint64), size).astype(np.uint8).tobytes())
     told = {"_counts": pa.array(told_counts, pa.binary()), "_levels": pa.array(told_levels, pa.binary())}
