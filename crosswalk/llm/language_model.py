@@ -82,6 +82,11 @@ def _received_hashes(sent: bytes) -> np.ndarray:
     return np.cumsum(_received(zstandard.decompress(sent) if sent else b""), dtype=np.uint64)
 
 
+def _by_frequency(counts: np.ndarray) -> np.ndarray:
+    """Positions from the greatest count to the smallest; equal counts keep their order."""
+    return np.argsort(-counts, kind="stable")
+
+
 @dataclass
 class Group:
     """Texts worked on together: their distinct words in order, and which one stands at each place.
@@ -100,15 +105,18 @@ class Group:
         return cls(np.array([len(f) for f in found]), words, at)
 
     def stored(self) -> bytes:
-        parts = [len(self.lengths), len(self.words)], self.lengths, self.words, self.at
+        """Packed, with the most frequent words numbered first: most places then hold small numbers."""
+        counts = np.bincount(self.at)
+        steps = np.diff(self.words, prepend=np.uint64(0))
+        parts = [len(self.lengths), len(self.words)], self.lengths, steps, counts, np.argsort(_by_frequency(counts))[self.at]
         return zstandard.compress(_sent(np.concatenate([np.asarray(part, np.uint64) for part in parts])), 1)
 
     @classmethod
     def read(cls, stored: bytes) -> Group:
         values = _received(zstandard.decompress(stored))
         texts, words = (int(n) for n in values[:2])
-        lengths, known, at = np.split(values[2:], [texts, texts + words])
-        return cls(lengths.astype(np.int64), known, at.astype(np.int64))
+        lengths, steps, counts, at = np.split(values[2:], np.cumsum([texts, words, words]))
+        return cls(lengths.astype(np.int64), np.cumsum(steps, dtype=np.uint64), _by_frequency(counts.astype(np.int64))[at.astype(np.int64)])
 
     def before(self) -> np.ndarray:
         """Which word comes before each place."""
