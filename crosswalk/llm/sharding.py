@@ -21,18 +21,27 @@ from crosswalk.session import scratch_path
 MAX_GROUPS = 4096
 # Rows that one task orders within a shard, on average.
 BLOCK_ROWS = 250_000
-# NumPy draws exact hypergeometric counts for populations below this.
-EXACT_BELOW = 1_000_000_000
+# NumPy draws hypergeometric counts for populations below this only.
+NUMPY_BELOW = 1_000_000_000
+# Counts further from the mean, in standard deviations, are less likely than a
+# double-precision draw can tell.
+REACH = 12
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
     """How many of ``taken`` rows drawn from ``good + bad`` are good."""
-    if good + bad < EXACT_BELOW:
+    if good + bad < NUMPY_BELOW:
         return int(rng.hypergeometric(good, bad, taken)) if taken else 0
     total = good + bad
     mean = taken * good / total
-    spread = np.sqrt(mean * (bad / total) * ((total - taken) / (total - 1)))
-    return int(np.clip(round(rng.normal(mean, spread)), max(0, taken - bad), min(good, taken)))
+    reach = REACH * (1 + np.sqrt(mean * (bad / total) * ((total - taken) / (total - 1))))
+    counts = np.arange(max(0, taken - bad, int(mean - reach)), min(good, taken, int(mean + reach) + 1) + 1)
+    # How much likelier each count is than the one before it follows from the distribution directly.
+    before, after = counts[:-1], counts[1:]
+    ratios = np.log(good - before) + np.log(taken - before) - np.log(after) - np.log(bad - taken + after)
+    logs = np.r_[0.0, np.cumsum(ratios)]
+    shares = np.cumsum(np.exp(logs - logs.max()))
+    return int(counts[min(np.searchsorted(shares, rng.random() * shares[-1], side="right"), len(counts) - 1)])
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from crosswalk.llm import sharding
 from crosswalk.llm.mixing import mix_sources
 from crosswalk.llm.sharding import communication_matrix, shard_rows
 from tests.conftest import data_folder
@@ -25,6 +27,24 @@ def test_shards_are_even_and_slots_gapless(spark, rows):
     assert all(sorted(r.slot for r in found if r.shard == s) == list(range(n)) for s, n in sizes.items())
 
 
+@pytest.mark.parametrize("good, bad, taken", [(7, 9, 6), (3, 40, 30), (20, 2, 15), (5, 5, 10), (0, 4, 2), (4, 4, 0)])
+def test_draws_for_large_tables_follow_the_distribution(monkeypatch, good, bad, taken):
+    monkeypatch.setattr(sharding, "NUMPY_BELOW", 0)
+    rng, draws = np.random.default_rng(5), 20_000
+    found = Counter(sharding._draw(rng, good, bad, taken) for _ in range(draws))
+    ways = {k: math.comb(good, k) * math.comb(bad, taken - k) for k in range(max(0, taken - bad), min(good, taken) + 1)}
+    assert found.keys() <= ways.keys()
+    for k, n in ways.items():
+        assert abs(found[k] / draws - n / math.comb(good + bad, taken)) < 0.015
+
+
+def test_matrix_of_a_very_large_table_sums_up():
+    rows = [3_000_000_000, 1, 0, 2_500_000_007]
+    matrix = communication_matrix(rows, 7, seed=3)
+    assert matrix.sum(1).tolist() == rows
+    assert np.ptp(matrix.sum(0)) <= 1 and (matrix >= 0).all()
+
+
 def test_communication_matrix_sums_up_and_is_uniform():
     rows = [5, 0, 40, 13]
     total = np.zeros((4, 3))
