@@ -15,7 +15,9 @@ coordinate with a probability equal to their Jaccard similarity.
    links as connect what is linked.
 
 A pair at the similarity asked for is missed with a probability below one in a
-hundred thousand; no unconfirmed pair is linked.
+hundred thousand, unless most of what the two share are everyday phrases: their
+common values are skipped, and about one such pair in 700 is never compared.
+Others of their group often connect them still.  No unconfirmed pair is linked.
 """
 
 from __future__ import annotations

@@ -3,10 +3,11 @@
 Many small voters look at a text, each for one word or one word beginning that
 labelled texts suggest is abusive, or for a pattern such as shouting.  No voter
 is reliable, and some say the same thing twice.  A generative model estimates
-from the votes alone how often each voter speaks up in toxic and in clean texts
-and which voters go together, and gives every text a probability.  A linear
-classifier trained on these probabilities scores all documents: it sees far more
-of a text than the voters do, and needs no labels of its own.
+from the votes, and from the given labels as one more voter that is mostly right,
+how often each voter speaks up in toxic and in clean texts and which voters go
+together, and gives every text a probability.  A linear classifier trained on
+these probabilities scores all documents: it sees far more of a text than the
+voters do.
 
 Training uses a sample of labelled rows with a fixed bound; scoring reads every
 document whole, one row at a time, without a shuffle.
