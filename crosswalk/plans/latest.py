@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswalk.operators.common import stored
-from crosswalk.operators.curate import latest_loads
+from crosswalk.operators.curate import latest_by_week
 from crosswalk.plans.versions import WEEK, current_versions, of_parts, read_parts, replace_parts
 from crosswalk.session import path_exists
 
@@ -27,26 +27,29 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return read_parts(spark, table)
 
 
-def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame, one_per_key: bool = False) -> DataFrame:
+def merge_into_latest(spark: SparkSession, table: str, incoming: DataFrame, by_week: bool = False) -> DataFrame:
     """Merge curated ``incoming`` rows into the latest-load table at ``table``.
 
-    ``one_per_key`` says that ``incoming`` holds latest loads only, so that they
-    needn't be chosen again for a new table.  Returns the weeks that were
-    rewritten, one row each.
+    ``by_week`` says that ``incoming`` comes from
+    :func:`crosswalk.operators.curate.latest_by_week`, so that a new table takes
+    it as it is.  Returns the weeks that were rewritten, one row each.
     """
     if not path_exists(spark, f"{table}/rows"):
-        replace_parts(spark, table, incoming if one_per_key else latest_loads(incoming), None)
+        replace_parts(spark, table, incoming if by_week else latest_by_week(incoming), None, grouped=True)
         return current_versions(spark, table).select(WEEK)
+    # Stored once: the weeks it touches and the merge both read it.
+    incoming = stored(incoming, "incoming-loads")
     weeks = stored(incoming.select(WEEK).distinct(), "touched-weeks")
     before = of_parts(read_parts(spark, table, incoming.schema), weeks)
-    replace_parts(spark, table, latest_loads(before.select(*incoming.columns).unionByName(incoming)), weeks)
+    merged = latest_by_week(before.select(*incoming.columns).unionByName(incoming))
+    replace_parts(spark, table, merged, weeks, grouped=True)
     return weeks
 
 
 def upsert_latest(
-    spark: SparkSession, table: str, curated_deliveries: DataFrame, one_per_key: bool = False
+    spark: SparkSession, table: str, curated_deliveries: DataFrame, by_week: bool = False
 ) -> DataFrame:
     """Merge deliveries into the table and return the whole stored table,
     columns in the order of the deliveries."""
-    merge_into_latest(spark, table, curated_deliveries, one_per_key)
+    merge_into_latest(spark, table, curated_deliveries, by_week)
     return read_latest(spark, table).select(*curated_deliveries.columns)

@@ -66,12 +66,21 @@ def read_parts(
 
 
 def replace_parts(
-    spark: SparkSession, table: str, rows: DataFrame, parts: DataFrame | None, part: StructField = BY_WEEK
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    parts: DataFrame | None,
+    part: StructField = BY_WEEK,
+    grouped: bool = False,
 ) -> None:
-    """Make ``rows`` all that the table holds of ``parts`` (one column, distinct), or of any part."""
+    """Make ``rows`` all that the table holds of ``parts`` (one column, distinct), or of any part.
+
+    ``grouped`` says that the rows of a part lie together already, so that they needn't move.
+    """
     run = new_run_id()
     path = f"{table}/rows/{VERSION}={run}"
-    rows.hint("rebalance", part.name).write.option("compression", "zstd").partitionBy(part.name).parquet(path)
+    rows = rows if grouped else rows.hint("rebalance", part.name)
+    rows.write.option("compression", "zstd").partitionBy(part.name).parquet(path)
     spark.catalog.refreshByPath(f"{table}/rows")
     written = spark.read.schema(StructType([part])).parquet(path)
     manifest = written.select(part.name).distinct().withColumn(VERSION, F.lit(run))

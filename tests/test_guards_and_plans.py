@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosswalk.operators.catalog import build_catalog
-from crosswalk.operators.curate import curate
+from crosswalk.operators.curate import curate, latest_by_week
 from crosswalk.plans import jobs, pipeline
 from crosswalk.schemas import EXPORT_SCHEMA, RULE_SCHEMA
 from crosswalk.sources.tables import rule_table
@@ -201,3 +201,25 @@ def test_label_reports_broadcast_the_dictionary_keys(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("per_record", [True])
+def test_latest_loads_move_once_and_unsorted_to_their_week(spark, per_record):
+    inputs = jobs.Inputs(spark, FOLDER)
+    loads = latest_by_week(inputs.records)
+    df = curate(loads, inputs.dictionary, checked=True, per_record=per_record, spellings_from=inputs.records, grouped_by="Fecha")
+    moves = [n for n in _nodes(df._jdf.queryExecution().executedPlan().executedPlan()) if n.nodeName() == "Exchange"]
+    assert len(moves) == 1
+    assert not [n.nodeName() for n in _nodes(moves[0]) if n.nodeName() in ("Sort", "Window", "WindowGroupLimit")]
+
+
+@pytest.mark.parametrize("name", ["stream_latest_records"])
+def test_latest_loads_stay_right_with_a_lookup_too_large_to_send(spark, monkeypatch, name):
+    want = rows_of_spark(getattr(jobs, name)(spark, FOLDER))
+    monkeypatch.setattr("crosswalk.operators.curate.SENT_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_of_spark(getattr(jobs, name)(spark, FOLDER)) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
