@@ -213,7 +213,7 @@ def test_latest_loads_move_once_and_unsorted_to_their_week(spark, per_record):
     assert not [n.nodeName() for n in _nodes(moves[0]) if n.nodeName() in ("Sort", "Window", "WindowGroupLimit")]
 
 
-@pytest.mark.parametrize("name", ["curate_latest_records", "stream_latest_records"])
+@pytest.mark.parametrize("name", ["curate_latest_records", "stream_latest_records", "stream_weekly_cases_by_code"])
 def test_latest_loads_stay_right_with_a_lookup_too_large_to_send(spark, monkeypatch, name):
     want = rows_of_spark(getattr(jobs, name)(spark, FOLDER))
     monkeypatch.setattr("crosswalk.operators.curate.SENT_ROWS", 0)
