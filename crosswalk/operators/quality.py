@@ -54,25 +54,21 @@ def superseded_loads(records: DataFrame) -> DataFrame:
     rows, the latest load's ``Total`` minus the replaced ``Total`` (null
     Totals ignored).
 
-    Rows equal in the natural key and load time are copies, so they are
-    first collapsed into one row with a copy count (a partial aggregation,
-    which also tames a key holding a huge group of copies); the window on the
-    natural key then sees one row per distinct load.
+    The rows of a natural key meet in one sort, the only step that holds many
+    rows in memory at once.  Copies stay rows of their own: they have the same
+    load time, so each counts as replaced or none does.
     """
-    # Both steps group within the natural key, so one shuffle serves them.
-    loads = records.repartition(*NATURAL_KEY).groupBy(*NATURAL_KEY, LOAD_TIME, DELIVERY_FILE, "Total").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*NATURAL_KEY)
-    replaced = loads.select(
+    replaced = records.select(
         DELIVERY_FILE,
         LOAD_TIME,
         "Total",
-        "_n",
         F.max(LOAD_TIME).over(by_key).alias("_latest"),
         F.max_by("Total", LOAD_TIME).over(by_key).alias("_total"),
     ).where(F.col(LOAD_TIME) < F.col("_latest"))
     return replaced.groupBy(DELIVERY_FILE).agg(
-        F.sum("_n").alias("reemplazadas"),
-        F.sum((F.col("_total") - F.col("Total")) * F.col("_n")).alias("diferencia_total"),
+        F.count(F.lit(1)).alias("reemplazadas"),
+        F.sum(F.col("_total") - F.col("Total")).alias("diferencia_total"),
     )
 
 

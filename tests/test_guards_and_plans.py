@@ -203,6 +203,13 @@ def test_label_reports_broadcast_the_dictionary_keys(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_superseded_loads_hold_the_rows_of_a_key_once(spark):
+    plan = jobs.superseded_loads(spark, FOLDER)._jdf.queryExecution().sparkPlan()
+    window = next(n for n in _nodes(plan) if n.nodeName() == "Window")
+    # No hash table of all rows besides the sort.
+    assert not [n.nodeName() for n in _nodes(window) if "Aggregate" in n.nodeName()]
+
+
 @pytest.mark.parametrize("per_record", [True, False])
 def test_latest_loads_move_once_and_unsorted_to_their_week(spark, per_record):
     inputs = jobs.Inputs(spark, FOLDER)
