@@ -448,9 +448,9 @@ growth AS (
   JOIN c w ON w.g = v.g AND w.Fecha = v.Fecha AND w.j = v.j + 1
   GROUP BY ALL
 ),
-factors AS (SELECT g, Fecha, d, product(f) AS f FROM growth GROUP BY ALL)
+factors AS (SELECT g, Fecha, d, list(f ORDER BY j) AS f FROM growth GROUP BY ALL)
 SELECT a.g AS grupo_epidemiologico, a.Fecha, CAST(a.d AS INTEGER) AS semanas_retraso, a.c AS casos_conocidos,
-       CAST(a.c AS DOUBLE) * coalesce(f.f, 1) AS casos_estimados,
+       list_reduce(list_prepend(CAST(a.c AS DOUBLE), coalesce(f.f, [])), lambda x, y: x * y) AS casos_estimados,
        (SELECT sum(casos_netos) FROM triangle x WHERE x.grupo_epidemiologico = a.g AND x.Fecha = a.Fecha) AS casos_finales
 FROM asked a LEFT JOIN factors f USING (g, Fecha, d)"""
 
