@@ -102,6 +102,17 @@ def test_stream_latest_and_weekly_series_any_arrival_order(spark, inputs, con, s
     assert got == want, diff(got, want)
 
 
+def test_weekly_series_keeps_every_latest_load_without_columns_it_never_reads(spark, inputs, con, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: os.path.join(scratch, name))
+    got = rows_of_spark(jobs.stream_weekly_cases_by_code(spark, FOLDER))
+    want = rows_of_sql(con, sql.WEEKLY_CASES_BY_CODE)
+    assert got == want, diff(got, want)
+    kept = read_latest(spark, os.path.join(scratch, "stream-latest"))
+    columns = ["IdEstablecimiento", "IdCausa", "Fecha", "FechaCarga", "GlosaCausa", "Total"]
+    assert set(kept.columns) & set(inputs.records.columns) == set(columns)
+    assert rows_of_spark(kept.select(columns)) == rows_of_spark(inputs.latest.select(columns))
+
+
 def test_stream_coverage_counts_each_row_once_across_restarts(spark, inputs, con, scratch):
     source = os.path.join(scratch, "in")
     staging = os.path.join(scratch, "staging")
